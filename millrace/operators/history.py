@@ -21,7 +21,7 @@ Two ways of computing the same result are offered:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ class HistorySpec:
     carried: tuple[str, ...]          # further columns copied from the opening row
     source_time: str = "updated_at"   # parsed source time that opens and closes versions
     order_col: str = "extract_id"     # order in which snapshots are applied
+    on_conflict: str = "error"        # a key twice in one snapshot: "error", or "latest" to keep one row
 
     @property
     def row_columns(self) -> tuple[str, ...]:
@@ -72,14 +73,33 @@ def _conflict_message(spec: HistorySpec) -> Column:
     return F.lit(f"{spec.entity}: a {spec.key} is NULL or occurs twice in one snapshot with different values")
 
 
+def tolerant(spec: HistorySpec) -> HistorySpec:
+    """``spec`` resolving conflicting rows of a key within one snapshot instead of failing."""
+    return replace(spec, on_conflict="latest")
+
+
+def conflict_rank(spec: HistorySpec) -> list[Column]:
+    """Preference among conflicting rows of one key in one snapshot: latest source time, then the
+    greatest fingerprint, then the greatest carried values (NULL least)."""
+    others = [c for c in spec.carried if c not in (spec.source_time, spec.order_col)]
+    return [F.col(spec.source_time).desc_nulls_last(), F.col("scd_hash").desc()] + [F.col(c).desc_nulls_last() for c in others]
+
+
 def snapshot_rows(bronze: DataFrame, spec: HistorySpec) -> DataFrame:
     """The snapshot's rows in history layout, exact repeats once, with ``scd_hash``.
 
     Rows are hash-partitioned by the key before repeats are removed, so the later per-key window
     or join reuses that partitioning instead of shuffling again (a key has at most one row per
-    snapshot, so no partition grows with a hot key).
+    snapshot, so no partition grows with a hot key). With ``on_conflict="latest"`` only the
+    preferred row of a key within each snapshot is kept (see :func:`conflict_rank`).
     """
-    return with_hash(bronze.select(*spec.row_columns).repartition(spec.key).distinct(), spec)
+    rows = with_hash(bronze.select(*spec.row_columns).repartition(spec.key).distinct(), spec)
+    if spec.on_conflict == "error":
+        return rows
+    if spec.on_conflict != "latest":
+        raise ValueError(f"unknown conflict policy {spec.on_conflict!r}")
+    w = Window.partitionBy(spec.key, spec.order_col).orderBy(*conflict_rank(spec))
+    return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def with_hash(df: DataFrame, spec: HistorySpec) -> DataFrame:

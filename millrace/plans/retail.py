@@ -4,7 +4,9 @@
 Histories here are rebuilt from all extracts in one pass (see
 :func:`millrace.operators.history.history_from_snapshots`), which gives the same rows as applying
 the extracts one by one; the persisted, committed-per-extract histories are maintained by
-:class:`millrace.plans.history.HistoryJob`.
+:class:`millrace.plans.history.HistoryJob`. Unlike the committed histories, which refuse a
+snapshot holding one key twice with different values, the model keeps the preferred row of such a
+key (latest source time first), so reports still run over extracts with colliding keys.
 """
 
 from __future__ import annotations
@@ -44,13 +46,13 @@ class RetailModel:
     def customers_history(self) -> DataFrame:
         if self._customers_history is not None:
             return self._customers_history
-        return hist.history_from_snapshots(self.bronze("customers"), hist.CUSTOMER_HISTORY)
+        return hist.history_from_snapshots(self.bronze("customers"), hist.tolerant(hist.CUSTOMER_HISTORY))
 
     @cached_property
     def products_history(self) -> DataFrame:
         if self._products_history is not None:
             return self._products_history
-        return hist.history_from_snapshots(self.bronze("products"), hist.PRODUCT_HISTORY)
+        return hist.history_from_snapshots(self.bronze("products"), hist.tolerant(hist.PRODUCT_HISTORY))
 
     @property
     def current_customers(self) -> DataFrame:

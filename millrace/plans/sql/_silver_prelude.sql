@@ -16,11 +16,19 @@ customer_rows AS (
     SELECT DISTINCT customer_id, first_name, last_name, email, loyalty_tier, signup_date, updated_at, extract_id
     FROM bronze_customers
 ),
+customer_fingerprints AS (
+    SELECT *, sha256(concat_ws('||', first_name, last_name, email, loyalty_tier)) AS scd_hash FROM customer_rows
+),
+-- A key held by several different rows of one extract keeps the latest by source time, then the
+-- greatest fingerprint, then the greatest sign-up date.
+customer_picked AS (
+    SELECT * EXCLUDE (pick) FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id, extract_id
+                                     ORDER BY updated_at DESC NULLS LAST, scd_hash DESC, signup_date DESC NULLS LAST) AS pick
+        FROM customer_fingerprints) WHERE pick = 1
+),
 customer_hashed AS (
-    SELECT *, sha256(concat_ws('||', first_name, last_name, email, loyalty_tier)) AS scd_hash,
-           lag(sha256(concat_ws('||', first_name, last_name, email, loyalty_tier)))
-               OVER (PARTITION BY customer_id ORDER BY extract_id) AS prev_hash
-    FROM customer_rows
+    SELECT *, lag(scd_hash) OVER (PARTITION BY customer_id ORDER BY extract_id) AS prev_hash FROM customer_picked
 ),
 customers_scd2 AS (
     SELECT customer_id, first_name, last_name, email, loyalty_tier, signup_date, updated_at, extract_id, scd_hash,
@@ -40,12 +48,23 @@ bronze_products AS (
 product_rows AS (
     SELECT DISTINCT product_id, product_name, category, unit_price, updated_at, extract_id FROM bronze_products
 ),
-product_hashed AS (
-    SELECT *, sha256(concat_ws('||', product_name, category, CAST(unit_price AS VARCHAR))) AS scd_hash,
-           lag(sha256(concat_ws('||', product_name, category, CAST(unit_price AS VARCHAR))))
-               OVER (PARTITION BY product_id ORDER BY extract_id) AS prev_hash
+product_fingerprints AS (
+    SELECT *, sha256(concat_ws('||', product_name, category,
+                               CASE WHEN isnan(unit_price) THEN 'NaN'
+                                    WHEN unit_price = 'Infinity'::DOUBLE THEN 'Infinity'
+                                    WHEN unit_price = '-Infinity'::DOUBLE THEN '-Infinity'
+                                    ELSE CAST(unit_price AS VARCHAR) END)) AS scd_hash
     FROM product_rows
 ),
+product_picked AS (
+    SELECT * EXCLUDE (pick) FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id, extract_id
+                                     ORDER BY updated_at DESC NULLS LAST, scd_hash DESC) AS pick
+        FROM product_fingerprints) WHERE pick = 1
+),
+product_hashed AS (
+    SELECT *, lag(scd_hash) OVER (PARTITION BY product_id ORDER BY extract_id) AS prev_hash FROM product_picked
+),
 products_scd2 AS (
     SELECT product_id, product_name, category, unit_price, updated_at, extract_id, scd_hash,
            updated_at AS valid_from,
