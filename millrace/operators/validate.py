@@ -29,6 +29,14 @@ def validity_flag(*flags: str) -> Column:
     return out
 
 
+def validity_flag_of(*flags: Column) -> Column:
+    """True when none of the flag expressions is true, in three-valued logic."""
+    out = None
+    for f in flags:
+        out = ~f if out is None else out & ~f
+    return out
+
+
 def flag_missing_parent(child: DataFrame, child_key: str, parent_keys: DataFrame, parent_key: str,
                         flag: str) -> DataFrame:
     """Keep every child row and add ``flag``: true when its key is NULL or has no parent."""

@@ -33,7 +33,7 @@ class HistoryJob:
         order = self.spec.order_col
         # One value per extract: a handful of rows reach the driver.
         ids = sorted(r[0] for r in snapshots.select(order).distinct().collect())
-        applied = self.table.applied_extracts()
+        applied = self.table.applied_ids()
         pending = [i for i in ids if i not in applied]
         if pending and applied and min(pending) < max(applied):
             raise ValueError(f"{self.spec.entity}: extract {min(pending)} arrived after {max(applied)} was applied")

@@ -60,7 +60,7 @@ def as_latest_orders(target: DataFrame) -> DataFrame:
 
 def merge_batch(table: VersionedTable, batch_rows: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw order rows into the target and commit it; a committed batch is skipped."""
-    if batch_id in table.applied_extracts():
+    if batch_id in table.applied_ids():
         return
     merged = merge(table.read(), batch_summary(batch_rows))
     version = (table.current_version() or 0) + 1

@@ -87,10 +87,12 @@ class Warehouse:
 class VersionedTable:
     """A table whose every change is a new full version plus one commit-log row.
 
-    Version ``n`` lives in ``<path>/v=<n>``; ``<path>/_commits`` lists committed versions with
-    the extract each one applied. A version only counts once its commit row exists, so a run that
-    stops between writing data and logging the commit leaves no visible change, and a restart
-    simply writes that version again. The commit log holds one small row per applied extract.
+    Version ``n`` lives in ``<path>/v=<n>/<part>`` (one or more parts, such as a history and its
+    side tables, committed together); ``<path>/_commits`` lists committed versions with the id of
+    what each applied (an extract or a micro-batch). A version only counts once its commit row
+    exists, so a run that stops between writing data and logging the commit leaves no visible
+    change, and a restart simply writes that version again. The log holds one small row per
+    applied id, which is all that reaches the Spark driver.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -101,8 +103,8 @@ class VersionedTable:
     def commits_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:06d}"
+    def version_path(self, version: int, part: str = "data") -> str:
+        return f"{self.path}/v={version:06d}/{part}"
 
     def commits(self) -> list[dict]:
         log = read_if_exists(self.spark, self.commits_path)
@@ -114,23 +116,28 @@ class VersionedTable:
         commits = self.commits()
         return commits[-1]["version"] if commits else None
 
-    def applied_extracts(self) -> set[int]:
-        return {c["extract_id"] for c in self.commits()}
+    def applied_ids(self) -> set[int]:
+        return {c["applied_id"] for c in self.commits()}
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The committed table (latest version by default), or None before the first commit."""
+    def version_for(self, applied_id: int) -> int | None:
+        """The latest committed version that applied ``applied_id``."""
+        versions = [c["version"] for c in self.commits() if c["applied_id"] == applied_id]
+        return max(versions) if versions else None
+
+    def read(self, version: int | None = None, part: str = "data") -> DataFrame | None:
+        """A committed part (latest version by default), or None before the first commit."""
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        return self.spark.read.parquet(self.version_path(version, part))
 
-    def write_version(self, df: DataFrame, version: int) -> int:
-        """Write the rows of ``version`` (not yet visible); return the rows written."""
-        return write_counted(df, self.version_path(version), "overwrite")
+    def write_version(self, df: DataFrame, version: int, part: str = "data") -> int:
+        """Write one part of ``version`` (not visible until committed); return the rows written."""
+        return write_counted(df, self.version_path(version, part), "overwrite")
 
-    def commit(self, version: int, extract_id: int, rows: int) -> None:
+    def commit(self, version: int, applied_id: int, rows: int) -> None:
         entry = self.spark.createDataFrame(
-            [(version, extract_id, rows, dt.datetime.now(dt.timezone.utc))],
-            "version INT, extract_id INT, rows BIGINT, committed_at TIMESTAMP",
+            [(version, applied_id, rows, dt.datetime.now(dt.timezone.utc))],
+            "version INT, applied_id BIGINT, rows BIGINT, committed_at TIMESTAMP",
         )
         entry.coalesce(1).write.mode("append").parquet(self.commits_path)
