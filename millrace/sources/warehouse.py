@@ -98,6 +98,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._log: list[dict] | None = None
 
     @property
     def commits_path(self) -> str:
@@ -106,11 +107,15 @@ class VersionedTable:
     def version_path(self, version: int, part: str = "data") -> str:
         return f"{self.path}/v={version:06d}/{part}"
 
-    def commits(self) -> list[dict]:
-        log = read_if_exists(self.spark, self.commits_path)
-        if log is None:
-            return []
-        return [r.asDict() for r in log.orderBy("version").collect()]
+    def commits(self, refresh: bool = False) -> list[dict]:
+        """Committed versions in order; read from storage once, then kept up to date by :meth:`commit`.
+
+        One writer per table is assumed; pass ``refresh`` to see another writer's commits.
+        """
+        if self._log is None or refresh:
+            log = read_if_exists(self.spark, self.commits_path)
+            self._log = [] if log is None else [r.asDict() for r in log.orderBy("version").collect()]
+        return list(self._log)
 
     def current_version(self) -> int | None:
         commits = self.commits()
@@ -141,3 +146,5 @@ class VersionedTable:
             "version INT, applied_id BIGINT, rows BIGINT, committed_at TIMESTAMP",
         )
         entry.coalesce(1).write.mode("append").parquet(self.commits_path)
+        if self._log is not None:
+            self._log.append({"version": version, "applied_id": applied_id, "rows": rows})
