@@ -16,7 +16,11 @@ def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
+def with_shared_tables(statement: str) -> str:
+    """``statement`` preceded by the shared silver and gold definitions."""
+    return (SQL_DIR / "_silver_prelude.sql").read_text() + "\n" + statement
+
+
 def reference_sql(name: str) -> str:
     """The full statement for ``name``: shared definitions followed by the query."""
-    prelude = (SQL_DIR / "_silver_prelude.sql").read_text()
-    return prelude + "\n" + (SQL_DIR / f"{name}.sql").read_text()
+    return with_shared_tables((SQL_DIR / f"{name}.sql").read_text())
