@@ -1,9 +1,9 @@
 """Look up a job of the library by its query name."""
 
-from millrace.plans import analytics, defects, exports, layers, quality
+from millrace.plans import analytics, defects, exports, layers, models, quality, steps
 from millrace.streaming import runs as streaming_runs
 
-MODULES = (layers, quality, analytics, defects, exports, streaming_runs)
+MODULES = (layers, quality, analytics, defects, exports, models, steps, streaming_runs)
 
 
 def job(name: str):
