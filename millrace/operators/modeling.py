@@ -105,16 +105,27 @@ FCT_ORDERS_COLUMNS = (
 )
 
 
-def fct_orders(enriched: DataFrame, priced: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
-    """Order-grain fact: one row per order and payment (one row with NULL payment columns if none).
+def fct_orders_from_versions(latest_orders: DataFrame, current_customers: DataFrame, stores: DataFrame,
+                             priced: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
+    """The order fact built from the latest order versions, same rows as :func:`fct_orders`.
 
-    Gross stays NULL for an order without valid lines; counts, net and refunds become 0.
+    The three ``order_id`` joins run first, while the latest versions are still hash-partitioned
+    by ``order_id`` from their own aggregate and the rollups arrive partitioned the same way, so
+    none of those joins moves the order rows; only the customer and store enrichment follows.
     """
-    fact = (enriched
-            .join(order_item_rollup(priced), "order_id", "left")
-            .join(payment_projection(payments), "order_id", "left")
-            .join(order_return_rollup(returns), "order_id", "left")
-            .withColumns(zero_fill(("valid_item_count", "order_net_amount", "return_count", "total_refund_amount"))))
+    per_order = (latest_orders
+                 .join(order_item_rollup(priced), "order_id", "left")
+                 .join(payment_projection(payments), "order_id", "left")
+                 .join(order_return_rollup(returns), "order_id", "left"))
+    enriched = (per_order
+                .join(customer_dimension(current_customers), "customer_id", "left")
+                .join(store_dimension(stores), "store_id", "left")
+                .withColumn("order_channel", F.col("channel")))
+    return _fact_projection(enriched.withColumns(
+        zero_fill(("valid_item_count", "order_net_amount", "return_count", "total_refund_amount"))))
+
+
+def _fact_projection(fact: DataFrame) -> DataFrame:
     return fact.select(
         *[F.col(c) for c in FCT_ORDERS_COLUMNS[:11]],
         F.col("valid_item_count").cast("bigint").alias("valid_item_count"),
@@ -124,3 +135,16 @@ def fct_orders(enriched: DataFrame, priced: DataFrame, payments: DataFrame, retu
         F.col("return_count").cast("bigint").alias("return_count"),
         F.col("total_refund_amount").cast("double").alias("total_refund_amount"),
     )
+
+
+def fct_orders(enriched: DataFrame, priced: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
+    """Order-grain fact: one row per order and payment (one row with NULL payment columns if none).
+
+    Gross stays NULL for an order without valid lines; counts, net and refunds become 0.
+    """
+    fact = (enriched
+            .join(order_item_rollup(priced), "order_id", "left")
+            .join(payment_projection(payments), "order_id", "left")
+            .join(order_return_rollup(returns), "order_id", "left")
+            .withColumns(zero_fill(("valid_item_count", "order_net_amount", "return_count", "total_refund_amount"))))
+    return _fact_projection(fact)

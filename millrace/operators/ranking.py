@@ -5,9 +5,9 @@
   partitions like any other), checkpointed so the partition layout is fixed, numbered within each
   partition, and shifted by the row counts of the preceding partitions (one row per partition).
 * :func:`chunked_lag` and :func:`chunked_running_sum` compute per-group ``lag`` and running sums
-  in two levels: within ``(group, chunk)`` (for example a customer's orders of one day) and across
-  the chunks of a group, whose per-chunk summaries are small. A customer holding a third of all
-  orders is thus spread over one task per day instead of a single task.
+  in two levels: within ``(group, chunk)`` and across the chunks of a group, whose per-chunk
+  summaries are small. With chunks from :func:`range_chunks` (range partitions of the total
+  order) a customer holding a third of all orders is spread over many bounded tasks.
 * :func:`top_k_with_ties` keeps the rows whose rank (1 + rows strictly larger) is at most k in each
   group, via a salted first pass: any row in the overall top k is within the top k of its salt
   bucket, so candidates are bounded by ``buckets * (k + ties)`` per group before the exact rank.
@@ -22,7 +22,8 @@ from millrace.session import checkpoint_root
 
 
 def global_positions(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """``df`` with ``_pos``, the 0-based position of each row in ``order`` (a total order)."""
+    """``df`` with ``_pos``, the 0-based position of each row in ``order`` (a total order), and
+    ``_total``, the number of rows."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -32,13 +33,29 @@ def global_positions(df: DataFrame, order: list[Column], partitions: int | None
     # One row per partition: a proven-small table, broadcast back.
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+                           F.sum("_n").over(Window.partitionBy()).alias("_total"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn("_pos", F.col("_off") + local)
             .drop("_pid", "_mid", "_off"))
 
 
+def range_chunks(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_chunk``: the range partition of each row in the total ``order``.
+
+    Range partitioning splits even one key holding a large share of the rows into many
+    partitions, and along ``order`` the chunk id never decreases, so chunks can serve
+    :func:`chunked_lag` and :func:`chunked_running_sum` with a size bound of about one partition.
+    The partitioned rows are checkpointed so the chunk ids stay fixed on recomputation.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *[F.col(c) for c in order]).checkpoint(eager=True)
+    return ordered.withColumn("_chunk", F.spark_partition_id())
+
+
 def ntile_from_position(pos: Column, total: Column, n: int) -> Column:
     """Group 1..n of a 0-based position, group sizes differing by at most one, larger groups first."""
     q = F.floor(total / n)
@@ -51,8 +68,7 @@ def ntile_from_position(pos: Column, total: Column, n: int) -> Column:
 def ntile_scores(df: DataFrame, order: list[Column], n: int, name: str) -> DataFrame:
     """``df`` with column ``name``: the ntile (1..n) of each row in ``order``, computed distributedly."""
     positioned = global_positions(df, order)
-    total = df.count()
-    return positioned.withColumn(name, ntile_from_position(F.col("_pos"), F.lit(total), n)).drop("_pos")
+    return positioned.withColumn(name, ntile_from_position(F.col("_pos"), F.col("_total"), n)).drop("_pos", "_total")
 
 
 def _sort_struct(cols: list[str]) -> Column:
@@ -65,6 +81,7 @@ def chunked_lag(df: DataFrame, group: str, chunk: Column, order: list[str], carr
     Rows are ordered by ``order`` (unique within a group) and ``chunk`` must be monotone in that
     order (for example the day of a timestamp that leads the order).
     """
+    out_cols = [c for c in df.columns if c != "_chunk"]
     rows = df.withColumn("_chunk", chunk)
     inner = Window.partitionBy(group, "_chunk").orderBy(*order)
     with_inner = rows.select("*", *[F.lag(c).over(inner).alias(f"_in_{c}") for c in carry],
@@ -74,16 +91,16 @@ def chunked_lag(df: DataFrame, group: str, chunk: Column, order: list[str], carr
     across = Window.partitionBy(group).orderBy("_chunk")
     prev_last = last.select(group, "_chunk", F.lag("_last").over(across).alias("_prev"))
     joined = with_inner.join(prev_last, [group, "_chunk"], "left")
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
+    return joined.select(
+        *[F.col(c) for c in out_cols],
         *[F.when(F.col("_rn") == 1, F.col("_prev")[f"_v_{c}"]).otherwise(F.col(f"_in_{c}")).alias(f"prev_{c}")
           for c in carry],
     )
-    return out
 
 
 def chunked_running_sum(df: DataFrame, group: str, chunk: Column, order: list[str], value: str) -> DataFrame:
     """``df`` with ``running_<value>`` and ``seq`` (1-based) over each group's rows in ``order``."""
+    out_cols = [c for c in df.columns if c != "_chunk"]
     rows = df.withColumn("_chunk", chunk)
     inner = Window.partitionBy(group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_inner = rows.select("*", F.sum(value).over(inner).alias("_in_sum"), F.count(F.lit(1)).over(inner).alias("_in_n"))
@@ -93,7 +110,7 @@ def chunked_running_sum(df: DataFrame, group: str, chunk: Column, order: list[st
                           F.sum("_c_n").over(before).alias("_p_n"))
     joined = with_inner.join(prior, [group, "_chunk"], "left")
     return joined.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in out_cols],
         (F.coalesce("_p_sum", F.lit(0)) + F.col("_in_sum")).alias(f"running_{value}"),
         (F.coalesce("_p_n", F.lit(0)) + F.col("_in_n")).cast("int").alias("seq"),
     )

@@ -48,7 +48,8 @@ def flag_missing_parent(child: DataFrame, child_key: str, parent_keys: DataFrame
 
 def order_items_validated(bronze_items: DataFrame, current_products: DataFrame) -> DataFrame:
     """Every distinct order line with three defect flags and ``is_valid``; no line is dropped."""
-    lines = bronze_items.distinct()
+    # Repeats are found on the source columns; the load time is one value for the whole run.
+    lines = bronze_items.dropDuplicates([c for c in bronze_items.columns if c != "_ingested_at"])
     flagged = flag_missing_parent(lines, "product_id", current_products, "product_id", "is_orphaned_product")
     return flagged.select(
         "product_id", "order_item_id", "order_id", "quantity", "unit_price", "discount", "landed_at", "_ingested_at",

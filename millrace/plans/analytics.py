@@ -27,7 +27,8 @@ def _dated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def days_between_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap in days between each customer's consecutive orders."""
     orders = _dated_orders(spark, source_dir).select("customer_id", "order_id", "order_date")
-    lagged = ranking.chunked_lag(orders, "customer_id", F.to_date("order_date"), ["order_date", "order_id"],
+    chunked = ranking.range_chunks(orders, ["customer_id", "order_date", "order_id"])
+    lagged = ranking.chunked_lag(chunked, "customer_id", F.col("_chunk"), ["order_date", "order_id"],
                                  ["order_id", "order_date"])
     gap = (F.unix_micros("order_date") - F.unix_micros("prev_order_date")) / F.lit(DAY_MICROS)
     return lagged.select("customer_id", "order_id", "order_date",
@@ -257,7 +258,8 @@ def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's orders in time order with cumulative net spend."""
     t = model(spark, source_dir).order_totals.where(F.col("order_date").isNotNull())
     orders = t.select("customer_id", "order_id", "order_date", F.col("order_net_amount").cast("double"))
-    run = ranking.chunked_running_sum(orders, "customer_id", F.to_date("order_date"), ["order_date", "order_id"],
+    chunked = ranking.range_chunks(orders, ["customer_id", "order_date", "order_id"])
+    run = ranking.chunked_running_sum(chunked, "customer_id", F.col("_chunk"), ["order_date", "order_id"],
                                       "order_net_amount")
     return run.select("customer_id", "order_id", "order_date", "order_net_amount",
                       F.col("running_order_net_amount").cast("double").alias("running_net"),

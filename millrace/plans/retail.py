@@ -94,8 +94,9 @@ class RetailModel:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return modeling.fct_orders(self.orders_enriched, self.order_items_priced, self.payments_validated,
-                                   self.returns_matched)
+        return modeling.fct_orders_from_versions(self.orders_latest, self.current_customers, self.raw.stores,
+                                                 self.order_items_priced, self.payments_validated,
+                                                 self.returns_matched)
 
     @cached_property
     def order_totals(self) -> DataFrame:
