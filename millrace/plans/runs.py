@@ -3,8 +3,8 @@
 Each stage reads what the previous stage *stored*, never a recomputed plan, so lineage is cut at
 every layer and a failed stage stops the later ones (its exception propagates). Snapshot tables
 are overwritten, histories advance by committed versions, so rerunning the whole run yields the
-same tables. Row counts and quality figures are observed during the writes rather than taken by
-extra passes.
+same tables. Row counts and quality figures are read from the stored files (footer counts and
+column-pruned aggregates) rather than by recomputing the plans that produced them.
 """
 
 from __future__ import annotations
@@ -91,16 +91,16 @@ class MedallionRun:
         """Write the five validated, priced and enriched tables; report rows and flagged rows."""
         wh = self.warehouse
         validated = validate.order_items_validated(wh.read("bronze", "order_items"), self.current("products_scd2"))
-        v = wh.overwrite_observed(validated, "silver", "order_items_validated",
+        v = wh.overwrite_measured(validated, "silver", "order_items_validated",
                                   {"flagged": F.count_if(~F.col("is_valid"))})
         priced = validate.order_items_priced(wh.read("silver", "order_items_validated"))
-        p = wh.overwrite_observed(priced, "silver", "order_items_priced")
+        p = wh.overwrite_measured(priced, "silver", "order_items_priced")
         latest = modeling.latest_order_versions(wh.read("bronze", "orders"), order_date_col="order_date_raw")
         enriched = modeling.orders_enriched(latest, self.current("customers_scd2"), wh.read("bronze", "stores"))
-        e = wh.overwrite_observed(enriched, "silver", "orders_enriched")
-        pay = wh.overwrite_observed(validate.payments_validated(wh.read("bronze", "payments")), "silver",
+        e = wh.overwrite_measured(enriched, "silver", "orders_enriched")
+        pay = wh.overwrite_measured(validate.payments_validated(wh.read("bronze", "payments")), "silver",
                                     "payments_validated", {"flagged": F.count_if(~F.col("is_valid_settlement_sequence"))})
-        ret = wh.overwrite_observed(validate.returns_matched(wh.read("bronze", "returns"), wh.read("bronze", "orders")),
+        ret = wh.overwrite_measured(validate.returns_matched(wh.read("bronze", "returns"), wh.read("bronze", "orders")),
                                     "silver", "returns_matched", {"flagged": F.count_if(F.col("is_orphaned"))})
         rows = [("order_items_validated", v["rows"], v["flagged"]), ("order_items_priced", p["rows"], 0),
                 ("orders_enriched", e["rows"], 0), ("payments_validated", pay["rows"], pay["flagged"]),
@@ -113,10 +113,10 @@ class MedallionRun:
         """Write both fact tables from stored silver tables and run the gold checks."""
         wh = self.warehouse
         priced = wh.read("silver", "order_items_priced")
-        items = wh.overwrite_observed(priced, "gold", "fct_order_items")
+        items = wh.overwrite_measured(priced, "gold", "fct_order_items")
         fact = modeling.fct_orders(wh.read("silver", "orders_enriched"), priced, wh.read("silver", "payments_validated"),
                                    wh.read("silver", "returns_matched"))
-        orders = wh.overwrite_observed(fact, "gold", "fct_orders", {"negative": F.count_if(F.col("order_net_amount") < 0)})
+        orders = wh.overwrite_measured(fact, "gold", "fct_orders", {"negative": F.count_if(F.col("order_net_amount") < 0)})
         source_orders = wh.read("silver", "orders_enriched").count()
         rows = [("fct_order_items", items["rows"], 0, items["rows"] == priced.count()),
                 ("fct_orders", orders["rows"], orders["negative"], orders["rows"] == source_orders)]

@@ -1,8 +1,10 @@
 """Layered table storage: one Parquet folder per ``<layer>/<table>`` below a root path.
 
-Snapshot tables are replaced whole on every run (``overwrite``); a row count is taken by an
-``Observation`` during the write instead of a second pass over the data. History tables are
-kept as numbered versions with a small commit log, see :class:`VersionedTable`.
+Snapshot tables are replaced whole on every run (``overwrite``). Row counts and quality figures
+are taken from the committed files right after a write: a Parquet row count comes from the file
+footers and a figure reads only its own columns, so neither repeats the work that produced the
+table. History tables are kept as numbered versions with a small commit log, see
+:class:`VersionedTable`.
 """
 
 from __future__ import annotations
@@ -10,26 +12,34 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _stored_rows(spark: SparkSession, path: str) -> int:
+    df = read_if_exists(spark, path)
+    return 0 if df is None else df.count()
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet to ``path`` and return the number of rows written."""
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    spark = df.sparkSession
+    before = _stored_rows(spark, path) if mode == "append" else 0
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return _stored_rows(spark, path) - before
 
 
-def write_observed(df: DataFrame, path: str, metrics: dict | None = None, mode: str = "overwrite") -> dict:
-    """Write ``df`` as Parquet and return ``rows`` plus each named metric, observed in the same pass."""
-    obs = Observation()
+def write_measured(df: DataFrame, path: str, metrics: dict | None = None, mode: str = "overwrite") -> dict:
+    """Overwrite ``path`` with ``df``; return ``rows`` and each named metric, computed over the stored rows."""
+    spark = df.sparkSession
+    df.write.mode(mode).parquet(path)
+    stored = spark.read.parquet(path)
     exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(n) for n, e in (metrics or {}).items()]
-    df.observe(obs, *exprs).write.mode(mode).parquet(path)
-    return {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
+    figures = stored.agg(*exprs).first().asDict()
+    return {k: (int(v) if v is not None else 0) for k, v in figures.items()}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool | None:
@@ -66,9 +76,9 @@ class Warehouse:
         """Replace rows and schema of ``layer.table``; return the rows written."""
         return write_counted(df, self.path(layer, table), "overwrite")
 
-    def overwrite_observed(self, df: DataFrame, layer: str, table: str, metrics: dict | None = None) -> dict:
+    def overwrite_measured(self, df: DataFrame, layer: str, table: str, metrics: dict | None = None) -> dict:
         """Replace ``layer.table`` and return the row count and ``metrics`` taken during the write."""
-        return write_observed(df, self.path(layer, table), metrics)
+        return write_measured(df, self.path(layer, table), metrics)
 
     def append(self, df: DataFrame, layer: str, table: str) -> int:
         """Append rows of the same schema to ``layer.table`` (created when absent)."""
