@@ -338,3 +338,34 @@ def payment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(F.count_if(~seq) > 0, F.lit(False)).when(F.count_if(seq) == F.count(F.lit(1)), F.lit(True))
         .alias("all_settled_in_sequence"),
     )
+
+
+def order_status_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status change of every order, in landing order, with the hours since the previous change.
+
+    An order's distinct header rows are ordered by ``landed_at`` (then status); a row opens a new
+    step when its status differs from the row before it. An order has a handful of rows, so the
+    per-order window stays small.
+    """
+    rows = model(spark, source_dir).raw.shop_orders.select("order_id", "status", "landed_at").distinct()
+    w = Window.partitionBy("order_id").orderBy("landed_at", "status")
+    prev = F.lag("status").over(w)
+    # The first row always opens a step; later rows open one when the status differs, NULLs equal.
+    steps = rows.withColumn("_n", F.row_number().over(w)).withColumn("_prev", prev).where(
+        (F.col("_n") == 1) | ~F.col("_prev").eqNullSafe(F.col("status")))
+    w2 = Window.partitionBy("order_id").orderBy("landed_at", "status")
+    hours = (F.unix_micros("landed_at") - F.unix_micros(F.lag("landed_at").over(w2))) / F.lit(3_600_000_000.0)
+    return steps.select("order_id", "status", F.col("landed_at").alias("changed_at"),
+                        F.row_number().over(w2).cast("int").alias("change_seq"),
+                        hours.cast("double").alias("hours_since_previous"))
+
+
+def store_channel_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and month: orders, and orders placed through another channel than the store's."""
+    t = model(spark, source_dir).orders_enriched.where(F.col("order_date").isNotNull())
+    differs = ~normalized_or("order_channel").eqNullSafe(normalized_or("store_channel"))
+    known = F.col("store_channel").isNotNull()
+    per = t.groupBy("store_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count_if(known & differs).cast("bigint").alias("mismatched_orders"))
+    return per.withColumn("mismatch_rate", (F.col("mismatched_orders") / F.col("orders")).cast("double"))

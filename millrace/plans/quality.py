@@ -192,3 +192,38 @@ def duplicate_customer_emails(spark: SparkSession, source_dir: str) -> DataFrame
             .where(F.col("customer_count") >= 2))
 
 
+
+
+def extract_drift(bronze: DataFrame, spec: hist.HistorySpec, extract_ids: list[int]) -> DataFrame:
+    """Per extract after the first and tracked attribute: keys whose value changed since the
+    previous extract, and keys that appeared in or vanished from it (NULLs compare equal)."""
+    order = spec.order_col
+    rows = hist.snapshot_rows(bronze, hist.tolerant(spec)).select(spec.key, order, *spec.tracked)
+    ids = sorted(extract_ids)
+    # Which extract follows which: one row per extract, a proven-small table.
+    follows = bronze.sparkSession.createDataFrame(list(zip(ids[:-1], ids[1:])), f"_prev INT, {order} INT")
+    previous = rows.withColumnRenamed(order, "_prev").join(F.broadcast(follows), "_prev").drop("_prev")
+    current = rows.where(F.col(order) > F.lit(ids[0]))
+    old = previous.select(spec.key, order, *[F.col(c).alias(f"_old_{c}") for c in spec.tracked], F.lit(True).alias("_was"))
+    new = current.select(spec.key, order, *spec.tracked, F.lit(True).alias("_is"))
+    pairs = new.join(old, [spec.key, order], "full_outer")
+    both = F.col("_was").isNotNull() & F.col("_is").isNotNull()
+    per = pairs.groupBy(order).agg(
+        F.count_if(F.col("_is").isNotNull() & F.col("_was").isNull()).cast("bigint").alias("appeared_keys"),
+        F.count_if(F.col("_was").isNotNull() & F.col("_is").isNull()).cast("bigint").alias("vanished_keys"),
+        *[F.count_if(both & ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))).cast("bigint").alias(f"_changed_{c}")
+          for c in spec.tracked])
+    attrs = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(f"_changed_{c}").alias("changed_keys"))
+                      for c in spec.tracked])
+    return per.select(F.lit(spec.entity).alias("entity"), F.col(order).cast("int").alias(order), F.inline(attrs),
+                      "appeared_keys", "vanished_keys")
+
+
+def extract_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How customer and product extracts drift: changed values per attribute, appearing and vanishing keys."""
+    m = model(spark, source_dir)
+    out = []
+    for name, spec in (("customers", hist.CUSTOMER_HISTORY), ("products", hist.PRODUCT_HISTORY)):
+        bronze = m.bronze(name)
+        out.append(extract_drift(bronze, spec, _extract_ids(bronze)))
+    return checks.union_all(out)
