@@ -8,7 +8,6 @@ the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.operators import history as hist
 from millrace.plans.history import HistoryJob

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import checks, history as hist, modeling, validate
-from millrace.operators.ingest import BRONZE_SPECS, SPEC_BY_NAME, bronze_table, run_timestamp
+from millrace.operators.ingest import BRONZE_SPECS, bronze_table, run_timestamp
 from millrace.plans.history import HistoryJob
 from millrace.sources.raw import RAW_TABLES, raw_schema, read_raw, read_raw_as_is
 from millrace.sources.warehouse import Warehouse
