@@ -23,10 +23,29 @@ SQL_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings above to ``spark`` and return it."""
+MIB = 1024 * 1024
+
+# Partition sizing for very large inputs (hundreds of terabytes on a large cluster). Shuffles start
+# with many partitions and adaptive execution merges them towards the advisory size, so a stage
+# never holds more than a few hundred megabytes per task whatever the input; file splits match it.
+# A partition several times the median and above the threshold is split when it feeds a join.
+LARGE_SCALE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": str(256 * MIB),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MIB),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * MIB),
+}
+
+
+def configure(spark: SparkSession, large_scale: bool = False) -> SparkSession:
+    """Apply the runtime SQL settings above to ``spark`` (and the large-input sizing when asked)."""
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
+    if large_scale:
+        for key, value in LARGE_SCALE_SETTINGS.items():
+            spark.conf.set(key, value)
     return spark
 
 
