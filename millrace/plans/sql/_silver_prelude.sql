@@ -86,7 +86,7 @@ orders_latest AS (
            CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(order_date, '%Y-%m-%d')
                 WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S')
                 WHEN regexp_full_match(order_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(order_date, '%d/%m/%Y') END AS order_date,
-           status, channel, landed_at, CAST(versions AS BIGINT) AS versions
+           status, channel, landed_at AT TIME ZONE 'UTC' AS landed_at, CAST(versions AS BIGINT) AS versions
     FROM orders_ranked WHERE rn = 1
 ),
 orders_enriched AS (
@@ -99,7 +99,7 @@ orders_enriched AS (
     LEFT JOIN stores s ON o.store_id = s.store_id
 ),
 order_items_validated AS (
-    SELECT l.product_id, l.order_item_id, l.order_id, l.quantity, l.unit_price, l.discount, l.landed_at,
+    SELECT l.product_id, l.order_item_id, l.order_id, l.quantity, l.unit_price, l.discount, l.landed_at AT TIME ZONE 'UTC' AS landed_at,
            l.quantity <= 0 AS is_negative_quantity,
            l.unit_price <= 0 AS is_negative_price,
            p.product_id IS NULL AS is_orphaned_product,
@@ -113,7 +113,7 @@ order_items_priced AS (
 ),
 payments_parsed AS (
     SELECT payment_id, order_id, payment_date AS payment_date_raw, settle_date AS settle_date_raw, amount,
-           payment_method, landed_at,
+           payment_method, landed_at AT TIME ZONE 'UTC' AS landed_at,
            CASE WHEN regexp_full_match(payment_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(payment_date, '%Y-%m-%d')
                 WHEN regexp_full_match(payment_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(payment_date, '%Y-%m-%d %H:%M:%S')
                 WHEN regexp_full_match(payment_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(payment_date, '%d/%m/%Y') END AS payment_date,
@@ -128,7 +128,7 @@ payments_validated AS (
     FROM payments_parsed
 ),
 returns_matched AS (
-    SELECT r.return_id, r.order_id, r.return_date AS return_date_raw, r.refund_amount, r.reason, r.landed_at,
+    SELECT r.return_id, r.order_id, r.return_date AS return_date_raw, r.refund_amount, r.reason, r.landed_at AT TIME ZONE 'UTC' AS landed_at,
            CASE WHEN regexp_full_match(r.return_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(r.return_date, '%Y-%m-%d')
                 WHEN regexp_full_match(r.return_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(r.return_date, '%Y-%m-%d %H:%M:%S')
                 WHEN regexp_full_match(r.return_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(r.return_date, '%d/%m/%Y') END AS return_date,

@@ -19,7 +19,7 @@
 ),
 lateness AS (
     SELECT table_name, CAST(event_time AS DATE) AS event_day,
-           (epoch_us(CAST(landed_at AS TIMESTAMP)) - epoch_us(event_time)) / 3600000000.0 AS hours
+           (epoch_us(landed_at AT TIME ZONE 'UTC') - epoch_us(event_time)) / 3600000000.0 AS hours
     FROM events WHERE event_time IS NOT NULL
 )
 SELECT table_name, event_day, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE hours > 24) AS BIGINT) AS late_rows,

@@ -7,5 +7,5 @@
 )
 SELECT CAST(order_ts AS DATE) AS order_day, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS rows
 FROM parsed
-WHERE order_ts IS NOT NULL AND NOT (CAST(landed_at AS TIMESTAMP) > order_ts + INTERVAL 48 HOUR)
+WHERE order_ts IS NOT NULL AND NOT ((landed_at AT TIME ZONE 'UTC') > order_ts + INTERVAL 48 HOUR)
 GROUP BY 1

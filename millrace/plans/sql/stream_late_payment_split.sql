@@ -5,6 +5,6 @@
                 WHEN regexp_full_match(payment_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(payment_date, '%d/%m/%Y') END AS payment_date
     FROM payments
 )
-SELECT payment_id, payment_date, landed_at,
-       CASE WHEN payment_date IS NULL THEN NULL ELSE CAST(landed_at AS TIMESTAMP) > payment_date + INTERVAL 48 HOUR END AS is_late
+SELECT payment_id, payment_date, landed_at AT TIME ZONE 'UTC' AS landed_at,
+       CASE WHEN payment_date IS NULL THEN NULL ELSE (landed_at AT TIME ZONE 'UTC') > payment_date + INTERVAL 48 HOUR END AS is_late
 FROM parsed

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -13,7 +14,9 @@ from millrace.sources.raw import RAW_TABLES
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The reference SQL must not depend on DuckDB's session zone; DUCKDB_TIMEZONE checks that.
+    zone = os.environ.get("DUCKDB_TIMEZONE", "UTC")
+    con.execute(f"SET TimeZone = '{zone}'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
