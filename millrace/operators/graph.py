@@ -1,10 +1,13 @@
-"""Connected components of a bipartite graph by iterated minimum-label propagation.
+"""Connected components of a bipartite graph by minimum-label propagation with pointer jumping.
 
 Nodes (for example customer ids) are linked through shared attribute values (for example a
-normalised email). Each round gives every attribute value the smallest label of its nodes and every
-node the smallest label of its values; labels only decrease, and the loop stops when a round
-changes nothing, after at most the component diameter rounds. Each round is two aggregations and
-two joins; lineage is cut with a reliable checkpoint every few rounds so plans stay small.
+normalised email). Every node starts with its own id as label. Each round gives every attribute
+value the smallest label of its nodes, gives every node the smallest label of its values, and then
+lets every node adopt the label of its label (pointer jumping), so a chain of shared values
+collapses in a number of rounds logarithmic in its length rather than linear. Labels only
+decrease and always name a node of the same component; the loop stops when a round changes
+nothing, and every label is then the smallest id of its component. Each round is a few
+aggregations and joins; lineage is cut with a reliable checkpoint every few rounds.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from pyspark.sql import functions as F
 from millrace.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str, max_rounds: int = 100,
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str, max_rounds: int = 64,
                          checkpoint_every: int = 3) -> DataFrame:
     """``(node, component)`` where component is the smallest node id of its connected component.
 
-    ``nodes`` lists every node (one column ``node``); ``links`` holds ``(node, via)`` pairs.
+    ``nodes`` lists every node (one column ``node``); ``links`` holds ``(node, via)`` pairs, NULL
+    values linking nothing.
     """
     checkpoint_root(nodes.sparkSession)
     edges = links.select(node, via).where(F.col(via).isNotNull()).distinct().checkpoint(eager=True)
@@ -27,9 +31,13 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
     for round_no in range(1, max_rounds + 1):
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
         offered = edges.join(via_label, via).groupBy(node).agg(F.min("via_label").alias("offer"))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
+        spread = (labels.join(offered, node, "left")
+                  .select(node, "label", F.least("label", F.coalesce("offer", F.col("label"))).alias("_new")))
+        # Pointer jumping: adopt the label that the current label's node carries.
+        hop = spread.select(F.col(node).alias("_at"), F.col("_new").alias("_hop"))
+        jumped = (spread.join(hop, spread["_new"] == hop["_at"], "left")
+                  .select(node, "label", F.least("_new", F.coalesce("_hop", F.col("_new"))).alias("_next")))
+        updated = jumped.select(node, F.col("_next").alias("label"), (F.col("_next") < F.col("label")).alias("_changed"))
         updated = updated.checkpoint(eager=True) if round_no % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
