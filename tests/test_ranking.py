@@ -66,3 +66,21 @@ def test_top_k_with_ties_per_group(spark):
             if rank <= 3:
                 want.append((g, i, rank))
     assert got == sorted(want)
+
+
+def test_blocked_pair_counts_match_brute_force(spark):
+    import itertools
+    from collections import Counter
+
+    from millrace.operators.baskets import pair_counts
+
+    rnd = random.Random(9)
+    # Made-up baskets: one order holds 300 products, the rest hold 1 to 8.
+    baskets = {1: set(range(300))}
+    for order in range(2, 400):
+        baskets[order] = {rnd.randint(0, 350) for _ in range(rnd.randint(1, 8))}
+    rows = [(o, p) for o, items in baskets.items() for p in items]
+    df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    got = {(r["product_a"], r["product_b"]): r["orders"] for r in pair_counts(df, 2, block=16).collect()}
+    counts = Counter(pair for items in baskets.values() for pair in itertools.combinations(sorted(items), 2))
+    assert got == {pair: n for pair, n in counts.items() if n >= 2}
