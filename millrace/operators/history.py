@@ -16,7 +16,8 @@ Two ways of computing the same result are offered:
   one window pass per key. It relies on the fact that after a key appears in a snapshot its
   open version always carries that row's hash, so "changed" simply means "differs from the
   key's previous appearance". Each window partition holds one key's appearances, at most one
-  per snapshot, so no partition grows with the data.
+  per snapshot (repeats and conflicts are settled before by a mergeable aggregate), so no
+  partition grows with the data.
 """
 
 from __future__ import annotations
@@ -86,20 +87,29 @@ def conflict_rank(spec: HistorySpec) -> list[Column]:
 
 
 def snapshot_rows(bronze: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The snapshot's rows in history layout, exact repeats once, with ``scd_hash``.
+    """One row per key and snapshot in history layout, with ``scd_hash``.
 
-    Rows are hash-partitioned by the key before repeats are removed, so the later per-key window
-    or join reuses that partitioning instead of shuffling again (a key has at most one row per
-    snapshot, so no partition grows with a hot key). With ``on_conflict="latest"`` only the
-    preferred row of a key within each snapshot is kept (see :func:`conflict_rank`).
+    Exact repeats count once. A key held by several different rows of one snapshot fails the job
+    (``on_conflict="error"``) or keeps its preferred row (``"latest"``, see :func:`conflict_rank`).
+    Both are decided by one aggregate per ``(key, snapshot)`` whose partial (map-side) stage merges
+    a key's rows wherever they sit, so even a key repeated across a third of the input never
+    gathers in one task.
     """
-    rows = with_hash(bronze.select(*spec.row_columns).repartition(spec.key).distinct(), spec)
-    if spec.on_conflict == "error":
-        return rows
-    if spec.on_conflict != "latest":
+    if spec.on_conflict not in ("error", "latest"):
         raise ValueError(f"unknown conflict policy {spec.on_conflict!r}")
-    w = Window.partitionBy(spec.key, spec.order_col).orderBy(*conflict_rank(spec))
-    return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    key, order = spec.key, spec.order_col
+    rows = with_hash(bronze.select(*spec.row_columns).distinct(), spec)
+    others = [c for c in spec.carried if c not in (spec.source_time, order)]
+    # Greatest first: source time, fingerprint, other carried values (NULL least), then the rest.
+    ranked = F.struct(*[F.col(c).alias(f"_rank{i}") for i, c in enumerate([spec.source_time, "scd_hash", *others])],
+                      *[F.col(c) for c in spec.row_columns if c not in (key, order)], F.col("scd_hash"))
+    picked = rows.groupBy(key, order).agg(F.max(ranked).alias("_row"), F.count(F.lit(1)).alias("_n"))
+    fingerprint = F.col("_row.scd_hash")
+    if spec.on_conflict == "error":
+        fingerprint = (F.when((F.col("_n") > 1) | F.col(key).isNull(), F.raise_error(_conflict_message(spec)))
+                       .otherwise(fingerprint))
+    return picked.select(*[F.col(c) if c in (key, order) else F.col(f"_row.{c}").alias(c) for c in spec.row_columns],
+                         fingerprint.alias("scd_hash"))
 
 
 def with_hash(df: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -108,13 +118,10 @@ def with_hash(df: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def initial_load(snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Open one version per snapshot row; fails on a NULL or conflicting duplicate key."""
-    w = Window.partitionBy(spec.key)
-    checked = snapshot.withColumn("_n", F.count(F.lit(1)).over(w))
-    return checked.select(
+    """Open one version per row of a snapshot from :func:`snapshot_rows`."""
+    return snapshot.select(
         *[F.col(c) for c in spec.row_columns],
-        F.when((F.col("_n") > 1) | F.col(spec.key).isNull(), F.raise_error(_conflict_message(spec)))
-        .otherwise(F.col("scd_hash")).alias("scd_hash"),
+        F.col("scd_hash"),
         F.col(spec.source_time).alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"),
@@ -127,13 +134,12 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 
 def apply_snapshot(history: DataFrame, snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The history after applying one hashed snapshot (see the module notes for the rules)."""
+    """The history after applying one snapshot from :func:`snapshot_rows` (rules in the module notes)."""
     key = spec.key
     cols = spec.columns
     closed = history.where(~F.col("is_current")).select(*cols)
     opened = history.where(F.col("is_current")).select(F.col(key).alias("_k"), F.struct(*cols).alias("o"))
 
-    w = Window.partitionBy(key)
     snap_struct = F.struct(
         *[F.col(c) for c in spec.row_columns],
         F.col("scd_hash"),
@@ -141,10 +147,7 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, spec: HistorySpec) -
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
-    snap = (snapshot.withColumn("_n", F.count(F.lit(1)).over(w))
-            .select(F.col(key).alias("_k"),
-                    F.when((F.col("_n") > 1) | F.col(key).isNull(), F.raise_error(_conflict_message(spec)))
-                    .otherwise(snap_struct).alias("s")))
+    snap = snapshot.select(F.col(key).alias("_k"), snap_struct.alias("s"))
 
     o, s = F.col("o"), F.col("s")
     changed = o.isNotNull() & s.isNotNull() & (o["scd_hash"] != s["scd_hash"])
@@ -182,9 +185,7 @@ def history_from_snapshots(snapshots: DataFrame, spec: HistorySpec) -> DataFrame
     key, order = spec.key, spec.order_col
     rows = snapshot_rows(snapshots, spec)
     w = Window.partitionBy(key).orderBy(order)
-    keep = (F.when((F.lag(order).over(w) == F.col(order)) | F.col(key).isNull(),
-                   F.raise_error(_conflict_message(spec)))
-            .otherwise(F.lag("scd_hash").over(w).isNull() | (F.lag("scd_hash").over(w) != F.col("scd_hash"))))
+    keep = F.lag("scd_hash").over(w).isNull() | (F.lag("scd_hash").over(w) != F.col("scd_hash"))
     versions = rows.withColumn("_keep", keep).where(F.col("_keep")).drop("_keep")
     next_from = F.lead(spec.source_time).over(w)
     has_next = F.lead(order).over(w).isNotNull()

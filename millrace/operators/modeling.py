@@ -21,12 +21,12 @@ def latest_order_versions(orders: DataFrame, order_date_col: str = "order_date")
     """One row per ``order_id``: its row with the latest ``landed_at``, the greatest status on a tie.
 
     ``orders`` carries the raw order columns (``order_date`` as source text in ``order_date_col``).
-    ``versions`` counts the order's distinct rows. Rows are hash-partitioned by ``order_id`` once;
-    the exact-repeat removal and the per-order pick both run on that partitioning, so the table is
-    shuffled a single time. An order has a handful of versions, so no group grows with the data.
+    ``versions`` counts the order's distinct rows. Repeats are removed over all columns (spread by
+    the whole row) and the per-order pick and count are mergeable aggregates, combined map-side,
+    so an order with any number of rows never gathers in one task.
     """
     rows = orders.select("order_id", "customer_id", "store_id", F.col(order_date_col).alias("_date_text"),
-                         "status", "channel", "landed_at").repartition("order_id").distinct()
+                         "status", "channel", "landed_at").distinct()
     pick = F.max(F.struct("landed_at", "status", "customer_id", "store_id", "_date_text", "channel"))
     latest = rows.groupBy("order_id").agg(pick.alias("_l"), F.count(F.lit(1)).alias("versions"))
     return latest.select(

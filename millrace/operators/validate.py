@@ -87,9 +87,7 @@ def payments_validated(bronze_payments: DataFrame) -> DataFrame:
     """Every distinct payment with its settlement checks; negative amounts are kept."""
     cols = ["payment_id", "order_id", "payment_date_raw", "settle_date_raw", "amount", "payment_method",
             "landed_at", "payment_date", "settle_date"]
-    # Partitioned by order so that the order-grain joins downstream reuse it; an order has one or
-    # two payments, so no partition grows with a hot key.
-    return settlement_checks(bronze_payments.select(*cols).repartition("order_id").distinct())
+    return settlement_checks(bronze_payments.select(*cols).distinct())
 
 
 def returns_matched(bronze_returns: DataFrame, order_keys: DataFrame) -> DataFrame:
