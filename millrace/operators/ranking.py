@@ -116,11 +116,15 @@ def chunked_running_sum(df: DataFrame, group: str, chunk: Column, order: list[st
     )
 
 
-def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, unique: str, buckets: int = 64) -> DataFrame:
+def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, unique: str,
+                    buckets: int | None = None) -> DataFrame:
     """Rows with ``rank = 1 + rows of the group with a strictly larger value`` at most ``k``, with ``rank``.
 
-    NULL values are never ranked.
+    NULL values are never ranked. ``buckets`` (default: the session's shuffle partitions, at
+    least 64) sets how finely a group is salted in the first pass.
     """
+    if buckets is None:
+        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     scored = df.where(F.col(value).isNotNull())
     salt = F.pmod(F.xxhash64(F.col(unique)), F.lit(buckets))
     first = Window.partitionBy(*group, "_salt").orderBy(F.col(value).desc())

@@ -344,20 +344,24 @@ def order_status_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every status change of every order, in landing order, with the hours since the previous change.
 
     An order's distinct header rows are ordered by ``landed_at`` (then status); a row opens a new
-    step when its status differs from the row before it. An order has a handful of rows, so the
-    per-order window stays small.
+    step when its status differs from the row before it. Both passes over an order's rows run per
+    range-partition chunk and are stitched across chunks, so an order with any number of rows is
+    spread over many tasks.
     """
     rows = model(spark, source_dir).raw.shop_orders.select("order_id", "status", "landed_at").distinct()
-    w = Window.partitionBy("order_id").orderBy("landed_at", "status")
-    prev = F.lag("status").over(w)
+    order = ["landed_at", "status"]
+    chunked = ranking.range_chunks(rows, ["order_id", *order])
+    with_prev = ranking.chunked_lag(chunked, "order_id", F.col("_chunk"), order, ["status", "landed_at"])
     # The first row always opens a step; later rows open one when the status differs, NULLs equal.
-    steps = rows.withColumn("_n", F.row_number().over(w)).withColumn("_prev", prev).where(
-        (F.col("_n") == 1) | ~F.col("_prev").eqNullSafe(F.col("status")))
-    w2 = Window.partitionBy("order_id").orderBy("landed_at", "status")
-    hours = (F.unix_micros("landed_at") - F.unix_micros(F.lag("landed_at").over(w2))) / F.lit(3_600_000_000.0)
-    return steps.select("order_id", "status", F.col("landed_at").alias("changed_at"),
-                        F.row_number().over(w2).cast("int").alias("change_seq"),
-                        hours.cast("double").alias("hours_since_previous"))
+    steps = with_prev.where(F.col("prev_landed_at").isNull() | ~F.col("prev_status").eqNullSafe(F.col("status")))
+    steps = steps.select("order_id", "status", "landed_at", F.lit(1).alias("one"))
+    step_chunks = ranking.range_chunks(steps, ["order_id", *order])
+    numbered = ranking.chunked_running_sum(step_chunks, "order_id", F.col("_chunk"), order, "one")
+    spaced = ranking.chunked_lag(ranking.range_chunks(numbered, ["order_id", *order]), "order_id", F.col("_chunk"),
+                                 order, ["landed_at"])
+    hours = (F.unix_micros("landed_at") - F.unix_micros("prev_landed_at")) / F.lit(3_600_000_000.0)
+    return spaced.select("order_id", "status", F.col("landed_at").alias("changed_at"),
+                         F.col("seq").cast("int").alias("change_seq"), hours.cast("double").alias("hours_since_previous"))
 
 
 def store_channel_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
