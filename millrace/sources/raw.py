@@ -74,6 +74,13 @@ class RawTables:
     def load(cls, spark: SparkSession, source_dir: str) -> "RawTables":
         return cls(**{t: read_raw(spark, source_dir, t) for t in RAW_TABLES})
 
+    @classmethod
+    def load_csv(cls, spark: SparkSession, csv_root: str) -> "RawTables":
+        """The raw tables from headered CSV folders ``<csv_root>/<table>``, read with declared schemas."""
+        from millrace.sources.delimited import read_csv
+
+        return cls(**{t: read_csv(spark, f"{csv_root.rstrip('/')}/{t}", raw_schema(t)) for t in RAW_TABLES})
+
     def get(self, table: str) -> DataFrame:
         return getattr(self, table)
 

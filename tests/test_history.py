@@ -155,3 +155,28 @@ def test_change_types_and_version_counts(spark):
                    (3, 1, "absent"), (3, 2, "unchanged"), (3, 3, "absent")]
     counts = {r["extract_id"]: tuple(r)[2:] for r in hist.version_counts(ct, SPEC).collect()}
     assert counts == {1: (2, 0, 0, 0, 2, 2), 2: (1, 1, 0, 1, 3, 4), 3: (0, 0, 1, 2, 3, 4)}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(snapshot_rows)
+def test_history_invariants(spark, rows):
+    rows = unique_keys(rows)
+    ids = sorted({r[4] for r in rows})
+    before = None
+    for e in ids:
+        snap = hist.snapshot_rows(frame(spark, [r for r in rows if r[4] == e]), SPEC)
+        after = hist.initial_load(snap, SPEC) if before is None else hist.apply_snapshot(before, snap, SPEC)
+        after = spark.createDataFrame(after.collect(), after.schema)
+        versions = after.collect()
+        keys = {v["id"] for v in versions}
+        assert all(sum(v["is_current"] for v in versions if v["id"] == k) == 1 for k in keys)
+        if before is not None:
+            closed_before = {tuple(v) for v in before.collect() if not v["is_current"]}
+            assert closed_before <= {tuple(v) for v in versions}          # closed rows never change
+            again = hist.apply_snapshot(after, snap, SPEC).collect()         # the same snapshot twice
+            assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, versions), key=repr)
+        for k in keys:
+            chain = sorted((v for v in versions if v["id"] == k), key=lambda v: v["extract_id"])
+            for older, newer in zip(chain, chain[1:]):
+                assert older["valid_to"] == newer["valid_from"] and not older["is_current"]
+        before = after

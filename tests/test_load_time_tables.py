@@ -60,3 +60,17 @@ def test_bronze_runs_share_one_load_time(spark):
         stamps |= {r[0] for r in wh.read("bronze", t).select("_ingested_at").distinct().collect()}
     assert len(stamps) == 1
     assert wh.read("bronze", "orders").where(F.col("order_date").isNull() & F.col("order_date_raw").isNotNull()).count() > 0
+
+
+def test_fact_from_csv_exports_equals_fact_from_parquet(spark, tmp_path):
+    from millrace.plans.retail import RetailModel
+    from millrace.sources.delimited import write_csv
+    from millrace.sources.raw import RAW_TABLES, RawTables
+
+    source = data_dir("sf0.001")
+    raw = RawTables.load(spark, source)
+    for t in RAW_TABLES:
+        write_csv(raw.get(t), str(tmp_path / t))
+    from_csv = RetailModel(RawTables.load_csv(spark, str(tmp_path))).fct_orders
+    from_parquet = RetailModel(raw).fct_orders
+    assert_same_rows(spark_rows(from_csv), spark_rows(from_parquet), "fact via csv")
