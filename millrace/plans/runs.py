@@ -4,7 +4,8 @@ Each stage reads what the previous stage *stored*, never a recomputed plan, so l
 every layer and a failed stage stops the later ones (its exception propagates). Snapshot tables
 are overwritten, histories advance by committed versions, so rerunning the whole run yields the
 same tables. Row counts and quality figures are read from the stored files (footer counts and
-column-pruned aggregates) rather than by recomputing the plans that produced them.
+column-pruned aggregates), all tables of a stage in one job, rather than by recomputing the plans
+that produced them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from millrace.operators import checks, history as hist, modeling, validate
 from millrace.operators.ingest import BRONZE_SPECS, bronze_table, run_timestamp
 from millrace.plans.history import HistoryJob
 from millrace.sources.raw import RAW_TABLES, raw_schema, read_raw, read_raw_as_is
-from millrace.sources.warehouse import Warehouse
+from millrace.sources.warehouse import Warehouse, figures_of
 
 SILVER_HISTORIES = (("customers_scd2", "customers", hist.CUSTOMER_HISTORY),
                     ("products_scd2", "products", hist.PRODUCT_HISTORY))
@@ -50,15 +51,25 @@ class MedallionRun:
         return rows
 
     def bronze(self) -> DataFrame:
-        """Land all seven raw tables; ``(table_name, source_rows, written_rows)``."""
-        report = []
+        """Land all seven raw tables; ``(table_name, source_rows, written_rows)``.
+
+        Every raw table is checked against its declared schema before anything is written; the
+        source and stored row counts of all tables are then taken in one job.
+        """
         for spec in BRONZE_SPECS:
             self.check_raw_schema(spec.source)
+        counted = []
+        for spec in BRONZE_SPECS:
             raw = read_raw(self.spark, self.source_dir, spec.source)
-            source_rows = raw.count()
-            written = self.warehouse.overwrite(bronze_table(raw, spec, self.run_ts), "bronze", spec.bronze_name)
+            self.warehouse.overwrite_unmeasured(bronze_table(raw, spec, self.run_ts), "bronze", spec.bronze_name)
+            counted.append((f"source:{spec.bronze_name}", raw, {}))
+            counted.append((f"stored:{spec.bronze_name}", self.warehouse.read("bronze", spec.bronze_name), {}))
+        figures = figures_of(counted)
+        report = []
+        for spec in BRONZE_SPECS:
+            written = figures[f"stored:{spec.bronze_name}"]["rows"]
             self.written.append(("bronze", spec.bronze_name, written))
-            report.append((spec.bronze_name, source_rows, written))
+            report.append((spec.bronze_name, figures[f"source:{spec.bronze_name}"]["rows"], written))
         return self._report(report, "table_name STRING, source_rows BIGINT, written_rows BIGINT")
 
     # silver histories
@@ -91,20 +102,23 @@ class MedallionRun:
         """Write the five validated, priced and enriched tables; report rows and flagged rows."""
         wh = self.warehouse
         validated = validate.order_items_validated(wh.read("bronze", "order_items"), self.current("products_scd2"))
-        v = wh.overwrite_measured(validated, "silver", "order_items_validated",
-                                  {"flagged": F.count_if(~F.col("is_valid"))})
-        priced = validate.order_items_priced(wh.read("silver", "order_items_validated"))
-        p = wh.overwrite_measured(priced, "silver", "order_items_priced")
+        wh.overwrite_unmeasured(validated, "silver", "order_items_validated")
+        wh.overwrite_unmeasured(validate.order_items_priced(wh.read("silver", "order_items_validated")), "silver",
+                                "order_items_priced")
         latest = modeling.latest_order_versions(wh.read("bronze", "orders"), order_date_col="order_date_raw")
         enriched = modeling.orders_enriched(latest, self.current("customers_scd2"), wh.read("bronze", "stores"))
-        e = wh.overwrite_measured(enriched, "silver", "orders_enriched")
-        pay = wh.overwrite_measured(validate.payments_validated(wh.read("bronze", "payments")), "silver",
-                                    "payments_validated", {"flagged": F.count_if(~F.col("is_valid_settlement_sequence"))})
-        ret = wh.overwrite_measured(validate.returns_matched(wh.read("bronze", "returns"), wh.read("bronze", "orders")),
-                                    "silver", "returns_matched", {"flagged": F.count_if(F.col("is_orphaned"))})
-        rows = [("order_items_validated", v["rows"], v["flagged"]), ("order_items_priced", p["rows"], 0),
-                ("orders_enriched", e["rows"], 0), ("payments_validated", pay["rows"], pay["flagged"]),
-                ("returns_matched", ret["rows"], ret["flagged"])]
+        wh.overwrite_unmeasured(enriched, "silver", "orders_enriched")
+        wh.overwrite_unmeasured(validate.payments_validated(wh.read("bronze", "payments")), "silver", "payments_validated")
+        wh.overwrite_unmeasured(validate.returns_matched(wh.read("bronze", "returns"), wh.read("bronze", "orders")),
+                                "silver", "returns_matched")
+        flags = {"order_items_validated": ~F.col("is_valid"),
+                 "payments_validated": ~F.col("is_valid_settlement_sequence"),
+                 "returns_matched": F.col("is_orphaned")}
+        tables = ["order_items_validated", "order_items_priced", "orders_enriched", "payments_validated",
+                  "returns_matched"]
+        figures = figures_of([(t, wh.read("silver", t), {"flagged": F.count_if(flags[t])} if t in flags else {})
+                              for t in tables])
+        rows = [(t, figures[t]["rows"], figures[t].get("flagged", 0)) for t in tables]
         self.written.extend(("silver", t, n) for t, n, _ in rows)
         return self._report(rows, "table_name STRING, row_count BIGINT, flagged_rows BIGINT")
 
@@ -113,13 +127,19 @@ class MedallionRun:
         """Write both fact tables from stored silver tables and run the gold checks."""
         wh = self.warehouse
         priced = wh.read("silver", "order_items_priced")
-        items = wh.overwrite_measured(priced, "gold", "fct_order_items")
+        wh.overwrite_unmeasured(priced, "gold", "fct_order_items")
         fact = modeling.fct_orders(wh.read("silver", "orders_enriched"), priced, wh.read("silver", "payments_validated"),
                                    wh.read("silver", "returns_matched"))
-        orders = wh.overwrite_measured(fact, "gold", "fct_orders", {"negative": F.count_if(F.col("order_net_amount") < 0)})
-        source_orders = wh.read("silver", "orders_enriched").count()
-        rows = [("fct_order_items", items["rows"], 0, items["rows"] == priced.count()),
-                ("fct_orders", orders["rows"], orders["negative"], orders["rows"] == source_orders)]
+        wh.overwrite_unmeasured(fact, "gold", "fct_orders")
+        figures = figures_of([
+            ("fct_order_items", wh.read("gold", "fct_order_items"), {}),
+            ("fct_orders", wh.read("gold", "fct_orders"), {"negative": F.count_if(F.col("order_net_amount") < 0)}),
+            ("order_items_priced", priced, {}),
+            ("orders_enriched", wh.read("silver", "orders_enriched"), {}),
+        ])
+        items, orders = figures["fct_order_items"], figures["fct_orders"]
+        rows = [("fct_order_items", items["rows"], 0, items["rows"] == figures["order_items_priced"]["rows"]),
+                ("fct_orders", orders["rows"], orders["negative"], orders["rows"] == figures["orders_enriched"]["rows"])]
         self.written.extend(("gold", t, n) for t, n, _, _ in rows)
         return self._report(rows, "table_name STRING, row_count BIGINT, negative_net_orders BIGINT, "
                                   "matches_source BOOLEAN")

@@ -52,6 +52,25 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
+def figures_of(tables: list[tuple[str, DataFrame, dict]]) -> dict[str, dict]:
+    """Row count and named metrics of several tables, computed in one job.
+
+    Each entry is ``(name, df, {metric: aggregate expression})``; the result maps each name to
+    ``{"rows": n, metric: value, ...}``.
+    """
+    names = sorted({m for _, _, metrics in tables for m in metrics})
+    parts = []
+    for name, df, metrics in tables:
+        parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                            *[(metrics[m] if m in metrics else F.lit(None)).cast("bigint").alias(m) for m in names])
+                     .select(F.lit(name).alias("_name"), "rows", *names))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["_name"]: {k: (int(v) if v is not None else 0) for k, v in r.asDict().items() if k != "_name"}
+            for r in union.collect()}
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
     if path_exists(spark, path) is False:
@@ -76,6 +95,10 @@ class Warehouse:
         """Replace rows and schema of ``layer.table``; return the rows written."""
         return write_counted(df, self.path(layer, table), "overwrite")
 
+    def overwrite_unmeasured(self, df: DataFrame, layer: str, table: str) -> None:
+        """Replace rows and schema of ``layer.table`` without taking any figure."""
+        df.write.mode("overwrite").parquet(self.path(layer, table))
+
     def overwrite_measured(self, df: DataFrame, layer: str, table: str, metrics: dict | None = None) -> dict:
         """Replace ``layer.table`` and return the row count and ``metrics`` taken during the write."""
         return write_measured(df, self.path(layer, table), metrics)
