@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import normalized_or
 from millrace.operators import baskets, graph, history as hist, modeling, ranking
 from millrace.plans.layers import model
+from millrace.session import configure
 
 DAY_MICROS = 86_400_000_000.0
 
@@ -128,14 +129,19 @@ def approx_order_value_quantiles_by_region(spark: SparkSession, source_dir: str)
 def approx_top_products(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all order lines, with their line counts.
 
-    One aggregation pass (map-side combined per product) plus the table's row count; the same
-    aggregation runs unchanged as a streaming count.
+    The lines are read once: one aggregation per product (map-side combined, the NULL product
+    included so that the counts add up to all lines) is checkpointed, and both the total and the
+    heavy products come from that small result. The same aggregation runs unchanged as a
+    streaming count.
     """
+    from millrace.session import checkpoint_root
+
+    checkpoint_root(configure(spark))
     lines = model(spark, source_dir).raw.order_lines
-    total = lines.count()
-    counts = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("approx_lines"))
-    return counts.where(F.col("approx_lines") >= F.lit(share * total))
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).cast("bigint").alias("approx_lines")).checkpoint(eager=True)
+    # One number for the driver: the total line count.
+    total = counts.agg(F.sum("approx_lines")).first()[0] or 0
+    return counts.where(F.col("product_id").isNotNull() & (F.col("approx_lines") >= F.lit(share * total)))
 
 
 def _lines_with_orders(spark: SparkSession, source_dir: str) -> tuple:
