@@ -28,10 +28,12 @@ def sorted_groups(con, sql):
 
 
 def assert_rank_close(values, got, q):
+    """``got`` is one of ``values`` (up to the rounding of a sum of doubles, which depends on the
+    order of addition) and its rank is within 1% of the exact rank."""
     n = len(values)
-    assert got in values
     want_rank = math.ceil(q * n)
-    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, got, rel_tol=1e-12, abs_tol=1e-9)]
+    assert ranks, f"{got} is not among the group's values"
     assert min(abs(r - want_rank) for r in ranks) <= 0.01 * n + 1
 
 
