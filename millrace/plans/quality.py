@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import normalized_or
 from millrace.operators import checks, history as hist
 from millrace.plans.layers import model
 from millrace.plans.runs import dq_summary as dq_summary_of
@@ -227,3 +228,33 @@ def extract_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
         bronze = m.bronze(name)
         out.append(extract_drift(bronze, spec, _extract_ids(bronze)))
     return checks.union_all(out)
+
+
+def discount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product and landing month: distinct lines whose discount is missing, outside 0..1, or a
+    whole percentage (5 to 20) typed where a fraction belongs; only groups with an anomaly."""
+    lines = model(spark, source_dir).raw.order_lines.distinct()
+    d = F.col("discount")
+    percent_like = (d >= 5) & (d <= 20) & (d == F.floor(d))
+    per = lines.groupBy("product_id", F.trunc("landed_at", "month").alias("landed_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(d.isNull()).cast("bigint").alias("null_discounts"),
+        F.count_if((d < 0) | (d > 1)).cast("bigint").alias("out_of_range_discounts"),
+        F.count_if(percent_like).cast("bigint").alias("percent_like_discounts"),
+    )
+    return per.where((F.col("null_discounts") + F.col("out_of_range_discounts")) > 0)
+
+
+def return_window_breaches(spark: SparkSession, source_dir: str, window_days: int = 60) -> DataFrame:
+    """Per reason and return month: matched returns, those dated more than ``window_days`` after
+    their order, those that cannot be checked (a date missing), and the largest gap in days."""
+    m = model(spark, source_dir)
+    orders = m.orders_latest.select("order_id", "order_date")
+    r = m.returns_matched.where(~F.col("is_orphaned")).join(orders, "order_id", "left")
+    days = (F.unix_micros("return_date") - F.unix_micros("order_date")) / F.lit(86_400_000_000.0)
+    return r.groupBy(normalized_or("reason").alias("reason"), F.trunc("return_date", "month").alias("return_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("returns"),
+        F.count_if(days > window_days).cast("bigint").alias("breaches"),
+        F.count_if(days.isNull()).cast("bigint").alias("unchecked"),
+        F.max(days).cast("double").alias("max_days_after_order"),
+    )
