@@ -1,9 +1,10 @@
 """Persisted SCD2 histories, committed once per applied extract.
 
 :class:`HistoryJob` applies each extract not yet recorded in the table's commit log, in extract
-order. Closing the replaced versions and opening their successors are computed together and
-written as one new version of the table, so no committed state ever has a key without an open
-version. A run that stops anywhere (even after the data of a version is written but before its
+order. Closing the replaced versions and opening their successors are computed together from
+the open versions alone and written as one new version of the table (the newly closed rows plus
+the open rows, see :class:`millrace.sources.warehouse.HistoryTable`), so no committed state ever
+has a key without an open version and an extract costs the open rows, not the whole history. A run that stops anywhere (even after the data of a version is written but before its
 commit row) resumes from the last committed extract; an extract already committed is skipped, so
 re-applying it changes nothing.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import history as hist
-from millrace.sources.warehouse import VersionedTable
+from millrace.sources.warehouse import HistoryTable
 
 StageHook = Callable[[str, int, int], None]
 
@@ -24,7 +25,7 @@ StageHook = Callable[[str, int, int], None]
 class HistoryJob:
     """Keeps one versioned history table up to date with arriving snapshots."""
 
-    def __init__(self, table: VersionedTable, spec: hist.HistorySpec):
+    def __init__(self, table: HistoryTable, spec: hist.HistorySpec):
         self.table = table
         self.spec = spec
 
@@ -43,10 +44,12 @@ class HistoryJob:
         """Apply one extract and commit it; return what it did."""
         spec = self.spec
         snapshot = hist.snapshot_rows(snapshots.where(F.col(spec.order_col) == extract_id), spec)
-        previous = self.table.read()
+        # Only the open versions take part; closed ones are already stored for good.
+        previous_open = self.table.read_open()
         version = (self.table.current_version() or 0) + 1
-        nxt = hist.initial_load(snapshot, spec) if previous is None else hist.apply_snapshot(previous, snapshot, spec)
-        rows = self.table.write_version(nxt, version)
+        nxt = (hist.initial_load(snapshot, spec) if previous_open is None
+               else hist.apply_snapshot(previous_open, snapshot, spec))
+        rows = self.table.write_history_version(nxt, version)
         if on_stage:
             on_stage("written", extract_id, version)
         self.table.commit(version, extract_id, rows)

@@ -75,7 +75,7 @@ def bronze_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 def _history(spark: SparkSession, source_dir: str, name: str, spec: hist.HistorySpec) -> DataFrame:
     m = model(spark, source_dir)
     wh = new_warehouse(spark)
-    job = HistoryJob(wh.history("silver", f"{name}_scd2"), spec)
+    job = HistoryJob(wh.scd2_history("silver", f"{name}_scd2"), spec)
     job.run(m.bronze(name))
     return job.current()
 
@@ -188,7 +188,7 @@ def scd2_restart_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     m = model(spark, source_dir)
     wh = new_warehouse(spark)
-    table = wh.history("silver", "customers_scd2")
+    table = wh.scd2_history("silver", "customers_scd2")
     bronze = m.bronze("customers")
 
     class Stopped(Exception):

@@ -74,7 +74,7 @@ class MedallionRun:
 
     # silver histories
     def history_job(self, table: str, spec: hist.HistorySpec) -> HistoryJob:
-        return HistoryJob(self.warehouse.history("silver", table), spec)
+        return HistoryJob(self.warehouse.scd2_history("silver", table), spec)
 
     def silver_scd2(self, on_stage=None) -> DataFrame:
         """Apply every pending extract to both histories; report their size and integrity."""
@@ -92,7 +92,7 @@ class MedallionRun:
                                     "keys_without_one_open_row BIGINT")
 
     def current(self, table: str) -> DataFrame:
-        history = self.warehouse.history("silver", table).read()
+        history = self.warehouse.scd2_history("silver", table).read()
         if history is None:
             raise RuntimeError(f"silver.{table} has no committed version; run the history stage first")
         return hist.current_rows(history)
@@ -148,7 +148,7 @@ class MedallionRun:
     def dq_figures(self) -> DataFrame:
         wh = self.warehouse
         raw = [(t, read_raw(self.spark, self.source_dir, t)) for t in RAW_TABLES]
-        histories = {t: wh.history("silver", t).read() for t, _, _ in SILVER_HISTORIES}
+        histories = {t: wh.scd2_history("silver", t).read() for t, _, _ in SILVER_HISTORIES}
         return dq_summary(
             validated=wh.read("silver", "order_items_validated"),
             payments=wh.read("silver", "payments_validated"),

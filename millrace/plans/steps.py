@@ -78,7 +78,7 @@ def table_append(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_create_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer history's commit log after two runs: created by the first, untouched by the second."""
     m = model(spark, source_dir)
-    table = new_warehouse(spark).history("silver", "customers_scd2")
+    table = new_warehouse(spark).scd2_history("silver", "customers_scd2")
     for _ in range(2):
         HistoryJob(table, hist.CUSTOMER_HISTORY).run(m.bronze("customers"))
     log = table.commits(refresh=True)

@@ -116,6 +116,9 @@ class Warehouse:
     def history(self, layer: str, table: str) -> "VersionedTable":
         return VersionedTable(self.spark, self.path(layer, table))
 
+    def scd2_history(self, layer: str, table: str) -> "HistoryTable":
+        return HistoryTable(self.spark, self.path(layer, table))
+
 
 class VersionedTable:
     """A table whose every change is a new full version plus one commit-log row.
@@ -181,3 +184,47 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.commits_path)
         if self._log is not None:
             self._log.append({"version": version, "applied_id": applied_id, "rows": rows})
+
+
+class HistoryTable(VersionedTable):
+    """A type-2 history stored as immutable closed rows plus the open rows of the latest version.
+
+    A closed version never changes again, so each committed version ``n`` stores, in one write
+    partitioned by ``is_current``, only the versions it closed (``is_current=false``) and every
+    open version after it (``is_current=true``). The whole history at version ``n`` is the closed
+    rows of versions ``1..n`` together with the open rows of ``n``, so applying an extract costs
+    the open rows and the changes, not the whole history.
+    """
+
+    FLAG = "is_current"
+
+    def _part_path(self, version: int, current: bool) -> str:
+        return f"{self.version_path(version, 'rows')}/{self.FLAG}={'true' if current else 'false'}"
+
+    def write_history_version(self, df: DataFrame, version: int) -> int:
+        """Write the rows a version changes or keeps open (not visible until committed)."""
+        path = self.version_path(version, "rows")
+        df.write.mode("overwrite").partitionBy(self.FLAG).parquet(path)
+        return _stored_rows(self.spark, path)
+
+    def _parts(self, versions: list[int], current: bool) -> DataFrame | None:
+        paths = [p for p in (self._part_path(v, current) for v in versions) if path_exists(self.spark, p) is not False]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths).withColumn(self.FLAG, F.lit(current))
+
+    def read_open(self, version: int | None = None) -> DataFrame | None:
+        """The open versions after ``version`` (the latest by default)."""
+        version = self.current_version() if version is None else version
+        return None if version is None else self._parts([version], True)
+
+    def read(self, version: int | None = None, part: str = "rows") -> DataFrame | None:
+        """The whole history after ``version`` (the latest by default), or None before the first commit."""
+        version = self.current_version() if version is None else version
+        if version is None:
+            return None
+        closed = self._parts([c["version"] for c in self.commits() if c["version"] <= version], False)
+        opened = self._parts([version], True)
+        if closed is None or opened is None:
+            return opened if closed is None else closed
+        return opened.unionByName(closed)

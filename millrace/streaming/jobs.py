@@ -21,7 +21,7 @@ from millrace.operators import history as hist, modeling, validate
 from millrace.operators.ingest import INGESTED_AT, SPEC_BY_NAME, bronze_table
 from millrace.sources.raw import RAW_SCHEMAS, raw_schema
 from millrace.session import checkpoint_root
-from millrace.sources.warehouse import VersionedTable, read_if_exists
+from millrace.sources.warehouse import HistoryTable, VersionedTable, read_if_exists
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -269,19 +269,20 @@ def upsert_fct_orders(streams: dict[str, DataFrame], customers_history: DataFram
     run_available(merged.writeStream.foreachBatch(merge_per_batch(table, step)).option("checkpointLocation", checkpoint))
 
 
-def customers_history_stream(stream: DataFrame, table: VersionedTable, landed_root: str, checkpoint: str,
+def customers_history_stream(stream: DataFrame, table: HistoryTable, landed_root: str, checkpoint: str,
                              spec: hist.HistorySpec = hist.CUSTOMER_HISTORY) -> None:
-    """Merge customer extracts into the history as they arrive, one committed version per extract.
+    """Merge customer extracts into the history as they arrive, one committed version per micro-batch
+    and extract.
 
     Each extract must be complete before the next begins; rows of one extract may still arrive over
-    several micro-batches. A micro-batch stores its rows under ``landed_root/batch_id=<id>`` and,
-    for each extract it carries, rebuilds that extract's version from the version of the previous
-    extract and all rows of the extract landed so far. Replaying an extract therefore changes
-    nothing, and an extract arriving after a later one was applied is refused.
+    several micro-batches. A key occurs once per extract, so applying an extract's rows in parts
+    gives the same history as applying them at once, and rows seen before change nothing. A
+    micro-batch stores its rows under ``landed_root/batch_id=<id>``; rows of an extract older than
+    one already applied are accepted only when they were all seen before (a replay), otherwise the
+    job fails.
     """
     spark = stream.sparkSession
     bronze_spec = SPEC_BY_NAME["customers"]
-
     raw_cols = raw_schema("customer_extracts").fieldNames()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -290,21 +291,20 @@ def customers_history_stream(stream: DataFrame, table: VersionedTable, landed_ro
         # A handful of extract ids per micro-batch reach the driver.
         ids = sorted(r[0] for r in batch.select(spec.order_col).distinct().collect())
         for extract_id in ids:
-            applied = {c["applied_id"] for c in table.commits()}
-            of_extract = landed_all.where(F.col(spec.order_col) == extract_id)
+            applied = table.applied_ids()
+            of_batch = batch.where(F.col(spec.order_col) == extract_id).select(*raw_cols)
             if applied and extract_id < max(applied):
                 # Only a replay of rows already landed is accepted for an extract left behind.
-                earlier = of_extract.where(F.col("batch_id") < batch_id).select(*raw_cols)
-                unseen = batch.where(F.col(spec.order_col) == extract_id).select(*raw_cols).exceptAll(earlier)
-                if unseen.limit(1).count() > 0:
+                earlier = (landed_all.where((F.col(spec.order_col) == extract_id) & (F.col("batch_id") < batch_id))
+                           .select(*raw_cols))
+                if of_batch.exceptAll(earlier).limit(1).count() > 0:
                     raise ValueError(f"extract {extract_id} arrived after extract {max(applied)} was applied")
                 continue
-            snapshot = hist.snapshot_rows(bronze_table(of_extract.select(*raw_cols), bronze_spec, None), spec)
-            earlier_commits = [c for c in table.commits() if c["applied_id"] < extract_id]
-            base = table.read(max(c["version"] for c in earlier_commits)) if earlier_commits else None
+            snapshot = hist.snapshot_rows(bronze_table(of_batch, bronze_spec, None), spec)
+            base = table.read_open()
             nxt = hist.initial_load(snapshot, spec) if base is None else hist.apply_snapshot(base, snapshot, spec)
             version = (table.current_version() or 0) + 1
-            rows = table.write_version(nxt, version)
+            rows = table.write_history_version(nxt, version)
             table.commit(version, extract_id, rows)
 
     run_available(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))

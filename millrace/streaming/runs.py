@@ -14,7 +14,7 @@ from millrace.operators import history as hist
 from millrace.plans.retail import RetailModel
 from millrace.session import configure, scratch_folder
 from millrace.sources.raw import RawTables
-from millrace.sources.warehouse import VersionedTable
+from millrace.sources.warehouse import HistoryTable, VersionedTable
 from millrace.streaming import jobs
 from millrace.streaming.sources import landed
 
@@ -88,9 +88,9 @@ def stream_fct_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_customers_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer history merged from the stream of extracts, one version per extract."""
+    """Customer history merged from the stream of extracts, one version per micro-batch and extract."""
     root = _scratch(spark, "stream-customers")
-    table = VersionedTable(spark, f"{root}/customers_scd2")
+    table = HistoryTable(spark, f"{root}/customers_scd2")
     jobs.customers_history_stream(_stream(spark, source_dir, "customer_extracts"), table, f"{root}/landed",
                                   f"{root}/_checkpoint")
     return table.read()

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from millrace.operators import history as hist
 from millrace.plans.history import HistoryJob
-from millrace.sources.warehouse import VersionedTable
+from millrace.sources.warehouse import HistoryTable
 
 SPEC = hist.HistorySpec(entity="people", key="id", tracked=("a", "b"), carried=("updated_at", "extract_id"))
 SCHEMA = "id bigint, a string, b string, updated_at timestamp, extract_id int"
@@ -126,7 +126,7 @@ def test_tolerant_policy_keeps_latest_row(spark):
 def test_history_job_commits_per_extract_is_idempotent_and_resumes(spark, tmp_path):
     rows = [(1, "a", "x", 0, 1), (2, "a", "x", 0, 1), (1, "b", "x", 1, 2), (3, "c", "x", 1, 2), (2, "z", "x", 2, 3)]
     snapshots = frame(spark, rows)
-    table = VersionedTable(spark, str(tmp_path / "h"))
+    table = HistoryTable(spark, str(tmp_path / "h"))
 
     class Stop(Exception):
         pass
@@ -137,8 +137,8 @@ def test_history_job_commits_per_extract_is_idempotent_and_resumes(spark, tmp_pa
 
     with pytest.raises(Stop):
         HistoryJob(table, SPEC).run(snapshots, stop)
-    assert VersionedTable(spark, str(tmp_path / "h")).applied_ids() == {1}
-    resumed = VersionedTable(spark, str(tmp_path / "h"))
+    assert HistoryTable(spark, str(tmp_path / "h")).applied_ids() == {1}
+    resumed = HistoryTable(spark, str(tmp_path / "h"))
     HistoryJob(resumed, SPEC).run(snapshots)
     assert resumed.applied_ids() == {1, 2, 3}
     first = as_rows(resumed.read())

@@ -235,7 +235,7 @@ def test_staged_run_writes_sixteen_tables_and_reruns_alike(spark, small):
     assert first[("bronze", "order_items")] == m.raw.order_lines.count()
     again = {(r[0], r[1]): r[2] for r in MedallionRun(spark, small, wh).run_all().collect()}
     assert again == first
-    assert wh.history("silver", "customers_scd2").current_version() == 4
+    assert wh.scd2_history("silver", "customers_scd2").current_version() == 4
     checks = {r["check_name"]: r["value"] for r in wh.read("audit", "dq_history").collect()}
     assert len(checks) == 11 and checks["customer_keys_without_one_open_row"] == 0
 

@@ -18,7 +18,7 @@ from frames import assert_same_rows, spark_rows
 from millrace.operators import history as hist
 from millrace.plans.retail import RetailModel
 from millrace.sources.raw import RawTables
-from millrace.sources.warehouse import VersionedTable
+from millrace.sources.warehouse import HistoryTable, VersionedTable
 from millrace.streaming import jobs
 from millrace.streaming.sources import landed
 
@@ -116,7 +116,7 @@ def test_fct_orders_upsert_matches_batch_fact(spark, tmp_path, model):
 
 def test_customer_history_stream_matches_batch_history(spark, tmp_path, model):
     land_dir = tmp_path / "land"
-    table = VersionedTable(spark, str(tmp_path / "hist"))
+    table = HistoryTable(spark, str(tmp_path / "hist"))
     run_in_phases(data_dir("sf0.001"), land_dir, ["customer_extracts"],
                   lambda: jobs.customers_history_stream(stream(spark, land_dir, "customer_extracts"), table,
                                                         str(tmp_path / "landed"), str(tmp_path / "ck")),
