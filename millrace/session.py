@@ -40,12 +40,17 @@ LARGE_SCALE_SETTINGS = {
 
 
 def configure(spark: SparkSession, large_scale: bool = False) -> SparkSession:
-    """Apply the runtime SQL settings above to ``spark`` (and the large-input sizing when asked)."""
+    """Apply the runtime SQL settings above to ``spark`` (and the large-input sizing when asked).
+
+    Also names the checkpoint folder to Spark, so that any job may checkpoint from then on.
+    """
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
     if large_scale:
         for key, value in LARGE_SCALE_SETTINGS.items():
             spark.conf.set(key, value)
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.master.startswith("local"):
+        checkpoint_root(spark)
     return spark
 
 
@@ -53,17 +58,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and scratch tables.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting (a test or a laptop run) gets a fresh folder of its own.
+    without that setting (a test or a laptop run) gets a fresh folder of its own, which later calls
+    of the same session find again as Spark's checkpoint folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if not root and current:
+        return current.rstrip("/")
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="millrace-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
