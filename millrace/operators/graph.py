@@ -1,13 +1,11 @@
-"""Connected components of a bipartite graph by minimum-label propagation with pointer jumping.
-
-Nodes (for example customer ids) are linked through shared attribute values (for example a
-normalised email). Every node starts with its own id as label. Each round gives every attribute
-value the smallest label of its nodes, gives every node the smallest label of its values, and then
-lets every node adopt the label of its label (pointer jumping), so a chain of shared values
-collapses in a number of rounds logarithmic in its length rather than linear. Labels only
-decrease and always name a node of the same component; the loop stops when a round changes
-nothing, and every label is then the smallest id of its component. Each round is a few
-aggregations and joins; lineage is cut with a reliable checkpoint every few rounds.
+"""Connected components by alternating stars.
+
+The links of a graph are rewritten until every node points straight at the smallest id of its
+component. One step links the larger neighbours of every node to its smallest neighbour, the next
+links every node and its smaller neighbours to the smallest of them. Both keep components intact,
+need only a minimum per node (combined before any shuffle) and one join, and settle in a number of
+rounds that grows with the logarithm of the longest path. The rewritten links replace the old ones in
+a reliable checkpoint each round, so lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -18,31 +16,49 @@ from pyspark.sql import functions as F
 from millrace.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str, max_rounds: int = 64,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id of its connected component.
+def _link_larger_neighbours(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("low", "high").toDF("high", "low")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+    return (both.where(F.col("other") > F.col("node")).join(least, "node")
+            .select(F.col("other").alias("high"), F.col("least").alias("low")))
+
+
+def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where(F.col("low") > F.col("least")).select("low", "least").toDF("high", "low")
+    return moved.union(least).distinct()
+
+
+def components_of_links(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node that a link joins to another; component is its smallest id.
 
-    ``nodes`` lists every node (one column ``node``); ``links`` holds ``(node, via)`` pairs, NULL
-    values linking nothing.
+    ``links`` may repeat links, hold them in both directions or link a node to itself; NULL ends link
+    nothing.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = links.select(node, via).where(F.col(via).isNotNull()).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node))
-    for round_no in range(1, max_rounds + 1):
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
-        offered = edges.join(via_label, via).groupBy(node).agg(F.min("via_label").alias("offer"))
-        spread = (labels.join(offered, node, "left")
-                  .select(node, "label", F.least("label", F.coalesce("offer", F.col("label"))).alias("_new")))
-        # Pointer jumping: adopt the label that the current label's node carries.
-        hop = spread.select(F.col(node).alias("_at"), F.col("_new").alias("_hop"))
-        jumped = (spread.join(hop, spread["_new"] == hop["_at"], "left")
-                  .select(node, "label", F.least("_new", F.coalesce("_hop", F.col("_new"))).alias("_next")))
-        updated = jumped.select(node, F.col("_next").alias("label"), (F.col("_next") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True) if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    checkpoint_root(links.sparkSession)
+    links = (links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+             .where(F.col(left).isNotNull() & F.col(right).isNotNull()).where("high > low").distinct()
+             .checkpoint(eager=True))
+    seen = None
+    while True:
+        links = _link_smaller_neighbours(_link_larger_neighbours(links)).checkpoint(eager=True)
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == seen:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(node, F.col("label").alias("component"))
+        seen = state
+    roots = links.select("low").distinct().select("low", "low")
+    return links.select("high", "low").union(roots).toDF("node", "component")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
+    """``(node, component)`` where component is the smallest node id of its connected component.
+
+    ``nodes`` lists every node (one column ``node``); ``links`` holds ``(node, via)`` pairs: nodes with
+    the same value are linked, NULL values link nothing.
+    """
+    pairs = links.select(node, via).where(F.col(via).isNotNull())
+    # Linking each node to the smallest one with its value joins them all with one link per node.
+    stars = pairs.join(pairs.groupBy(via).agg(F.min(node).alias("_least")), via)
+    found = components_of_links(stars, node, "_least").withColumnRenamed("node", node)
+    return (nodes.select(node).distinct().join(found, node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))

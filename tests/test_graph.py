@@ -1,6 +1,10 @@
-"""Connected components on made-up graphs: a long chain, a star and singletons."""
+"""Connected components on made-up graphs: chains in several orders, a star and singletons."""
 
-from millrace.operators.graph import connected_components
+import random
+
+import pytest
+
+from millrace.operators.graph import components_of_links, connected_components
 
 
 def test_long_chain_star_and_singletons(spark):
@@ -10,7 +14,21 @@ def test_long_chain_star_and_singletons(spark):
     links += [(i, "star") for i in range(1000, 1051)] + [(i, None) for i in range(2000, 2005)]
     nodes = spark.createDataFrame([(n,) for n in {n for n, _ in links}], "id bigint")
     edges = spark.createDataFrame(links, "id bigint, v string")
-    got = {r["id"]: r["component"] for r in connected_components(nodes, edges, "id", "v", max_rounds=20).collect()}
+    got = {r["id"]: r["component"] for r in connected_components(nodes, edges, "id", "v").collect()}
     assert all(got[i] == 1 for i in range(1, 301))
     assert all(got[i] == 1000 for i in range(1000, 1051))
     assert all(got[i] == i for i in range(2000, 2005))
+
+
+@pytest.mark.parametrize("order", ["small ids at both ends", "shuffled"])
+def test_long_chains_in_any_order_of_ids(spark, order):
+    ids = [*range(1, 801, 2), *range(800, 0, -2)]
+    if order == "shuffled":
+        random.Random(4).shuffle(ids)
+    links = spark.createDataFrame([*zip(ids, ids[1:]), (5, None), (900, 900)], "a bigint, b bigint")
+    got = {r["node"]: r["component"] for r in components_of_links(links, "a", "b").collect()}
+    assert got == dict.fromkeys(ids, 1)
+
+
+def test_no_links_at_all(spark):
+    assert components_of_links(spark.createDataFrame([], "a bigint, b bigint"), "a", "b").count() == 0
