@@ -54,7 +54,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word (one more at the end)."""
-    inside = data > 32
+    return spans(data > 32, offsets)
+
+
+def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_spans`` where ``inside`` tells which bytes belong to words."""
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -67,7 +71,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, offsets)
 
 
-def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, inside: np.ndarray | None = None) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same wherever the word stands."""
     if not len(begin):
         return np.zeros(0, np.uint64)
@@ -77,7 +81,7 @@ def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     within = place - begin[0] - np.cumsum(word)
     longest = int((end - begin).max())
     powers = np.cumprod(np.full(longest + 1, _BASE, np.uint64))
-    inside = data > 32
+    inside = data > 32 if inside is None else inside
     values = np.where(inside, _BYTE_CODES[data] * powers[np.clip(within, 0, longest)], np.uint64(0))
     return mix(np.add.reduceat(values, begin))
 
