@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from millrace.llm.members import rows_without
 from millrace.llm.text_arrays import shingle_hashes, slices, spans, text_bytes, word_hashes
+from millrace.session import scratch_folder
 
 WINDOW_WORDS = 8
 MIN_LITERALS = 4
@@ -149,5 +151,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    leaks = find_leaks(docs, benchmark, key, text).select(key).distinct()
-    return docs.join(leaks, key, "left_anti").select(docs.columns)
+    folder = scratch_folder(docs.sparkSession, "leaks")
+    find_leaks(docs, benchmark, key, text).select(key).distinct().write.parquet(folder)
+    return rows_without(docs, docs.sparkSession.read.parquet(folder), key)
