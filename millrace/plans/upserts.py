@@ -21,7 +21,9 @@ _PICK = ("landed_at", "status", "customer_id", "store_id", "order_date", "channe
 
 def batch_summary(rows: DataFrame) -> DataFrame:
     """Per order in a batch: its greatest row and the fingerprints of its distinct rows."""
-    fingerprint = F.sha2(F.to_json(F.struct(*ORDER_COLUMNS)), 256)
+    # Timestamps keep their microseconds, so rows that differ by less than a millisecond stay apart.
+    as_text = F.to_json(F.struct(*ORDER_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    fingerprint = F.sha2(as_text, 256)
     return rows.groupBy("order_id").agg(
         F.max(F.struct(*_PICK)).alias("latest"),
         F.collect_set(fingerprint).alias("row_keys"),

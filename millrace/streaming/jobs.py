@@ -34,9 +34,35 @@ def run_available(stream_writer) -> None:
         raise query.exception()
 
 
+# JSON text of timestamps keeps their microseconds.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def fingerprint(cols: list[str]) -> Column:
     """A row identity over ``cols`` in which NULLs compare equal (SHA-256 of the JSON row)."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    return F.sha2(F.to_json(F.struct(*cols), JSON_OPTIONS), 256)
+
+
+def store_first_seen(rows: DataFrame, day: str, folder: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's rows that no earlier one had; returns all rows so far of the days it touches.
+
+    ``row_key`` identifies a row and ``day`` is its partition. Only partitions of the batch's own days
+    are read, however old they are, so repeats are found at any age and no row is ever too late. A
+    replayed batch overwrites its own folder with the same rows.
+    """
+    spark = rows.sparkSession
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    of_days = F.col(day).isin(days) if days else F.lit(False)
+    fresh = rows.dropDuplicates(["row_key"])
+    known = read_if_exists(spark, folder)
+    if known is not None:
+        earlier = known.where((F.col("batch_id") < batch_id) & of_days).select("row_key")
+        fresh = fresh.join(earlier, "row_key", "left_anti")
+    fresh.write.mode("overwrite").partitionBy(day).parquet(f"{folder}/batch_id={batch_id}")
+    known = read_if_exists(spark, folder)
+    if known is None:
+        return fresh.limit(0)
+    return known.where((F.col("batch_id") <= batch_id) & of_days)
 
 
 # exactly-once append of landing rows
@@ -47,16 +73,18 @@ def ingest_order_items(stream: DataFrame, target: str, checkpoint: str) -> None:
                   .option("path", target).option("checkpointLocation", checkpoint))
 
 
-def dedup_orders(stream: DataFrame, target: str, checkpoint: str, retention: str = "30 days") -> None:
-    """Pass each distinct order row on once; repeat-detection state is kept for ``retention``.
+def dedup_orders(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Pass each distinct order row on once, whenever its repeats land.
 
-    An exact re-delivery carries the original ``landed_at``, so the watermark on ``landed_at``
-    bounds the state: a row's identity is dropped once the stream has moved ``retention`` past it.
+    ``target`` is partitioned by micro-batch and landing day; :func:`read_batches` reads its rows.
     """
     cols = stream.columns
-    distinct = stream.withWatermark("landed_at", retention).dropDuplicates(cols)
-    run_available(distinct.writeStream.format("parquet").outputMode("append")
-                  .option("path", target).option("checkpointLocation", checkpoint))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"row_key": fingerprint(cols), "landed_day": F.to_date("landed_at")})
+        store_first_seen(rows, "landed_day", target, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def late_flag(event: Column, landed_at: Column, hours: int) -> Column:
@@ -87,9 +115,9 @@ def split_late_payments(stream: DataFrame, bronze_target: str, quarantine_target
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows written by :func:`split_late_payments` style per-batch folders, without the batch column."""
+    """Rows that a job wrote in one folder per micro-batch, without the columns it added."""
     df = read_if_exists(spark, path)
-    return None if df is None else df.drop("batch_id")
+    return None if df is None else df.drop("batch_id", "row_key", "landed_day")
 
 
 # micro-batch merges with committed state
@@ -108,96 +136,53 @@ def merge_per_batch(table: VersionedTable, step: Callable[[DataFrame, int], dict
     return on_batch
 
 
-def daily_order_counts(stream: DataFrame, table: VersionedTable, checkpoint: str, late_after_hours: int = 48,
-                       retention_days: int = 7) -> None:
+def replace_days(table: VersionedTable, recount: DataFrame, day: str) -> dict[str, DataFrame]:
+    """The table's next counts: those of recounted days replaced, all others kept."""
+    before = table.read(part="counts")
+    return {"counts": recount if before is None else before.join(recount.select(day), day, "left_anti").unionByName(recount)}
+
+
+def daily_order_counts(stream: DataFrame, table: VersionedTable, checkpoint: str, late_after_hours: int = 48) -> None:
     """Distinct orders and distinct rows per order day, ignoring rows that land too late.
 
-    State keeps the identities of accepted rows for days still open; a day closes (and its
-    identities are dropped) once the stream has landed rows ``late_after_hours`` plus
-    ``retention_days`` past its end, after which no accepted row can reach it.
+    A row is too late when it lands more than ``late_after_hours`` after its own order, which does
+    not depend on what else has landed; so files may arrive in any order.
     """
-    checkpoint_root(stream.sparkSession)
     cols = stream.columns
 
-    def cutoff_of(horizon: DataFrame) -> DataFrame:
-        return horizon.select((F.to_date(F.col("m") - F.make_dt_interval(hours=F.lit(late_after_hours)))
-                               - F.lit(retention_days)).alias("_cut"))
-
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         order_ts = parse_mixed_timestamp("order_date")
-        rows = (batch.select(F.to_date(order_ts).alias("order_day"), "order_id", fingerprint(cols).alias("row_key"),
-                             (F.col("landed_at") > order_ts + F.make_dt_interval(hours=F.lit(late_after_hours))).alias("_late"),
-                             order_ts.alias("_ts"), "landed_at")
-                .where(F.col("_ts").isNotNull() & ~F.col("_late")))
-        prev_state = table.read(part="state")
-        prev_out = table.read(part="counts")
-        prev_horizon = table.read(part="horizon")
-        fresh = rows.select("order_day", "order_id", "row_key").distinct()
-        if prev_horizon is not None:
-            # Days already closed keep their final counts; nothing reopens them.
-            fresh = fresh.join(F.broadcast(cutoff_of(prev_horizon)), F.col("order_day") >= F.col("_cut"), "left_semi")
-        state = fresh if prev_state is None else prev_state.unionByName(fresh).distinct()
-        touched = fresh.select("order_day").distinct()
-        recount = (state.join(touched, "order_day", "left_semi").groupBy("order_day")
-                   .agg(F.count_distinct("order_id").cast("bigint").alias("orders"),
-                        F.count(F.lit(1)).cast("bigint").alias("rows")))
-        out = recount if prev_out is None else prev_out.join(touched, "order_day", "left_anti").unionByName(recount)
-        horizon = batch.agg(F.max("landed_at").alias("m"))
-        if prev_horizon is not None:
-            horizon = horizon.unionByName(prev_horizon).agg(F.max("m").alias("m"))
-        horizon = horizon.checkpoint(eager=True)
-        kept = state.join(F.broadcast(cutoff_of(horizon)), F.col("order_day") >= F.col("_cut"), "left_semi")
-        return {"state": kept, "counts": out, "horizon": horizon}
+        in_time = F.col("landed_at") <= order_ts + F.make_dt_interval(hours=F.lit(late_after_hours))
+        rows = batch.where(in_time).select(F.to_date(order_ts).alias("order_day"), "order_id", fingerprint(cols).alias("row_key"))
+        seen = store_first_seen(rows, "order_day", f"{table.path}/seen", batch_id)
+        return replace_days(table, seen.groupBy("order_day").agg(
+            F.count_distinct("order_id").cast("bigint").alias("orders"), F.count(F.lit(1)).cast("bigint").alias("rows")), "order_day")
 
     run_available(stream.writeStream.foreachBatch(merge_per_batch(table, step)).option("checkpointLocation", checkpoint))
 
 
-def invalid_line_counts(stream: DataFrame, current_products: DataFrame, table: VersionedTable, checkpoint: str,
-                        retention_days: int = 7) -> None:
+def invalid_line_counts(stream: DataFrame, current_products: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Distinct landed lines, invalid lines and undecidable lines per landing day.
 
     Lines are validated as in :func:`millrace.operators.validate.order_items_validated` against
-    ``current_products`` (a static table). Identities of lines already counted are kept for days
-    within ``retention_days`` of the newest landing day, so an exact re-delivery is not counted twice.
+    ``current_products`` (a static table). An exact re-delivery is not counted twice.
     """
-    checkpoint_root(stream.sparkSession)
     cols = stream.columns
 
     def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        lines = batch.select(*cols, fingerprint(cols).alias("row_key")).dropDuplicates(["row_key"])
+        lines = batch.withColumn("row_key", fingerprint(cols))
         flagged = validate.flag_missing_parent(lines, "product_id", current_products, "product_id", "is_orphaned_product")
-        scored = flagged.select(
-            F.to_date("landed_at").alias("landed_day"), "row_key",
-            validate.validity_flag_of(F.col("quantity") <= 0, F.col("unit_price") <= 0, F.col("is_orphaned_product"))
-            .alias("is_valid"))
-        prev_state = table.read(part="state")
-        prev_newest = table.read(part="newest")
-        if prev_newest is not None:
-            # Days already closed keep their final counts; nothing reopens them.
-            open_from = prev_newest.select(F.date_sub("_newest", retention_days).alias("_from"))
-            scored = scored.join(F.broadcast(open_from), F.col("landed_day") >= F.col("_from"), "left_semi")
-        fresh = scored if prev_state is None else scored.join(prev_state.select("row_key"), "row_key", "left_anti")
-        state = fresh if prev_state is None else prev_state.unionByName(fresh)
-        touched = fresh.select("landed_day").distinct()
-        recount = (state.join(touched, "landed_day", "left_semi").groupBy("landed_day")
-                   .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
-                        F.count_if(~F.col("is_valid")).cast("bigint").alias("invalid_lines"),
-                        F.count_if(F.col("is_valid").isNull()).cast("bigint").alias("unknown_lines")))
-        prev_out = table.read(part="counts")
-        out = recount if prev_out is None else prev_out.join(touched, "landed_day", "left_anti").unionByName(recount)
-        # Counts of closed days stay in the output; their identities leave the state.
-        newest = state.agg(F.max("landed_day").alias("_newest"))
-        if prev_newest is not None:
-            newest = newest.unionByName(prev_newest).agg(F.max("_newest").alias("_newest"))
-        newest = newest.checkpoint(eager=True)
-        kept = state.join(F.broadcast(newest), F.col("landed_day") >= F.date_sub("_newest", retention_days), "left_semi")
-        return {"state": kept, "counts": out, "newest": newest}
+        is_valid = validate.validity_flag_of(F.col("quantity") <= 0, F.col("unit_price") <= 0, F.col("is_orphaned_product"))
+        rows = flagged.select(F.to_date("landed_at").alias("landed_day"), "row_key", is_valid.alias("is_valid"))
+        seen = store_first_seen(rows, "landed_day", f"{table.path}/seen", batch_id)
+        return replace_days(table, seen.groupBy("landed_day").agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"), F.count_if(~F.col("is_valid")).cast("bigint").alias("invalid_lines"),
+            F.count_if(F.col("is_valid").isNull()).cast("bigint").alias("unknown_lines")), "landed_day")
 
     run_available(stream.writeStream.foreachBatch(merge_per_batch(table, step)).option("checkpointLocation", checkpoint))
 
 
-# Rows of the four streams travel as JSON text in one tagged stream; timestamps keep microseconds.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Rows of the four streams travel as JSON text in one tagged stream.
 
 
 def _tagged(stream: DataFrame, table: str) -> DataFrame:
@@ -277,9 +262,9 @@ def customers_history_stream(stream: DataFrame, table: HistoryTable, landed_root
     Each extract must be complete before the next begins; rows of one extract may still arrive over
     several micro-batches. A key occurs once per extract, so applying an extract's rows in parts
     gives the same history as applying them at once, and rows seen before change nothing. A
-    micro-batch stores its rows under ``landed_root/batch_id=<id>``; rows of an extract older than
-    one already applied are accepted only when they were all seen before (a replay), otherwise the
-    job fails.
+    micro-batch stores its rows under ``landed_root/batch_id=<id>`` and notes every extract it has
+    applied, so one that stopped midway goes on where it was; other rows of an extract older than one
+    already applied are accepted only when they were all seen before, otherwise the job fails.
     """
     spark = stream.sparkSession
     bronze_spec = SPEC_BY_NAME["customers"]
@@ -292,6 +277,9 @@ def customers_history_stream(stream: DataFrame, table: HistoryTable, landed_root
         ids = sorted(r[0] for r in batch.select(spec.order_col).distinct().collect())
         for extract_id in ids:
             applied = table.applied_ids()
+            note = f"{landed_root}-applied/batch_id={batch_id}/extract={extract_id}"
+            if read_if_exists(spark, note) is not None:
+                continue
             of_batch = batch.where(F.col(spec.order_col) == extract_id).select(*raw_cols)
             if applied and extract_id < max(applied):
                 # Only a replay of rows already landed is accepted for an extract left behind.
@@ -306,5 +294,6 @@ def customers_history_stream(stream: DataFrame, table: HistoryTable, landed_root
             version = (table.current_version() or 0) + 1
             rows = table.write_history_version(nxt, version)
             table.commit(version, extract_id, rows)
+            spark.range(1).write.mode("overwrite").parquet(note)
 
     run_available(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))

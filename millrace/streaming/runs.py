@@ -38,7 +38,7 @@ def stream_order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order stream with exact re-delivered rows removed."""
     root = _scratch(spark, "stream-order-dedup")
     jobs.dedup_orders(_stream(spark, source_dir, "shop_orders"), f"{root}/orders", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/orders")
+    return jobs.read_batches(spark, f"{root}/orders")
 
 
 def stream_late_payment_split(spark: SparkSession, source_dir: str) -> DataFrame:

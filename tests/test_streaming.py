@@ -39,7 +39,21 @@ def land(source: str, folder: Path, table: str, upto: int, order: str = "landed_
             os.utime(path, (base + i, base + i))
 
 
+def land_out_of_order(source: str, folder: Path, table: str):
+    """An empty file first, then the newer half of the rows, then the older half with some repeats."""
+    data = pq.read_table(f"{source}/{table}.parquet")
+    data = data.take(pc.sort_indices(data, [("landed_at", "ascending")]))
+    half = data.num_rows // 2
+    folder.mkdir(parents=True)
+    for i, part in enumerate([data.slice(0, 0), data.slice(half), data.slice(0, half + 20)]):
+        pq.write_table(part, folder / f"{table}-{i}.parquet")
+        os.utime(folder / f"{table}-{i}.parquet", (time.time() - 1000 + i,) * 2)
+
+
 def run_in_phases(source, folder, tables, run, order="landed_at"):
+    if order == "any":
+        land_out_of_order(source, folder, tables[0])
+        return run()
     for upto in (PARTS // 2, PARTS, PARTS):
         for t in tables:
             land(source, folder, t, upto, order)
@@ -63,20 +77,22 @@ def test_bronze_order_items_exactly_once(spark, tmp_path, model):
     assert_same_rows(got, spark_rows(model.raw.order_lines), "order items")
 
 
-def test_order_dedup(spark, tmp_path, model):
+@pytest.mark.parametrize("order", ["landed_at", "any"])
+def test_order_dedup(spark, tmp_path, model, order):
     land_dir, out = tmp_path / "land", str(tmp_path / "out")
     run_in_phases(data_dir("sf0.001"), land_dir, ["shop_orders"],
-                  lambda: jobs.dedup_orders(stream(spark, land_dir, "shop_orders"), out, str(tmp_path / "ck")))
-    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(model.raw.shop_orders.distinct()), "dedup")
+                  lambda: jobs.dedup_orders(stream(spark, land_dir, "shop_orders"), out, str(tmp_path / "ck")), order)
+    assert_same_rows(spark_rows(jobs.read_batches(spark, out)), spark_rows(model.raw.shop_orders.distinct()), "dedup")
 
 
-def test_daily_order_counts_match_batch(spark, tmp_path, model):
+@pytest.mark.parametrize("order", ["landed_at", "any"])
+def test_daily_order_counts_match_batch(spark, tmp_path, model, order):
     from pyspark.sql import functions as F
 
     land_dir = tmp_path / "land"
     table = VersionedTable(spark, str(tmp_path / "state"))
     run_in_phases(data_dir("sf0.001"), land_dir, ["shop_orders"],
-                  lambda: jobs.daily_order_counts(stream(spark, land_dir, "shop_orders"), table, str(tmp_path / "ck")))
+                  lambda: jobs.daily_order_counts(stream(spark, land_dir, "shop_orders"), table, str(tmp_path / "ck")), order)
     b = model.bronze("orders").drop("_ingested_at").distinct()
     accepted = b.where(F.col("order_date").isNotNull()
                        & ~(F.col("landed_at") > F.col("order_date") + F.expr("INTERVAL 48 HOURS")))
@@ -85,7 +101,8 @@ def test_daily_order_counts_match_batch(spark, tmp_path, model):
     assert_same_rows(spark_rows(table.read(part="counts")), spark_rows(want), "daily counts")
 
 
-def test_invalid_line_counts_match_batch(spark, tmp_path, model):
+@pytest.mark.parametrize("order", ["landed_at", "any"])
+def test_invalid_line_counts_match_batch(spark, tmp_path, model, order):
     from pyspark.sql import functions as F
 
     land_dir = tmp_path / "land"
@@ -93,7 +110,7 @@ def test_invalid_line_counts_match_batch(spark, tmp_path, model):
     current = hist.current_rows(model.products_history)
     run_in_phases(data_dir("sf0.001"), land_dir, ["order_lines"],
                   lambda: jobs.invalid_line_counts(stream(spark, land_dir, "order_lines"), current, table,
-                                                   str(tmp_path / "ck")))
+                                                   str(tmp_path / "ck")), order)
     v = model.order_items_validated
     want = v.groupBy(F.to_date("landed_at").alias("landed_day")).agg(
         F.count(F.lit(1)).cast("bigint"), F.count_if(~F.col("is_valid")).cast("bigint"),
@@ -125,6 +142,29 @@ def test_customer_history_stream_matches_batch_history(spark, tmp_path, model):
     assert_same_rows(spark_rows(table.read()), spark_rows(want), "history stream")
 
 
+def test_customer_history_stream_restarts_between_extracts(spark, tmp_path, model):
+    # All extracts in one file and so in one micro-batch, stopped after the second of its commits.
+    (tmp_path / "land").mkdir()
+    pq.write_table(pq.read_table(f"{data_dir('sf0.001')}/customer_extracts.parquet"), tmp_path / "land/customer_extracts-0.parquet")
+
+    class Stopping(HistoryTable):
+        def commit(self, version, applied, rows):
+            if version == 3:
+                raise RuntimeError("stopped")
+            super().commit(version, applied, rows)
+
+    def run(table):
+        jobs.customers_history_stream(stream(spark, tmp_path / "land", "customer_extracts"), table,
+                                      str(tmp_path / "landed"), str(tmp_path / "ck"))
+
+    with pytest.raises(Exception, match="stopped"):
+        run(Stopping(spark, str(tmp_path / "hist")))
+    table = HistoryTable(spark, str(tmp_path / "hist"))
+    run(table)
+    want = hist.history_from_snapshots(model.bronze("customers"), hist.CUSTOMER_HISTORY)
+    assert_same_rows(spark_rows(table.read()), spark_rows(want), "history after a stop")
+
+
 def test_late_payment_split_routes_every_row_once(spark, tmp_path, model):
     from pyspark.sql import functions as F
 
