@@ -108,7 +108,7 @@ def null_rate_report(tables: list[tuple[str, DataFrame]]) -> DataFrame:
         out.append(counts.select(F.lit(name).alias("table_name"), F.col("_total").cast("bigint").alias("total_rows"),
                                  F.inline(pairs))
                    .select("table_name", "column_name", "total_rows", "null_count",
-                           (F.col("null_count") / F.col("total_rows")).cast("double").alias("null_rate")))
+                           F.try_divide("null_count", "total_rows").cast("double").alias("null_rate")))
     return union_all(out)
 
 

@@ -91,9 +91,9 @@ def zero_fill(cols: list[str] | tuple[str, ...]) -> dict[str, Column]:
     return {c: F.coalesce(F.col(c), F.lit(0)) for c in cols}
 
 
-def order_totals(enriched: DataFrame, priced: DataFrame) -> DataFrame:
-    """Enriched orders, each once, with valid-line totals; count and net are 0 without lines."""
-    return (enriched.join(order_item_rollup(priced), "order_id", "left")
+def order_totals(orders: DataFrame, priced: DataFrame) -> DataFrame:
+    """Orders, each once, with valid-line totals; count and net are 0 without lines."""
+    return (orders.join(order_item_rollup(priced), "order_id", "left")
             .withColumns(zero_fill(("valid_item_count", "order_net_amount"))))
 
 

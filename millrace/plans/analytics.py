@@ -118,7 +118,7 @@ def approx_distinct_customers_by_store_month(spark: SparkSession, source_dir: st
 
 def approx_order_value_quantiles_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of order net value per store region."""
-    t = model(spark, source_dir).order_totals
+    t = model(spark, source_dir).order_totals_by_store
     per = t.groupBy(normalized_or("region").alias("region")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.percentile_approx("order_net_amount", [0.5, 0.95], 10000).alias("_q"))
@@ -146,7 +146,7 @@ def approx_top_products(spark: SparkSession, source_dir: str, share: float = 0.0
 
 def _lines_with_orders(spark: SparkSession, source_dir: str) -> tuple:
     m = model(spark, source_dir)
-    return m, m.fct_order_items.join(m.orders_enriched.select("order_id", "order_date", "store_id"), "order_id")
+    return m, m.fct_order_items.join(m.orders_latest.select("order_id", "order_date", "store_id"), "order_id")
 
 
 def daily_revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def region_channel_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales by region and order channel with every subtotal and the grand total."""
-    t = model(spark, source_dir).order_totals
+    t = model(spark, source_dir).order_totals_by_store
     keyed = t.select(normalized_or("region").alias("region"),
                      F.lower(F.regexp_replace("order_channel", r"^\s+|\s+$", "")).alias("order_channel"),
                      "order_net_amount")
@@ -252,11 +252,11 @@ def top_products_by_net(spark: SparkSession, source_dir: str, k: int = 10) -> Da
 
 def top_customers_per_region(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` customers with the highest net spend in each store region, ties kept."""
-    t = model(spark, source_dir).order_totals
-    per = t.groupBy(normalized_or("region").alias("region"), "customer_id").agg(
-        F.sum("order_net_amount").cast("double").alias("net_amount"),
-        F.first("customer_name", ignorenulls=True).alias("customer_name"))
+    m = model(spark, source_dir)
+    per = m.order_totals_by_store.groupBy(normalized_or("region").alias("region"), "customer_id").agg(
+        F.sum("order_net_amount").cast("double").alias("net_amount"))
     top = ranking.top_k_with_ties(per, ["region"], "net_amount", k, "customer_id")
+    top = top.join(modeling.customer_dimension(m.current_customers), "customer_id", "left")
     return top.select("region", "customer_id", "customer_name", "net_amount", "rank")
 
 

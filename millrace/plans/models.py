@@ -32,13 +32,16 @@ def held_out(key: str | Column, share: float = 0.2, seed: int = 7) -> Column:
 
 
 def _customer_features(m, until: Column | None = None) -> DataFrame:
-    """Per customer: recency (days to the reference time), orders, net spend, returns and refunds."""
+    """Per customer: last order, orders, net spend, returns and refunds, all before ``until`` if given."""
     orders = m.order_totals.where(F.col("order_date").isNotNull())
+    returns = m.returns_matched
     if until is not None:
         orders = orders.where(F.col("order_date") < until)
-    per_order = (orders.join(modeling.order_return_rollup(m.returns_matched), "order_id", "left")
+        returns = returns.where(F.col("return_date") < until)
+    per_order = (orders.join(modeling.order_return_rollup(returns), "order_id", "left")
                  .withColumns(modeling.zero_fill(("return_count", "total_refund_amount"))))
     return per_order.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
         F.count(F.lit(1)).cast("double").alias("orders"),
         F.sum("order_net_amount").cast("double").alias("net_amount"),
@@ -72,8 +75,9 @@ def _order_features(m) -> DataFrame:
         F.max("unit_price").alias("max_price"))
     returned = (m.returns_matched.where(~F.col("is_orphaned")).select("order_id").distinct()
                 .withColumn("label", F.lit(1.0)))
-    payments = m.payments_validated.groupBy("order_id").agg(F.first(normalized_or("payment_method")).alias("method"))
-    base = (m.order_totals.join(lines, "order_id", "left").join(returned, "order_id", "left")
+    payments = m.payments_validated.groupBy("order_id").agg(F.max(normalized_or("payment_method")).alias("method"))
+    orders = m.order_totals_by_store.join(modeling.customer_dimension(m.current_customers), "customer_id", "left")
+    base = (orders.join(lines, "order_id", "left").join(returned, "order_id", "left")
             .join(payments, "order_id", "left"))
     return base.select(
         "order_id",
@@ -127,35 +131,46 @@ def customer_churn_model(spark: SparkSession, source_dir: str, cutoff: dt.dateti
     cut = F.lit(cutoff).cast("timestamp")
     feats = _customer_features(m, until=cut).withColumn(
         "recency_days", (F.unix_micros(cut) - F.unix_micros("last_order")) / F.lit(DAY_MICROS))
+    # The chance of a quarter without orders falls with the customer's order rate, not with the count itself.
+    feats = feats.withColumns({
+        "log_orders": F.log1p("orders"),
+        "orders_per_day": F.col("orders") / (1 + (F.unix_micros(cut) - F.unix_micros("first_order")) / F.lit(DAY_MICROS))})
     later = (m.order_totals.where((F.col("order_date") >= cut) & (F.col("order_date") < F.add_months(cut, horizon_months)))
              .select("customer_id").distinct().withColumn("_active", F.lit(True)))
-    tiers = hist.current_rows(m.customers_history).select("customer_id", normalized_or("loyalty_tier", "none").alias("tier"))
+    in_force = (F.col("valid_from") < cut) & (F.col("is_current") | (F.col("valid_to") >= cut))
+    tiers = (m.customers_history.where(in_force).groupBy("customer_id")
+             .agg(F.max_by(normalized_or("loyalty_tier", "none"), F.struct("valid_from", "extract_id")).alias("tier")))
     data = (feats.join(later, "customer_id", "left").join(tiers, "customer_id", "left")
             .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
             .withColumn("tier", F.coalesce("tier", F.lit("none"))))
-    scored = _score(data, "customer_id", ["recency_days", "orders", "net_amount", "returns", "refunds"], ["tier"])
+    scored = _score(data, "customer_id", ["recency_days", "log_orders", "orders_per_day"], ["tier"])
     return scored.select("customer_id", F.col("label").cast("int").alias("churned"),
                          F.col("score").cast("double").alias("churn_probability"), "split")
 
 
 def weekly_units(m) -> DataFrame:
-    """Units sold per product category and ISO week (Monday start) from valid lines of dated orders."""
+    """Units sold per product category and ISO week (Monday start) from valid lines of dated orders, whole weeks only."""
     cats = hist.current_rows(m.products_history).select("product_id", normalized_or("category").alias("category"))
-    lines = (m.fct_order_items.join(m.orders_enriched.select("order_id", "order_date"), "order_id")
+    lines = (m.fct_order_items.join(m.orders_latest.select("order_id", "order_date"), "order_id")
              .where(F.col("order_date").isNotNull()).join(cats, "product_id", "left"))
-    return lines.groupBy(F.coalesce("category", F.lit("unknown")).alias("category"),
-                         F.date_trunc("week", "order_date").cast("date").alias("week_start")).agg(
+    weekly = lines.groupBy(F.coalesce("category", F.lit("unknown")).alias("category"),
+                           F.date_trunc("week", "order_date").cast("date").alias("week_start")).agg(
         F.sum("quantity").cast("double").alias("units"))
+    # A week that the orders do not reach the end of would pass for a slump.
+    last_day = m.orders_latest.agg(F.max(F.to_date("order_date"))).first()[0]
+    return weekly.where(F.date_add("week_start", 6) <= F.lit(last_day))
 
 
-def trend_forecast(weekly: DataFrame, horizon: int = 4, window_weeks: int = 12) -> DataFrame:
-    """Least-squares linear trend over each category's last ``window_weeks`` weeks, extended ``horizon`` weeks.
+def trend_forecast(weekly: DataFrame, horizon: int = 4, window_weeks: int | None = None) -> DataFrame:
+    """Least-squares linear trend over each category's weeks, extended ``horizon`` weeks.
+
+    All weeks from the first with sales count, or the last ``window_weeks`` if given.
 
     The fit uses closed-form sums, so it is one aggregation per category; weeks without sales count
     as zero units.
     """
-    # The last week with sales, one value for the driver.
-    last = weekly.agg(F.max("week_start")).first()[0]
+    first, last = weekly.agg(F.min("week_start"), F.max("week_start")).first()
+    window_weeks = window_weeks or ((last - first).days // 7 + 1 if last else 1)
     cats = weekly.select("category").distinct()
     # Dense calendar of the fitting window: each category times a fixed number of weeks.
     offsets = F.sequence(F.lit(1 - window_weeks), F.lit(0))

@@ -100,5 +100,11 @@ class RetailModel:
 
     @cached_property
     def order_totals(self) -> DataFrame:
-        """Each enriched order once with ``valid_item_count`` and ``order_net_amount`` as in the fact."""
-        return modeling.order_totals(self.orders_enriched, self.order_items_priced)
+        """Each order once with ``valid_item_count`` and ``order_net_amount`` as in the fact."""
+        orders = self.orders_latest.withColumnRenamed("channel", "order_channel")
+        return modeling.order_totals(orders, self.order_items_priced)
+
+    @cached_property
+    def order_totals_by_store(self) -> DataFrame:
+        """:attr:`order_totals` with the store's name, region and channel."""
+        return self.order_totals.join(modeling.store_dimension(self.raw.stores), "store_id", "left")

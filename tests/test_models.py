@@ -25,8 +25,9 @@ def auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-def test_churn_model_ranks_held_out_customers(spark, src):
-    scored = models.customer_churn_model(spark, src)
+def test_churn_model_ranks_held_out_customers(spark):
+    # The larger tables hold enough held-out customers (about 2,500) to tell a ranking from chance.
+    scored = models.customer_churn_model(spark, data_dir("sf0.1"))
     rows = scored.collect()
     assert len({r["customer_id"] for r in rows}) == len(rows)
     test = [(r["churned"], r["churn_probability"]) for r in rows if r["split"] == "test"]
