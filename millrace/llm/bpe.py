@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from millrace.llm.text_arrays import portions
+
 # The public split pattern of byte-level BPE; White_Space stands for \s as tokenizer libraries read it.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -41,7 +43,7 @@ SPLIT_LATIN = re.compile(
 # A blank between a visible character and a letter always starts a new piece, so text may be cut there.
 CUT = regex.compile(r"(?<=\P{White_Space}) (?=\p{L})")
 BLOCK_CHARS = 1 << 16
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 CACHED_LENGTH = 48
 NO_PAIR = 1 << 60
 
@@ -198,7 +200,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer_file)
-        for batch in batches:
+        for batch in portions(batches, len(names)):
             counts, digests, back, lists = [], [], [], []
             for value in batch.column(len(names)):
                 ids_hash, text_hash, count, ids = hashlib.sha256(), hashlib.sha256(), 0, []

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from millrace.llm.text_arrays import portions
+
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 96 * 1024
 SAMPLE_TEXTS = 150
@@ -124,7 +126,7 @@ def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(dictionaries)
-        for batch in batches:
+        for batch in portions(batches, names.index(text)):
             found = [model.predict(value.as_py()) for value in batch.column(names.index(text))]
             yield pa.RecordBatch.from_arrays([
                 *batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-CACHED_WORDS = 600_000
+from millrace.llm.text_arrays import portions
+
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 48
 BATCHED_LENGTH = 256
 BATCH_SYMBOLS = 1 << 18
@@ -173,7 +175,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, key: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = counter(model_file)
-        for batch in batches:
+        for batch in portions(batches, len(names)):
             texts, counts, group, size = batch.column(len(names)), [], [], 0
             for value in texts:
                 group.append(value.as_py() or "")

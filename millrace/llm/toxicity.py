@@ -22,10 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from millrace.llm.members import rows_with
+from millrace.llm.text_arrays import portions
+
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 16
 DIMENSIONS = 8
-PASSAGE_WORDS = 6
+PASSAGE_WORDS = 3
 SAMPLE_TEXTS = 1500
 SAMPLE_CHARS = 6000
 THRESHOLD = 0.3
@@ -148,7 +151,7 @@ def score_texts(texts: list[str], table: np.ndarray, bias: float, base_rate: flo
 
 def training_sample(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS, key: str = "doc_id",
                     text: str = "text", label: str = "toxic") -> tuple[list[str], np.ndarray, float]:
-    """Up to about ``texts`` labelled texts of each class, chosen by hash of the key, and the share of toxic ones.
+    """About ``texts`` labelled toxic texts at most and twice as many others, chosen by hash of the key, and the share of toxic ones.
 
     Texts over ``SAMPLE_CHARS`` are left out of the sample, so its size is bounded.
     """
@@ -158,8 +161,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXT
     counts = {row["__label"]: row["count"] for row in known.groupBy("__label").count().collect()}
     wanted = F.lit(False)
     for value, count in counts.items():
-        wanted |= (F.col("__label") == value) & (F.col("__draw") < int(min(1.0, texts / count) * (1 << 30)))
-    rows = known.where(wanted).join(short, key).select("__draw", "__label", "__text").collect()
+        share = min(1.0, texts * (1 if value == 1 else 2) / count)
+        wanted |= (F.col("__label") == value) & (F.col("__draw") < int(share * (1 << 30)))
+    known = known.where(wanted)
+    rows = rows_with(short, known.select(key), key).join(known, key).select("__draw", "__label", "__text").collect()
     rows.sort()
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return [row["__text"] for row in rows], np.array([row["__label"] for row in rows]), share
@@ -181,7 +186,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text", t
     schema = StructType([*kept.schema.fields, StructField("score", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, names.index(text)):
             scores, group, size = [], [], 0
             for value in batch.column(names.index(text)):
                 group.append(value.as_py() or "")
