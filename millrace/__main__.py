@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import analytics, defects, exports, layers, models, quality, steps
+from millrace.plans import analytics, customers, defects, exports, layers, models, monitoring, quality, steps
 from millrace.session import configure
 from millrace.streaming import runs as streaming
 
-MODULES = (layers, quality, analytics, models, defects, exports, steps, streaming)
+MODULES = (layers, quality, analytics, models, defects, exports, steps, customers, monitoring, streaming)
 
 
 def jobs() -> dict:

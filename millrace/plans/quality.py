@@ -231,18 +231,18 @@ def extract_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def discount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per product and landing month: distinct lines whose discount is missing, outside 0..1, or a
-    whole percentage (5 to 20) typed where a fraction belongs; only groups with an anomaly."""
+    """Per product and landing month: distinct lines whose discount is missing, a whole percentage
+    (5 to 20) typed where a fraction belongs, or otherwise outside 0..1; only groups with an anomaly."""
     lines = model(spark, source_dir).raw.order_lines.distinct()
     d = F.col("discount")
     percent_like = (d >= 5) & (d <= 20) & (d == F.floor(d))
     per = lines.groupBy("product_id", F.trunc("landed_at", "month").alias("landed_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if(d.isNull()).cast("bigint").alias("null_discounts"),
-        F.count_if((d < 0) | (d > 1)).cast("bigint").alias("out_of_range_discounts"),
+        F.count_if(((d < 0) | (d > 1)) & ~percent_like).cast("bigint").alias("out_of_range_discounts"),
         F.count_if(percent_like).cast("bigint").alias("percent_like_discounts"),
     )
-    return per.where((F.col("null_discounts") + F.col("out_of_range_discounts")) > 0)
+    return per.where("null_discounts + out_of_range_discounts + percent_like_discounts > 0")
 
 
 def return_window_breaches(spark: SparkSession, source_dir: str, window_days: int = 60) -> DataFrame:
