@@ -180,6 +180,14 @@ def medallion_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run(spark, source_dir).run_all()
 
 
+def table_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole flow, publish its tables to SQL, and list their columns, types and rows."""
+    run = _run(spark, source_dir)
+    run.run_all()
+    run.publish()
+    return run.catalog()
+
+
 def scd2_restart_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer history resumed after a run stopped between writing and committing a version.
 

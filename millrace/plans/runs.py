@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from millrace.operators import checks, history as hist, modeling, validate
 from millrace.operators.ingest import BRONZE_SPECS, bronze_table, run_timestamp
 from millrace.plans.history import HistoryJob
+from millrace.sources.delimited import csv_header, read_csv
 from millrace.sources.raw import RAW_TABLES, raw_schema, read_raw, read_raw_as_is
 from millrace.sources.warehouse import Warehouse, figures_of
 
@@ -30,11 +31,19 @@ class SchemaMismatch(ValueError):
 
 
 class MedallionRun:
-    """One run of the pipeline over the raw extracts in ``source_dir``, stored in ``warehouse``."""
+    """One run of the pipeline over the raw extracts in ``source_dir``, stored in ``warehouse``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse, run_ts: dt.datetime | None = None):
+    The extracts are ``<table>.parquet`` or, with ``source_format="csv"``, folders ``<table>`` of
+    headered CSV files.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse, run_ts: dt.datetime | None = None,
+                 source_format: str = "parquet"):
+        if source_format not in ("parquet", "csv"):
+            raise ValueError(f"source_format is parquet or csv, not {source_format!r}")
         self.spark = spark
-        self.source_dir = source_dir
+        self.source_dir = source_dir.rstrip("/")
+        self.source_format = source_format
         self.warehouse = warehouse
         self.run_ts = run_ts or run_timestamp()
         self.written: list[tuple[str, str, int]] = []
@@ -42,8 +51,20 @@ class MedallionRun:
     def _report(self, rows: list[tuple], ddl: str) -> DataFrame:
         return self.spark.createDataFrame(rows, ddl)
 
+    def raw(self, table: str) -> DataFrame:
+        """One raw extract with its declared schema."""
+        if self.source_format == "csv":
+            return read_csv(self.spark, f"{self.source_dir}/{table}", raw_schema(table))
+        return read_raw(self.spark, self.source_dir, table)
+
     # bronze
     def check_raw_schema(self, table: str) -> list[tuple]:
+        if self.source_format == "csv":
+            # A CSV file states names only; its values are read by the declared types.
+            header = csv_header(self.spark, f"{self.source_dir}/{table}")
+            if header != raw_schema(table).names:
+                raise SchemaMismatch(f"{table}: header {header}")
+            return checks.schema_check(table, raw_schema(table), raw_schema(table))
         rows = checks.schema_check(table, raw_schema(table), read_raw_as_is(self.spark, self.source_dir, table).schema)
         bad = [r for r in rows if r[4] != "ok"]
         if bad:
@@ -60,7 +81,7 @@ class MedallionRun:
             self.check_raw_schema(spec.source)
         counted = []
         for spec in BRONZE_SPECS:
-            raw = read_raw(self.spark, self.source_dir, spec.source)
+            raw = self.raw(spec.source)
             self.warehouse.overwrite_unmeasured(bronze_table(raw, spec, self.run_ts), "bronze", spec.bronze_name)
             counted.append((f"source:{spec.bronze_name}", raw, {}))
             counted.append((f"stored:{spec.bronze_name}", self.warehouse.read("bronze", spec.bronze_name), {}))
@@ -147,7 +168,7 @@ class MedallionRun:
     # quality figures of the stored run
     def dq_figures(self) -> DataFrame:
         wh = self.warehouse
-        raw = [(t, read_raw(self.spark, self.source_dir, t)) for t in RAW_TABLES]
+        raw = [(t, self.raw(t)) for t in RAW_TABLES]
         histories = {t: wh.scd2_history("silver", t).read() for t, _, _ in SILVER_HISTORIES}
         return dq_summary(
             validated=wh.read("silver", "order_items_validated"),
@@ -177,6 +198,19 @@ class MedallionRun:
         self.record_checks()
         return self._report(self.written, "layer STRING, table_name STRING, row_count BIGINT")
 
+    def publish(self) -> None:
+        """Let SQL read every table of this run by layer and name, such as ``gold.fct_orders``."""
+        for layer, table, _ in self.written:
+            self.warehouse.publish(layer, table)
+
+    def catalog(self) -> DataFrame:
+        """Every column of the published tables with its type and the table's rows, as SQL shows them."""
+        tables = [(layer, table, self.spark.table(f"`{layer}`.`{table}`")) for layer, table, _ in self.written]
+        counts = figures_of([(f"{layer}.{table}", df, {}) for layer, table, df in tables])
+        rows = [(layer, table, f.name, f.dataType.simpleString(), counts[f"{layer}.{table}"]["rows"])
+                for layer, table, df in tables for f in df.schema.fields]
+        return self._report(rows, "layer STRING, table_name STRING, column_name STRING, data_type STRING, row_count BIGINT")
+
 
 def dq_summary(validated: DataFrame, payments: DataFrame, returns: DataFrame, enriched: DataFrame, fact: DataFrame,
                customers_history: DataFrame, products_history: DataFrame,

@@ -22,13 +22,21 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# A file whose values may span lines is read by one task, so no file grows beyond this many rows.
+ROWS_PER_FILE = 1_000_000
+
 # Stand-in for a quoted empty field while reading; it becomes the empty string again right away.
 _EMPTY_MARK = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as headered CSV files (no index column) in the folder ``path``."""
-    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).mode(mode).csv(path)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the first line of the CSV files in ``path``."""
+    return spark.read.options(**CSV_OPTIONS).csv(path).columns
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

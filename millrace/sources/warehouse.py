@@ -81,6 +81,11 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _files(path: str) -> str:
+    """The Parquet files in ``path`` as a table in SQL."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
 class Warehouse:
     """Bronze, silver and gold tables stored below ``root``."""
 
@@ -113,6 +118,18 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
+    def publish(self, layer: str, table: str) -> None:
+        """Let SQL read a stored table as ``layer.table``.
+
+        The name is a view over the stored files, so it shows what later runs write there. A history's
+        view covers its committed versions and is published anew after each run.
+        """
+        history = self.scd2_history(layer, table)
+        statement = history.as_sql() if history.commits() else f"SELECT * FROM {_files(self.path(layer, table))}"
+        location = f"{self.root}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {statement}")
+
     def history(self, layer: str, table: str) -> "VersionedTable":
         return VersionedTable(self.spark, self.path(layer, table))
 
@@ -207,8 +224,17 @@ class HistoryTable(VersionedTable):
         df.write.mode("overwrite").partitionBy(self.FLAG).parquet(path)
         return _stored_rows(self.spark, path)
 
+    def _stored(self, versions: list[int], current: bool) -> list[str]:
+        return [p for p in (self._part_path(v, current) for v in versions) if path_exists(self.spark, p) is not False]
+
+    def as_sql(self) -> str:
+        """A statement that reads the whole history after the latest version."""
+        versions = [c["version"] for c in self.commits()]
+        parts = [(p, "true") for p in self._stored(versions[-1:], True)] + [(p, "false") for p in self._stored(versions, False)]
+        return " UNION ALL ".join(f"SELECT *, {flag} AS {self.FLAG} FROM {_files(p)}" for p, flag in parts)
+
     def _parts(self, versions: list[int], current: bool) -> DataFrame | None:
-        paths = [p for p in (self._part_path(v, current) for v in versions) if path_exists(self.spark, p) is not False]
+        paths = self._stored(versions, current)
         if not paths:
             return None
         return self.spark.read.parquet(*paths).withColumn(self.FLAG, F.lit(current))
