@@ -1,14 +1,16 @@
 """Upsert of order headers by ``order_id``: the target keeps each order's latest known row.
 
-Status updates keep landing for an order. A merge combines the target with a batch per order:
-the kept row is the greatest by ``(landed_at, status)``, and the fingerprints of all distinct rows
-seen so far are kept too, so ``versions`` stays exact and a re-delivered batch changes nothing.
-Merging all rows at once or in any split gives the same target. Each merge is one full outer
-join on the order key and is committed as a new version of the target table.
+Status updates keep landing for an order. A merge takes the rows of a batch that were never seen
+before, keeps per order the greatest row by ``(landed_at, status)`` and adds the new rows to its
+``versions``. Seen rows are remembered as fingerprints in a side table, one row each, committed with
+the target, so a re-delivered row changes nothing and merging all rows at once or in any split gives
+the same target. Each version of the side table holds only the fingerprints that its batch added.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,37 +19,28 @@ from millrace.sources.warehouse import VersionedTable, Warehouse
 
 ORDER_COLUMNS = ("order_id", "customer_id", "store_id", "order_date", "status", "channel", "landed_at")
 _PICK = ("landed_at", "status", "customer_id", "store_id", "order_date", "channel")
+SEEN = "seen"
 
 
-def batch_summary(rows: DataFrame) -> DataFrame:
-    """Per order in a batch: its greatest row and the fingerprints of its distinct rows."""
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """The distinct order rows, each with the fingerprint of all its values."""
     # Timestamps keep their microseconds, so rows that differ by less than a millisecond stay apart.
     as_text = F.to_json(F.struct(*ORDER_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    fingerprint = F.sha2(as_text, 256)
-    return rows.groupBy("order_id").agg(
-        F.max(F.struct(*_PICK)).alias("latest"),
-        F.collect_set(fingerprint).alias("row_keys"),
-    )
+    return rows.select(*ORDER_COLUMNS).distinct().withColumn("row_key", F.sha2(as_text, 256))
 
 
-def merge(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The target after merging one batch summary (idempotent, order-independent)."""
+def merge(target: DataFrame | None, unseen: DataFrame) -> DataFrame:
+    """The target after adding order rows it has not seen."""
+    batch = unseen.groupBy("order_id").agg(F.max(F.struct(*_PICK)).alias("latest"), F.count(F.lit(1)).alias("versions"))
     if target is None:
-        return batch.select("order_id", "latest", F.array_sort("row_keys").alias("row_keys"))
-    t = target.select("order_id", F.col("latest").alias("t_latest"), F.col("row_keys").alias("t_keys"))
-    b = batch.select("order_id", F.col("latest").alias("b_latest"), F.col("row_keys").alias("b_keys"))
-    empty = F.array().cast("array<string>")
-    j = t.join(b, "order_id", "full_outer")
-    return j.select(
-        "order_id",
-        F.greatest("t_latest", "b_latest").alias("latest"),
-        F.array_sort(F.array_distinct(F.concat(F.coalesce("t_keys", empty), F.coalesce("b_keys", empty))))
-        .alias("row_keys"),
-    )
+        return batch
+    # Both sides are at most one row per order; the union also keeps rows without an order id together.
+    return (target.unionByName(batch).groupBy("order_id")
+            .agg(F.max("latest").alias("latest"), F.sum("versions").alias("versions")))
 
 
 def as_latest_orders(target: DataFrame) -> DataFrame:
-    """The target in its published layout: parsed order date and version count."""
+    """The target in its published layout, with the order date parsed."""
     return target.select(
         "order_id",
         F.col("latest.customer_id").alias("customer_id"),
@@ -56,7 +49,7 @@ def as_latest_orders(target: DataFrame) -> DataFrame:
         F.col("latest.status").alias("status"),
         F.col("latest.channel").alias("channel"),
         F.col("latest.landed_at").alias("landed_at"),
-        F.size("row_keys").cast("bigint").alias("versions"),
+        "versions",
     )
 
 
@@ -64,9 +57,13 @@ def merge_batch(table: VersionedTable, batch_rows: DataFrame, batch_id: int) ->
     """Merge one batch of raw order rows into the target and commit it; a committed batch is skipped."""
     if batch_id in table.applied_ids():
         return
-    merged = merge(table.read(), batch_summary(batch_rows))
+    unseen = with_row_key(batch_rows)
+    seen = [table.read(c["version"], SEEN) for c in table.commits()]
+    if seen:
+        unseen = unseen.join(reduce(DataFrame.unionByName, seen), "row_key", "left_anti")
     version = (table.current_version() or 0) + 1
-    rows = table.write_version(merged, version)
+    table.write_version(unseen.select("row_key"), version, SEEN)
+    rows = table.write_version(merge(table.read(), unseen), version)
     table.commit(version, batch_id, rows)
 
 
