@@ -18,6 +18,14 @@ def _as_text(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
+def plain_number(c: str | Column) -> Column:
+    """A floating-point number as its shortest decimal text, also from ten million up, without an exponent."""
+    value = F.col(c) if isinstance(c, str) else c
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(F.abs(value) >= 1e7, F.coalesce(digits, text)).otherwise(text)
+
+
 def row_hash(cols: list[str] | tuple[str, ...]) -> Column:
     """Lowercase hex SHA-256 of the values' text joined by ``||``, NULLs skipped."""
     return F.sha2(F.concat_ws(HASH_SEPARATOR, *[_as_text(c) for c in cols]), 256)

@@ -27,7 +27,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.hashing import row_hash
+from millrace.functions.hashing import plain_number, row_hash
 
 HISTORY_COLUMNS = ("scd_hash", "valid_from", "valid_to", "is_current")
 
@@ -114,7 +114,9 @@ def snapshot_rows(bronze: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def with_hash(df: DataFrame, spec: HistorySpec) -> DataFrame:
     """Append ``scd_hash`` over the tracked columns (NULLs skipped, ``||`` separated)."""
-    return df.withColumn("scd_hash", row_hash(spec.tracked))
+    types = dict(df.dtypes)
+    values = [plain_number(c) if types[c] == "double" else F.col(c) for c in spec.tracked]
+    return df.withColumn("scd_hash", row_hash(values))
 
 
 def initial_load(snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
