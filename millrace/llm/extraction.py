@@ -1,34 +1,37 @@
-"""Main text of web pages through wrappers inferred per host.
-
-Pages of one host come from a template. A few pages of each host are aligned element by element into a
-union-free regular expression: siblings found in all pages stay, siblings missing in some become
-optional groups, runs of like siblings become repeated groups, and text that differs becomes a slot.
-The element that holds the article is chosen in that wrapper, not in a single page, so a page with a
-short article and a long menu is read as its neighbours are. A page that the host's wrapper does not
-fit gets a wrapper of its own.
-
-Text is returned block by block: character references decoded, white space within a block as one
+"""Main text of web pages through wrappers inferred per template.
+
+Pages of one host come from a few templates. Pages whose layout elements stand at the same paths share a
+template, and all of them together make its wrapper: for each path of elements, how much text stands
+there and whether it is the same on every page. Text that differs is a slot, an element that some pages
+lack is optional, one that follows its like is repeated. The element that holds the article is chosen in
+the wrapper, not in a single page, so a page with a short article and a long menu is read as its
+neighbours are. Every page is then read through the slots inside that element; text that most pages of
+the template repeat word for word belongs to the template and is left out.
+
+The wrapper's figures are sums, minima and maxima over all pages, so a host of any size needs no task of
+its own. Text is returned block by block: character references decoded, white space within a block as one
 blank, one line per block. NULL, empty and text-free pages give an empty text.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-SAMPLE_PAGES = 8
-SAMPLE_CHARS = 100_000
-BROADCAST_HOSTS = 20_000
+from millrace.llm.text_arrays import portions
+
+BROADCAST_TEMPLATES = 20_000
+# Text is taken for the template's own if at least so many different pages repeat it.
+TEMPLATE_PAGES = 3
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|$)"
@@ -41,6 +44,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table tbody thead body html article section main div td blockquote".split())
+# Elements of running text; the others make up a page's layout.
+TEXT_TAGS = frozenset("""p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption colgroup thead tbody tfoot tr td th pre
+blockquote figure figcaption picture video audio object canvas map address details summary label legend option""".split())
 ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog fieldset".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[-_ ])(?:nav|navigation|navbar|menu|header|masthead|footer|sidebar|aside|ads?|advert\w*|banner|promo\w*|sponsor\w*"
@@ -92,201 +98,240 @@ def events(html: str) -> Iterator[tuple[str, str | bool, bool]]:
 
 
 @dataclass
-class Part:
-    """An element of a wrapper. ``text`` is what all pages have there, or None for a slot."""
+class Element:
+    """What pages have at one path of labels. ``low`` and ``high`` are the least and greatest text there."""
 
+    parent: int
     label: str
-    aside: bool = False
-    text: str | None = ""
+    depth: int
+    aside: bool
+    layout: bool
+    low: str | None = None
+    high: str | None = None
     chars: int = 0
-    optional: bool = False
+    pages: int = 1
     repeated: bool = False
-    parts: list[Part] = field(default_factory=list)
+    place: int = 0
 
-    def expression(self) -> str:
-        """The wrapper as a regular expression over tags and text slots."""
-        inner = ("#text" if self.text is None else self.text[:40]) + "".join(p.expression() for p in self.parts)
-        return f"(<{self.label}>{inner}</>)" + ("*" if self.optional and self.repeated else "?" if self.optional else "+" if self.repeated else "")
-
-
-def read_page(html: str) -> Part:
-    """A page as a wrapper that fits only itself; like neighbours are already one repeated group."""
-    root = Part("page")
-    stack = [root]
-    for kind, value, aside in events(html):
-        if kind == "open":
-            stack[-1].parts.append(Part(value, aside))
-            stack.append(stack[-1].parts[-1])
-        elif kind == "close":
-            done = stack.pop()
-            done.parts = fold(done.parts)
-        elif value.strip():
-            stack[-1].text = f"{stack[-1].text} {value.strip()}".strip()
-            stack[-1].chars += len(value)
-    root.parts = fold(root.parts)
-    return root
-
-
-def fold(parts: list[Part]) -> list[Part]:
-    """Merge runs of like siblings, alone or in groups of two or three, into repeated groups."""
-    folded: list[Part] = []
-    i = 0
-    while i < len(parts):
-        for size in (1, 2, 3):
-            group = [p.label for p in parts[i:i + size]]
-            end = i + size
-            while [p.label for p in parts[end:end + size]] == group:
-                end += size
-            if end > i + size:
-                members = [merge_all(parts[i + k:end:size]) for k in range(size)]
-                for member in members:
-                    member.repeated = True
-                folded += members
-                i = end
-                break
-        else:
-            folded.append(parts[i])
-            i += 1
-    return folded
-
-
-def merge_all(parts: list[Part]) -> Part:
-    first = parts[0]
-    for other in parts[1:]:
-        first = merge(first, other)
-    return first
-
-
-def merge(a: Part, b: Part) -> Part:
-    """Generalise two elements of one label: differing text to a slot, unmatched siblings to optional groups."""
-    merged = Part(a.label, a.aside, a.text if a.text == b.text else None, a.chars + b.chars,
-                  a.optional or b.optional, a.repeated or b.repeated)
-    same = SequenceMatcher(None, [p.label for p in a.parts], [p.label for p in b.parts], autojunk=False)
-    for kind, a1, a2, b1, b2 in same.get_opcodes():
-        if kind == "equal":
-            merged.parts += [merge(x, y) for x, y in zip(a.parts[a1:a2], b.parts[b1:b2])]
-            continue
-        for part in a.parts[a1:a2] + b.parts[b1:b2]:
-            part.optional = True
-            merged.parts.append(part)
-    return merged
-
-
-def infer_wrapper(pages: list[str]) -> Part:
-    """The wrapper of a host's pages, aligned one after another."""
-    return merge_all([read_page(page) for page in pages])
-
-
-def main_element(wrapper: Part) -> list[str]:
-    """The path of labels to the element that holds the article; empty if the wrapper has no text outside asides."""
-    found: list[tuple[int, int, int, list[str]]] = []
-
-    def weigh(part: Part, path: list[str]) -> int:
-        """Variable text in and below an element, asides left out."""
-        if part.aside:
-            return 0
-        path = [*path, part.label]
-        inner = sum(weigh(p, path) for p in part.parts)
-        own = part.chars if part.text != "" else 0
-        tag, _, names = part.label.partition(".")
-        rank = 3 if tag == "article" else 2 if tag == "main" or names == "main" else 1 if MAIN_WORDS.search(names) else 0
-        if own + inner:
-            found.append((rank, own + inner, len(path), path))
-        return own + inner
-
-    weigh(wrapper, [])
-    if not found:
-        return []
-    rank = max(f[0] for f in found)
-    if rank:
-        return max((f for f in found if f[0] == rank), key=lambda f: (f[1], -f[2]))[3]
-    # Without a telling name: the deepest element that still holds most of the text.
-    total = max(f[1] for f in found)
-    return max((f for f in found if f[1] >= 0.7 * total), key=lambda f: f[2])[3]
-
-
-def read_main(html: str, path: list[str]) -> str | None:
-    """The text blocks inside the element at ``path``; None if the page has no such element."""
-    named = "." in path[-1] or path[-1] in ("article", "main")
-    stack: list[str] = ["page"]
-    inside = 1 if path == stack else 0
-    hidden = 0
-    found = bool(inside)
-    blocks: list[str] = []
+    def add(self, other: Element) -> None:
+        """Take in what other pages have at the same path."""
+        self.low, self.high = min(self.low or "", other.low or ""), max(self.high or "", other.high or "")
+        self.chars += other.chars
+        self.pages += other.pages
+        self.repeated |= other.repeated
+        self.place = max(self.place, other.place)
+
+
+@lru_cache(maxsize=100_000)
+def path_id(parent: int, label: str) -> int:
+    """A number for the path that leads through ``parent`` to ``label``, the same in every process."""
+    return int.from_bytes(blake2b(f"{parent} {label}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+ROOT = path_id(0, "page")
+
+
+def read_page(html: str) -> tuple[list[tuple[int, str]], dict[int, Element]]:
+    """A page's text blocks, each with the path it stands at, and the elements at all paths."""
+    elements = {ROOT: Element(0, "page", 0, False, True)}
+    stack: list[tuple[int, set[int]]] = [(ROOT, set())]
+    blocks: list[tuple[int, str]] = []
     line: list[str] = []
-    for kind, value, aside in events(html):
+    for kind, value, aside in [*events(html), ("close", "", False)]:
         if kind == "text":
-            if inside and not hidden:
-                line.append(value)
+            line.append(value)
             continue
-        if line:
-            blocks.append(" ".join(unescape("".join(line)).split()))
-            line = []
-        if kind == "open":
-            stack.append(value)
-            if inside:
-                hidden = hidden or (len(stack) if aside else 0)
-            elif hidden or aside:
-                hidden = hidden or len(stack)
-            elif value == path[-1] and (named or stack == path):
-                inside, found = len(stack), True
-        else:
-            if hidden == len(stack):
-                hidden = 0
-            if inside == len(stack):
-                inside = 0
+        at, children = stack[-1]
+        text = " ".join(unescape("".join(line)).split()) if line else ""
+        line = []
+        if text:
+            blocks.append((at, text))
+            element = elements[at]
+            # Long texts are compared by their beginning and a digest.
+            short = text if len(text) <= 80 else text[:40] + blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+            element.low = short if element.low is None else min(element.low, short)
+            element.high = short if element.high is None else max(element.high, short)
+            element.chars += len(text)
+        if kind == "close":
             stack.pop()
-    if line:
-        blocks.append(" ".join(unescape("".join(line)).split()))
-    return "\n".join(b for b in blocks if b) if found else None
+            continue
+        path = path_id(at, value)
+        if path not in elements:
+            above = elements[at]
+            layout = above.layout and not above.aside and value.partition(".")[0] not in TEXT_TAGS
+            elements[path] = Element(at, value, above.depth + 1, aside, layout, place=len(children))
+        elements[path].repeated |= path in children
+        children.add(path)
+        stack.append((path, set()))
+    return blocks, elements
+
+
+def skeleton_of(elements: dict[int, Element]) -> int:
+    """A number for the set of paths at which a page has layout elements, what is inside asides left out."""
+    total = sum(path for path, e in elements.items() if e.layout and not e.aside) & (1 << 64) - 1
+    return total - (1 << 64) if total >> 63 else total
+
+
+class Wrapper:
+    """The elements of a template's pages by path."""
+
+    def __init__(self, elements: dict[int, Element]):
+        self.elements = elements
+        self.order = sorted(elements, key=lambda path: elements[path].depth)
+        pages = elements[ROOT].pages
+        self.fixed = {path for path, e in elements.items() if e.chars and e.low == e.high
+                      and e.pages >= max(TEMPLATE_PAGES, pages / 2)}
+        if all(path in self.fixed for path, e in elements.items() if e.chars):
+            self.fixed = set()
+        self.hidden = self.asides()
+
+    def sizes(self, hidden: set[int]) -> dict[int, int]:
+        """Characters of variable text in and below each element, without what is in ``hidden`` elements below it."""
+        found = {path: 0 if path in self.fixed else e.chars for path, e in self.elements.items()}
+        for path in reversed(self.order[1:]):
+            if path not in hidden:
+                found[self.elements[path].parent] += found[path]
+        return found
+
+    def asides(self) -> set[int]:
+        """The elements that are not main text."""
+        return {path for path, e in self.elements.items() if e.aside}
+
+    def visible(self, top: int) -> set[int]:
+        """``top`` and what is below it outside asides."""
+        found = {top}
+        for path in self.order:
+            if self.elements[path].parent in found and path not in self.hidden:
+                found.add(path)
+        return found
+
+    def main(self) -> int:
+        """The path of the element that holds the article."""
+        sizes = self.sizes(self.hidden)
+        found = [path for path in self.visible(ROOT) if self.elements[path].layout and sizes[path]]
+        if not found:
+            return ROOT
+        ranks = {path: name_rank(self.elements[path].label) for path in found}
+        rank = max(ranks.values())
+        if rank:
+            return max((p for p in found if ranks[p] == rank), key=lambda p: (sizes[p], -self.elements[p].depth))
+        return max((p for p in found if sizes[p] >= 0.7 * sizes[ROOT]), key=lambda p: self.elements[p].depth)
+
+    def slots(self) -> list[int]:
+        """The paths whose text is the pages' main text."""
+        return [path for path in self.visible(self.main()) if self.elements[path].chars and path not in self.fixed]
+
+    def expression(self) -> str:
+        """The wrapper as a regular expression over tags and text slots."""
+        below: dict[int, list[int]] = {}
+        for path in sorted(self.order, key=lambda p: self.elements[p].place):
+            below.setdefault(self.elements[path].parent, []).append(path)
+
+        def write(path: int) -> str:
+            e = self.elements[path]
+            inner = ("#text" if e.low != e.high else (e.low or "")[:40]) + "".join(map(write, below.get(path, [])))
+            optional = path != ROOT and e.pages < self.elements[e.parent].pages
+            return f"(<{e.label}>{inner}</>)" + ("*" if optional and e.repeated else "?" if optional else "+" if e.repeated else "")
+
+        return write(ROOT)
+
+
+def name_rank(label: str) -> int:
+    """How clearly an element's tag or names say that it holds the main text."""
+    tag, _, names = label.partition(".")
+    return 3 if tag == "article" else 2 if tag == "main" or names == "main" else 1 if MAIN_WORDS.search(names) else 0
+
+
+def infer_wrapper(pages: list[str]) -> Wrapper:
+    """The wrapper of a few pages of one template."""
+    merged: dict[int, Element] = {}
+    for page in dict.fromkeys(pages):
+        for path, element in read_page(page)[1].items():
+            if path in merged:
+                merged[path].add(element)
+            else:
+                merged[path] = element
+    return Wrapper(merged)
 
 
-def extract(html: str | None, host_path: list[str] | None) -> str:
-    """A page's main text by its host's wrapper, or by its own where that does not fit."""
+def main_element(wrapper: Wrapper) -> list[str]:
+    """The path of labels to the element that holds the article."""
+    labels, path = [], wrapper.main()
+    while path:
+        labels.append(wrapper.elements[path].label)
+        path = wrapper.elements[path].parent
+    return labels[::-1]
+
+
+def extract(html: str | None, wrapper: Wrapper | None = None) -> str:
+    """A page's main text by its template's wrapper, or by its own."""
     if not html:
         return ""
-    text = read_main(html, host_path) if host_path else None
-    if text is None:
-        path = main_element(read_page(html))
-        text = read_main(html, path) if path else ""
-    return text or ""
+    blocks, elements = read_page(html)
+    slots = set((wrapper or Wrapper(elements)).slots())
+    return "\n".join(text for path, text in blocks if path in slots)
 
 
 def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
-def infer_hosts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, path): where the article of each host's pages lies, from up to ``SAMPLE_PAGES`` pages per host.
+ELEMENT = "path bigint, parent bigint, label string, depth int, aside boolean, layout boolean, low string, high string, chars bigint"
+
+
+def infer_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """(host, skeleton, slots): the paths of main text for every template, from all of its pages."""
 
-    The pages are picked by hash with mergeable minima, so a host of any size needs no task of its own.
-    """
-    usable = pages.where(F.length(html).between(1, SAMPLE_CHARS)).select(
-        host_of(url).alias("host"), F.xxhash64(html).alias("draw"), F.col(html).alias("html"))
-    sample = (usable.groupBy("host", F.pmod("draw", F.lit(SAMPLE_PAGES)).alias("part"))
-              .agg(F.min_by("html", "draw").alias("html")))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, 1):
+            rows = []
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                elements = read_page(page)[1]
+                digest = int.from_bytes(blake2b(page.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+                rows += [(host, skeleton_of(elements), digest, path, e.parent, e.label, e.depth, e.aside, e.layout, e.low or "",
+                          e.high or "", e.chars) for path, e in elements.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = infer_wrapper(group.sort_values("part")["html"].tolist())
-        return pd.DataFrame({"host": group["host"].iloc[:1], "path": [json.dumps(main_element(wrapper))]})
+    text, big = pa.string(), pa.int64()
+    types = [text, big, big, big, big, text, pa.int32(), pa.bool_(), pa.bool_(), text, text, big]
+    names = ["host", "skeleton", "page", *(c.split()[0] for c in ELEMENT.split(", "))]
+    seen = (pages.where(F.length(html) > 0).select(F.coalesce(host_of(url), F.lit("")).alias("host"), html)
+            .mapInArrow(measure, f"host string, skeleton bigint, page bigint, {ELEMENT}"))
+    same = ["parent", "label", "depth", "aside", "layout"]
+    elements = seen.groupBy("host", "skeleton", "path").agg(
+        *(F.first(c).alias(c) for c in same), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.sum("chars").alias("chars"), F.approx_count_distinct("page").alias("pages"))
+    fields = ["path", *same, "low", "high", "chars", "pages"]
+    wrappers = elements.groupBy("host", "skeleton").agg(F.collect_list(F.struct(*fields)).alias("elements"))
 
-    return sample.groupBy("host").applyInPandas(infer, "host string, path string")
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = [Wrapper({e.pop("path"): Element(**e) for e in found.as_py()}).slots() for found in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(slots, pa.list_(pa.int64()))], ["host", "skeleton", "slots"])
+
+    return wrappers.mapInArrow(choose, "host string, skeleton bigint, slots array<bigint>")
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Per page: key, url, main text and its length in code points."""
-    paths = infer_hosts(pages, url, html).cache()
-    small = paths.count() <= BROADCAST_HOSTS
-    rows = pages.select(key, url, F.col(html).alias("__html"), F.coalesce(host_of(url), F.lit("")).alias("host"))
-    rows = rows.join(F.broadcast(paths) if small else paths, "host", "left").select(key, url, "__html", "path")
-    schema = rows.select(key, url).withColumn("text", F.lit("")).withColumn("n_chars", F.lit(0).cast("bigint")).schema
+    templates = infer_templates(pages, url, html).cache()
+    small = templates.count() <= BROADCAST_TEMPLATES
+    rows = pages.select(key, url, F.coalesce(host_of(url), F.lit("")).alias("host"), F.col(html).alias("__html"))
+    block = StructType([StructField("path", LongType()), StructField("text", StringType())])
+    schema = StructType([*rows.schema.fields[:3], StructField("skeleton", LongType()), StructField("blocks", ArrayType(block))])
+    blocks_type = pa.list_(pa.struct([("path", pa.int64()), ("text", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lru_cache(maxsize=10_000)(lambda path: json.loads(path))
-        for batch in batches:
-            texts = [extract(page.as_py(), known(path) if path else None)
-                     for page, path in zip(batch.column(2), batch.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()),
-                                              pa.array([*map(len, texts)], pa.int64())], schema.names)
-
-    return rows.mapInArrow(run, schema)
+        for batch in portions(batches, 3):
+            skeletons, found = [], []
+            for page in batch.column(3):
+                blocks, elements = read_page(page.as_py() or "")
+                skeletons.append(skeleton_of(elements))
+                found.append([{"path": path, "text": text} for path, text in blocks])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(skeletons, pa.int64()), pa.array(found, blocks_type)],
+                                             schema.names)
+
+    read = rows.mapInArrow(run, schema).join(F.broadcast(templates) if small else templates, ["host", "skeleton"], "left")
+    chosen = F.filter("blocks", lambda b: F.array_contains("slots", b["path"]))
+    text = F.coalesce(F.array_join(F.transform(chosen, lambda b: b["text"]), "\n"), F.lit(""))
+    return read.select(key, url, text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))

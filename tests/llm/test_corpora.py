@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.extraction import extract, infer_wrapper, main_element
+from millrace.llm.extraction import extract, extract_pages, infer_wrapper, main_element
 from millrace.llm.language import UNDETERMINED, LanguageModel, build_dictionaries
 from millrace.llm.sharding import first_map, measure, rebalance, shard_by_bytes, slot_totals
 from millrace.llm.toxicity import ToxicityModel, score_texts
@@ -85,6 +85,16 @@ def test_wrapper_generalises_over_pages():
     assert main_element(wrapper)[-1] == "article"
 
 
+def test_each_template_of_a_host_has_its_own_wrapper(spark):
+    # Made-up pages: many articles in div.content, and a few in section.long beside a small div.content box.
+    pages = [f"<body><div class=content><p>story {i}</p><p>Read on</p><h6>Printed by us</h6></div></body>" for i in range(40)]
+    pages += [f"<body><section class=long><p>{f'report {i} ' * 20}</p></section><div class=content>box</div></body>" for i in range(4)]
+    frame = spark.createDataFrame([(i, "http://a.example/x", p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in extract_pages(frame).collect()}
+    assert [texts[i] for i in range(40)] == [f"story {i}\nRead on" for i in range(40)]
+    assert all(f"report {i}" in texts[40 + i] for i in range(4))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_languages_of_held_out_documents(spark, scale):
     truth = {r["doc_id"]: r for r in spark.read.parquet(f"{folder(scale)}/documents.parquet").collect()}
