@@ -32,6 +32,8 @@ from millrace.llm.text_arrays import portions
 BROADCAST_TEMPLATES = 20_000
 # Text is taken for the template's own if at least so many different pages repeat it.
 TEMPLATE_PAGES = 3
+# The share of the variable text from which on an element counts as holding nearly all of it.
+SIMILAR = 0.9
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|$)"
@@ -206,16 +208,17 @@ class Wrapper:
         return found
 
     def main(self) -> int:
-        """The path of the element that holds the article."""
+        """The path of the element that holds the article.
+
+        That is the smallest layout element with all variable text outside asides. A name decides only
+        between elements that hold nearly as much.
+        """
         sizes = self.sizes(self.hidden)
-        found = [path for path in self.visible(ROOT) if self.elements[path].layout and sizes[path]]
-        if not found:
-            return ROOT
-        ranks = {path: name_rank(self.elements[path].label) for path in found}
-        rank = max(ranks.values())
-        if rank:
-            return max((p for p in found if ranks[p] == rank), key=lambda p: (sizes[p], -self.elements[p].depth))
-        return max((p for p in found if sizes[p] >= 0.7 * sizes[ROOT]), key=lambda p: self.elements[p].depth)
+        found = [path for path in self.visible(ROOT) if self.elements[path].layout and sizes[path] >= SIMILAR * sizes[ROOT]]
+        named = max(found, key=lambda p: (name_rank(self.elements[p].label), sizes[p], self.elements[p].depth))
+        if name_rank(self.elements[named].label):
+            return named
+        return max((p for p in found if sizes[p] == sizes[ROOT]), key=lambda p: self.elements[p].depth)
 
     def slots(self) -> list[int]:
         """The paths whose text is the pages' main text."""

@@ -85,6 +85,16 @@ def test_wrapper_generalises_over_pages():
     assert main_element(wrapper)[-1] == "article"
 
 
+def test_main_text_is_whole_without_telling_names():
+    # Made-up pages.
+    body = "<h1{}>Title</h1><p>first part of it</p><p>second part of it</p><ul><li>a point</ul><blockquote>a quote</blockquote>"
+    whole = "Title\nfirst part of it\nsecond part of it\na point\na quote"
+    assert extract(f"<body>{body.format('')}</body>") == whole
+    assert extract(f"<body><div>{body.format(' class=post-title')}</div></body>") == whole
+    teasers = "<article class=card>one</article><article class=card>two</article>"
+    assert extract(f"<body><main>{body.format('')}{teasers}</main></body>") == f"{whole}\none\ntwo"
+
+
 def test_each_template_of_a_host_has_its_own_wrapper(spark):
     # Made-up pages: many articles in div.content, and a few in section.long beside a small div.content box.
     pages = [f"<body><div class=content><p>story {i}</p><p>Read on</p><h6>Printed by us</h6></div></body>" for i in range(40)]
