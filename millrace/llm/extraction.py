@@ -34,6 +34,8 @@ BROADCAST_TEMPLATES = 20_000
 TEMPLATE_PAGES = 3
 # The share of the variable text from which on an element counts as holding nearly all of it.
 SIMILAR = 0.9
+# An aside by name is main text if it holds more than so many times the text outside all asides.
+MOST = 3
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|$)"
@@ -50,6 +52,7 @@ CONTAINERS = frozenset("ul ol dl table tbody thead body html article section mai
 TEXT_TAGS = frozenset("""p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption colgroup thead tbody tfoot tr td th pre
 blockquote figure figcaption picture video audio object canvas map address details summary label legend option""".split())
 ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog fieldset".split())
+NEVER_MAIN = frozenset("nav header footer aside button menu".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[-_ ])(?:nav|navigation|navbar|menu|header|masthead|footer|sidebar|aside|ads?|advert\w*|banner|promo\w*|sponsor\w*"
     r"|cookies?|consent|notices?|alert|newsletter|subscribe|subscription|share|sharing|social|related|recommended|comments?"
@@ -63,7 +66,8 @@ def label_of(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label (tag and names without digits), and whether its names say it is not main text."""
     names = " ".join("".join(m) for m in ATTRIBUTES.findall(attributes)) if attributes else ""
     names = " ".join(sorted({re.sub(r"\d+", "", n) for n in names.lower().split()}))
-    return f"{tag}.{names}" if names else tag, tag in ASIDE_TAGS or bool(names and ASIDE_WORDS.search(names))
+    aside = tag in ASIDE_TAGS or tag not in ("html", "body") and bool(names and ASIDE_WORDS.search(names))
+    return f"{tag}.{names}" if names else tag, aside
 
 
 def events(html: str) -> Iterator[tuple[str, str | bool, bool]]:
@@ -160,7 +164,7 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], dict[int, Element]]:
         path = path_id(at, value)
         if path not in elements:
             above = elements[at]
-            layout = above.layout and not above.aside and value.partition(".")[0] not in TEXT_TAGS
+            layout = above.layout and value.partition(".")[0] not in TEXT_TAGS | NEVER_MAIN
             elements[path] = Element(at, value, above.depth + 1, aside, layout, place=len(children))
         elements[path].repeated |= path in children
         children.add(path)
@@ -169,8 +173,8 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], dict[int, Element]]:
 
 
 def skeleton_of(elements: dict[int, Element]) -> int:
-    """A number for the set of paths at which a page has layout elements, what is inside asides left out."""
-    total = sum(path for path, e in elements.items() if e.layout and not e.aside) & (1 << 64) - 1
+    """A number for the set of paths at which a page has layout elements."""
+    total = sum(path for path, e in elements.items() if e.layout) & (1 << 64) - 1
     return total - (1 << 64) if total >> 63 else total
 
 
@@ -196,8 +200,19 @@ class Wrapper:
         return found
 
     def asides(self) -> set[int]:
-        """The elements that are not main text."""
-        return {path for path, e in self.elements.items() if e.aside}
+        """The elements that are not main text.
+
+        An element that only its name or a form tag makes an aside is none if it holds most of the text,
+        as a page-wide form or a wrapper named after its fixed header does.
+        """
+        hidden = {path for path, e in self.elements.items() if e.aside}
+        certain = {path for path in hidden if self.elements[path].label.partition(".")[0] in NEVER_MAIN}
+        whole = self.sizes(certain)
+        for path in sorted(hidden - certain, key=lambda p: (-whole[p], self.elements[p].depth)):
+            if whole[path] <= MOST * self.sizes(hidden)[ROOT]:
+                break
+            hidden.remove(path)
+        return hidden
 
     def visible(self, top: int) -> set[int]:
         """``top`` and what is below it outside asides."""

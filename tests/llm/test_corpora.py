@@ -95,6 +95,14 @@ def test_main_text_is_whole_without_telling_names():
     assert extract(f"<body><main>{body.format('')}{teasers}</main></body>") == f"{whole}\none\ntwo"
 
 
+def test_wrappers_named_like_asides_keep_their_text():
+    # Made-up pages.
+    inner = "<div class=sidebar>links</div><div><h1>Title</h1><p>the article itself</p></div><div class=comments>a long reply to it</div>"
+    for start, end in (("<body class='single has-sidebar'>", "</body>"), ("<body><div class='page header-fixed'>", "</div></body>"),
+                       ("<body><form id=aspnetForm>", "</form></body>"), ("<body><form><div class='page header-fixed'>", "</div></form></body>")):
+        assert extract(start + inner + end) == "Title\nthe article itself"
+
+
 def test_each_template_of_a_host_has_its_own_wrapper(spark):
     # Made-up pages: many articles in div.content, and a few in section.long beside a small div.content box.
     pages = [f"<body><div class=content><p>story {i}</p><p>Read on</p><h6>Printed by us</h6></div></body>" for i in range(40)]
