@@ -3,9 +3,9 @@
 Words are canonicalised first: a number, a unit after a number and a name inside a sentence become
 typed placeholders, every other word its lower-case form without punctuation. Windows of these
 templates are hash-joined between benchmark and documents, window by window. Hits of one document and
-item at the same distance belong to one occurrence; it counts if it covers enough of the item and if
-every exchanged value was exchanged for the same new one throughout, as a re-parameterised question
-does and a chance likeness does not.
+item at about the same distance belong to one occurrence; it counts if it covers enough of the item and
+if every exchanged value was exchanged for the same new one throughout, as a re-parameterised question
+does and a chance likeness does not. Windows copied with all their values need no such check.
 
 NULL and blank texts hold no windows. An item shorter than a window matches texts that consist of it
 alone. Windows with fewer than half literal words are ignored on both sides.
@@ -29,6 +29,10 @@ WINDOW_WORDS = 8
 MIN_LITERALS = 4
 MIN_WORDS = 13
 FILTER_BITS = 22
+# So many neighbouring names at most make one placeholder.
+NAME_WORDS = 4
+# Hits of one occurrence may lie so many words apart where words were added or left out.
+DRIFT = 4
 BROADCAST_WINDOWS = 1_000_000
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (11, 12, 13))
 # Measures and currencies whose exchange does not make a new question.
@@ -64,7 +68,10 @@ UNIT_HASHES = _unit_hashes()
 
 
 def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Canonical words of all texts as hashes or placeholders, their spans, and each text's first word."""
+    """Canonical words of all texts as hashes or placeholders, their spans, and each text's first word.
+
+    Neighbouring names share a placeholder, so a name may be exchanged for one with more words.
+    """
     lower, inside, begin, end, first = _plain_words(data, offsets)
     words = word_hashes(lower, begin, end, inside)
     if not len(words):
@@ -79,8 +86,12 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     stops = np.append(0, np.cumsum(_STOP[data]))
     fresh = np.append(True, stops[begin[1:]] > stops[end[:-1]])
     fresh[first[:-1][first[:-1] < len(words)]] = True
-    words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital & ~fresh, NAME, words)))
-    return words, begin, end, first
+    name = capital & ~fresh & ~number & ~unit
+    place = np.arange(len(words))
+    run = place - np.maximum.accumulate(np.where(name & np.append(False, name[:-1]), 0, place))
+    kept = np.flatnonzero(~name | (run % NAME_WORDS == 0))
+    words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words)))
+    return words[kept], begin[kept], end[np.append(kept[1:], len(words)) - 1], np.searchsorted(kept, first)
 
 
 def windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = None) -> DataFrame:
@@ -115,7 +126,7 @@ def windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = N
                     found.append(int(hashes[hit].astype(np.int64)))
                     places.append(at - int(first[text_no]))
                     sizes.append(last - at)
-                    slots.append([part[begin[i]:end[i]].tobytes().decode("utf-8", "replace") for i in open_])
+                    slots.append([" ".join(part[begin[i]:end[i]].tobytes().decode("utf-8", "replace").split()) for i in open_])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.int64()),
                  pa.array(places, pa.int32()), pa.array(sizes, pa.int32()), pa.array(slots, pa.list_(pa.string()))], schema.names)
@@ -134,17 +145,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     small = asked.count() <= BROADCAST_WINDOWS
     hits = windows(docs, key, text, wanted).drop("words").join(F.broadcast(asked) if small else asked, "window")
 
-    spot = [key, item, (F.col("place") - F.col("item_place")).alias("distance")]
+    # Hits are put together at one distance, and also in two overlapping rows of ranges of distances.
+    distance = F.col("place") - F.col("item_place")
+    ranges = [F.struct(F.lit(n).alias("kind"), F.floor((distance + shift) / width).alias("at"))
+              for n, (shift, width) in enumerate([(0, 1), (0, 2 * DRIFT), (DRIFT, 2 * DRIFT)])]
+    hits = hits.withColumn("spot", F.explode(F.array(*ranges)))
+    spot = [key, item, "spot"]
     pairs = F.arrays_zip("asked", "slots")
-    matched = hits.groupBy(*spot).agg(F.collect_set(F.struct("item_place", "words")).alias("places"), F.flatten(F.collect_set(pairs)).alias("pairs"))
+    here = F.struct("item_place", "words")
+    matched = hits.groupBy(*spot).agg(F.collect_set(here).alias("places"), F.flatten(F.collect_set(pairs)).alias("pairs"),
+                                      F.collect_set(F.when(F.col("asked") == F.col("slots"), here)).alias("same_places"))
     lengths = asked.groupBy(item).agg(F.max(F.col("item_place") + F.col("words")).alias("item_words"))
-    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["item_place"], p["item_place"] + p["words"] - 1)))))
+
+    def covered(places: str) -> F.Column:
+        words = F.transform(places, lambda p: F.sequence(p["item_place"], p["item_place"] + p["words"] - 1))
+        return F.size(F.array_distinct(F.flatten(words)))
+
     values = F.array_distinct("pairs")
     consistent = F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["asked"])))
     changed = F.exists(values, lambda v: v["asked"] != v["slots"])
     return (matched.join(F.broadcast(lengths) if small else lengths, item)
-            .select(key, item, covered.alias("matched_words"), "item_words", consistent.alias("consistent"), changed.alias("exchanged"))
-            .where(F.col("consistent") & (F.col("matched_words") >= F.least(F.lit(MIN_WORDS), "item_words")))
+            # Where values were exchanged inconsistently, only the windows copied with their values count.
+            .select(key, item, F.when(consistent, covered("places")).otherwise(covered("same_places")).alias("matched_words"),
+                    "item_words", changed.alias("exchanged"))
+            .where(F.col("matched_words") >= F.least(F.lit(MIN_WORDS), "item_words"))
             .groupBy(key, item).agg(F.max("matched_words").alias("matched_words"), F.first("item_words").alias("item_words"),
                                     F.min("exchanged").alias("exchanged")))
 

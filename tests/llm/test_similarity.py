@@ -119,3 +119,14 @@ def test_leaks_with_exchanged_values(spark):
     found = {(r["doc_id"], r["item_id"]): r["exchanged"] for r in find_leaks(docs, benchmark).collect()}
     assert found == {(1, 1): False, (2, 1): True, (6, 2): False}
     assert {r["doc_id"] for r in remove_leaks(docs, benchmark).collect()} == {3, 4, 5, 7, 8, 9}
+
+
+def test_leaks_with_one_edited_value_or_longer_names(spark):
+    # Made-up benchmark questions and documents that quote them.
+    copied = ("In the morning old Anna carried 12 baskets up the hill and then she sat down under a tree to rest for a while "
+              "before the long way home with Anna as the last one in line.")
+    named = "So then Anna gave her ball to the boy and Anna took his kite and then Anna ran off to the far end."
+    benchmark = spark.createDataFrame([(1, copied), (2, named)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, copied.replace("with Anna", "with Paula")), (2, named.replace("Anna", "Mary Ann"))],
+                                 "doc_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2)}
