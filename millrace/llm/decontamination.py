@@ -7,8 +7,9 @@ item at about the same distance belong to one occurrence; it counts if it covers
 if every exchanged value was exchanged for the same new one throughout, as a re-parameterised question
 does and a chance likeness does not. Windows copied with all their values need no such check.
 
-NULL and blank texts hold no windows. An item shorter than a window matches texts that consist of it
-alone. Windows with fewer than half literal words are ignored on both sides.
+Windows with fewer than half literal words are joined on their exact words, numbers and names included.
+So are items shorter than a window, wherever they stand in a text. An item of fewer than four words is an
+everyday phrase and matches only texts that consist of it alone. NULL and blank texts hold no windows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from millrace.llm.members import rows_without
-from millrace.llm.text_arrays import shingle_hashes, slices, spans, text_bytes, word_hashes
+from millrace.llm.text_arrays import mix, shingle_hashes, slices, spans, text_bytes, word_hashes
 from millrace.session import scratch_folder
 
 WINDOW_WORDS = 8
@@ -67,15 +68,15 @@ def _unit_hashes() -> np.ndarray:
 UNIT_HASHES = _unit_hashes()
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Canonical words of all texts as hashes or placeholders, their spans, and each text's first word.
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Canonical words of all texts as hashes or placeholders, hashes of what they stand for, their spans, and each text's first word.
 
     Neighbouring names share a placeholder, so a name may be exchanged for one with more words.
     """
     lower, inside, begin, end, first = _plain_words(data, offsets)
     words = word_hashes(lower, begin, end, inside)
     if not len(words):
-        return words, begin, end, first
+        return words, words, begin, end, first
     number = _DIGIT[data[begin]]
     after_number = np.append(False, number[:-1])
     after_number[first[:-1][first[:-1] < len(words)]] = False
@@ -90,15 +91,17 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     place = np.arange(len(words))
     run = place - np.maximum.accumulate(np.where(name & np.append(False, name[:-1]), 0, place))
     kept = np.flatnonzero(~name | (run % NAME_WORDS == 0))
+    exact = np.add.reduceat(mix(words + run.astype(np.uint64)), kept)
     words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words)))
-    return words[kept], begin[kept], end[np.append(kept[1:], len(words)) - 1], np.searchsorted(kept, first)
+    return words[kept], exact, begin[kept], end[np.append(kept[1:], len(words)) - 1], np.searchsorted(kept, first)
 
 
-def windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows (key, window, place, words, slots) of all texts; only those that may be ``wanted``, if given.
+def windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """Windows (key, window, place, words, slots) of all texts; only those that may be ``wanted``, if given.
 
     ``wanted`` is a bit table over the upper bits of window hashes. ``slots`` holds the values behind
-    the placeholders, in order.
+    the placeholders, in order. Exact windows of the shorter ``sizes`` are added; without ``sizes``, one
+    for each text that is itself so short.
     """
     schema = StructType([StructField(key, texts.schema[key].dataType), StructField("window", LongType()),
                          StructField("place", IntegerType()), StructField("words", IntegerType()),
@@ -108,28 +111,39 @@ def windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            rows, found, places, sizes, slots = [], [], [], [], []
+            rows, found, places, lengths, slots = [], [], [], [], []
             for start, stop in slices(offsets):
                 part, inner = data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start]
-                words, begin, end, first = templates(part, inner)
-                hashes, runs = shingle_hashes(words, first, WINDOW_WORDS)
-                keep = np.ones(len(hashes), bool) if wanted is None else wanted[hashes >> np.uint64(64 - FILTER_BITS)]
-                hits = np.flatnonzero(keep)
-                owner = np.searchsorted(runs, hits, side="right") - 1
-                for hit, text_no in zip(hits.tolist(), owner.tolist()):
-                    at = int(first[text_no]) + hit - int(runs[text_no])
-                    last = min(at + WINDOW_WORDS, int(first[text_no + 1]))
-                    open_ = [i for i in range(at, last) if words[i] < low]
-                    if last - at - len(open_) < min(MIN_LITERALS, last - at):
-                        continue
-                    rows.append(start + text_no)
-                    found.append(int(hashes[hit].astype(np.int64)))
-                    places.append(at - int(first[text_no]))
-                    sizes.append(last - at)
-                    slots.append([" ".join(part[begin[i]:end[i]].tobytes().decode("utf-8", "replace").split()) for i in open_])
+                words, exact, begin, end, first = templates(part, inner)
+                opened = np.append(0, np.cumsum(words < low))
+                for size in [WINDOW_WORDS, *(range(MIN_LITERALS, WINDOW_WORDS) if sizes is None else sizes)]:
+                    hashes, runs = shingle_hashes(exact, first, size)
+                    owner = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+                    at = first[:-1][owner] + np.arange(len(hashes)) - runs[:-1][owner]
+                    last = np.minimum(at + size, first[1:][owner])
+                    hashes = mix(hashes + np.uint64(size))
+                    if size == WINDOW_WORDS:
+                        literals = last - at - (opened[last] - opened[at])
+                        alike = literals >= np.minimum(MIN_LITERALS, last - at)
+                        hashes = np.where(alike, shingle_hashes(words, first, size)[0], hashes)
+                        keep = np.ones(len(hashes), bool)
+                    else:
+                        keep = last - at == size
+                        if sizes is None:
+                            keep &= np.diff(first)[owner] == size
+                    if wanted is not None:
+                        keep &= wanted[hashes >> np.uint64(64 - FILTER_BITS)]
+                    for hit in np.flatnonzero(keep).tolist():
+                        a, b, text_no = int(at[hit]), int(last[hit]), int(owner[hit])
+                        rows.append(start + text_no)
+                        found.append(int(hashes[hit].astype(np.int64)))
+                        places.append(a - int(first[text_no]))
+                        lengths.append(b - a)
+                        slots.append([" ".join(part[begin[i]:end[i]].tobytes().decode("utf-8", "replace").split())
+                                      for i in range(a, b) if words[i] < low])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.int64()),
-                 pa.array(places, pa.int32()), pa.array(sizes, pa.int32()), pa.array(slots, pa.list_(pa.string()))], schema.names)
+                 pa.array(places, pa.int32()), pa.array(lengths, pa.int32()), pa.array(slots, pa.list_(pa.string()))], schema.names)
 
     return texts.select(key, F.col(text).alias("__text")).mapInArrow(run, schema)
 
@@ -143,7 +157,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[[row[0] for row in asked.select(prefix).distinct().toLocalIterator()]] = True
     small = asked.count() <= BROADCAST_WINDOWS
-    hits = windows(docs, key, text, wanted).drop("words").join(F.broadcast(asked) if small else asked, "window")
+    sizes = sorted(row[0] for row in asked.where(F.col("words").between(MIN_LITERALS, WINDOW_WORDS - 1)).select("words").distinct().collect())
+    hits = windows(docs, key, text, wanted, sizes).drop("words").join(F.broadcast(asked) if small else asked, "window")
 
     # Hits are put together at one distance, and also in two overlapping rows of ranges of distances.
     distance = F.col("place") - F.col("item_place")

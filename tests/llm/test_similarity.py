@@ -130,3 +130,13 @@ def test_leaks_with_one_edited_value_or_longer_names(spark):
     docs = spark.createDataFrame([(1, copied.replace("with Anna", "with Paula")), (2, named.replace("Anna", "Mary Ann"))],
                                  "doc_id bigint, text string")
     assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2)}
+
+
+def test_leaks_of_short_items_and_items_full_of_numbers(spark):
+    # Made-up benchmark questions and documents that quote them.
+    items = ["Calculate 12 + 7 * 3 - 5 + 40 / 8 - 6 + 9 * 2 - 11 + 31", "Who painted the blue ceiling?", "Add 3 and 4 and 5 and 6 and 7"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    docs = spark.createDataFrame([*enumerate([f"Some words before. {i} And some words after it." for i in items]),
+                                  (3, items[0].replace("12", "13").replace("40", "41")), (4, "Who painted the blue door?")],
+                                 "doc_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
