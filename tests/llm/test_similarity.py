@@ -58,6 +58,17 @@ def test_every_similar_pair_is_in_one_class(spark, texts):
     assert kept == {r["class_id"] for r in rows.values()}
 
 
+def test_repeated_and_missing_keys(spark):
+    draw = random.Random(6)
+    one, other, third = (text_of(draw, 80) for _ in range(3))
+    rows = [(1, one), (1, one), (2, other), (2, third), (None, other), (None, text_of(draw, 80)), ((1 << 60) + 1, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = sorted((r["doc_id"] or 0, r["class_id"] or 0, r["copies"]) for r in near_duplicates(docs).collect())
+    assert found == [(0, 0, 1), (0, 2, 2), (1, 1, 2), (1, 1, 2), (2, 2, 2), (2, 2, 2), ((1 << 60) + 1, 2, 2)]
+    kept = [tuple(r) for r in keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+
+
 def test_join_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
