@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (bpe, decontamination, extraction, fingerprints, jaccard_join, language, sharding, token_counts,
+from millrace.llm import (bpe, decontamination, extraction, fingerprints, jaccard_join, language, quality, sharding, token_counts,
                           toxicity, warc)
 from millrace.session import configure
 
@@ -70,3 +70,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to, with its copies and links."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    held_out = language.key_fold("doc_id", 3) == 1
+    scored = quality.learn_and_score(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
