@@ -6,6 +6,9 @@ links every node and its smaller neighbours to the smallest of them. Both keep c
 need only a minimum per node (combined before any shuffle) and one join, and settle in a number of
 rounds that grows with the logarithm of the longest path. The rewritten links replace the old ones in
 a reliable checkpoint each round, so lineage stays short and a lost executor costs one round at most.
+
+A node may have a large share of all links. Nodes with more than a thousandth of them, of which there are
+2000 at most, get their minimum by broadcast, so that their links stay spread over all tasks.
 """
 
 from __future__ import annotations
@@ -16,17 +19,29 @@ from pyspark.sql import functions as F
 from millrace.session import checkpoint_root
 
 
-def _link_larger_neighbours(links: DataFrame) -> DataFrame:
+HEAVY_SHARE = 1000
+
+
+def _join_least(rows: DataFrame, least: DataFrame, node: str, links: int) -> DataFrame:
+    """``rows`` with the ``least`` neighbour of their ``node``; ``least`` also counts each node's links."""
+    heavy = F.broadcast(least.where(F.col("links") > links // HEAVY_SHARE).drop("links"))
+    return (rows.join(heavy, node, "left_anti").join(least.drop("links"), node)
+            .unionByName(rows.join(heavy, node)))
+
+
+def _link_larger_neighbours(links: DataFrame, count: int) -> DataFrame:
     both = links.union(links.select("low", "high").toDF("high", "low")).toDF("node", "other")
-    least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-    return (both.where(F.col("other") > F.col("node")).join(least, "node")
+    least = (both.groupBy("node").agg(F.min("other").alias("least"), F.count(F.lit(1)).alias("links"))
+             .withColumn("least", F.least("node", "least")))
+    return (_join_least(both.where(F.col("other") > F.col("node")), least, "node", count)
             .select(F.col("other").alias("high"), F.col("least").alias("low")))
 
 
-def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").where(F.col("low") > F.col("least")).select("low", "least").toDF("high", "low")
-    return moved.union(least).distinct()
+def _link_smaller_neighbours(links: DataFrame, count: int) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("links"))
+    moved = (_join_least(links, least, "high", count).where(F.col("low") > F.col("least"))
+             .select(F.col("low").alias("high"), F.col("least").alias("low")))
+    return moved.union(least.select("high", "least")).distinct()
 
 
 def components_of_links(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -39,13 +54,14 @@ def components_of_links(links: DataFrame, left: str, right: str) -> DataFrame:
     links = (links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull()).where("high > low").distinct()
              .checkpoint(eager=True))
-    seen = None
+    seen, count = None, links.count()
     while True:
-        links = _link_smaller_neighbours(_link_larger_neighbours(links)).checkpoint(eager=True)
+        # The links in between are as many as before, so the count also bounds their heavy nodes.
+        links = _link_smaller_neighbours(_link_larger_neighbours(links, count), count).checkpoint(eager=True)
         state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
         if state == seen:
             break
-        seen = state
+        seen, count = state, state[0]
     roots = links.select("low").distinct().select("low", "low")
     return links.select("high", "low").union(roots).toDF("node", "component")
 
