@@ -29,6 +29,11 @@ def rows_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return _marked(rows, keys, key).where("__maybe").drop("__maybe").join(keys, key, "left_semi").select(rows.columns)
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined to ``few`` on ``key``, where few rows find a partner."""
+    return _marked(rows, few, key).where("__maybe").drop("__maybe").join(few, key)
+
+
 def rows_without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``keys`` (one column ``key``), those with a NULL key included."""
     marked = _marked(rows, keys, key)
