@@ -7,8 +7,8 @@ need only a minimum per node (combined before any shuffle) and one join, and set
 rounds that grows with the logarithm of the longest path. The rewritten links replace the old ones in
 a reliable checkpoint each round, so lineage stays short and a lost executor costs one round at most.
 
-A node may have a large share of all links. Nodes with more than a thousandth of them, of which there are
-2000 at most, get their minimum by broadcast, so that their links stay spread over all tasks.
+A node may have a large share of all links. The links of such nodes, of which there are 200 at most, are
+dealt to many tasks, and each of these gets the node's minimum.
 """
 
 from __future__ import annotations
@@ -18,30 +18,43 @@ from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root
 
+# A node is heavy with more than this part of all links, and more than this many.
+HEAVY_PART, HEAVY_LINKS = 100, 100
 
-HEAVY_SHARE = 1000
 
+def _join_least(rows: DataFrame, least: DataFrame, node: str, other: str, heavy: list[int]) -> DataFrame:
+    """``rows`` with the ``least`` neighbour of their ``node``."""
+    if not heavy:
+        return rows.join(least, node)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_heavy = F.col(node).isin(heavy)
+    dealt = rows.withColumn("part", F.when(is_heavy, F.pmod(F.xxhash64(other), F.lit(parts))).otherwise(0).cast("int"))
+    copies = F.when(is_heavy, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(least.withColumn("part", F.explode(copies)), [node, "part"]).drop("part")
 
-def _join_least(rows: DataFrame, least: DataFrame, node: str, links: int) -> DataFrame:
-    """``rows`` with the ``least`` neighbour of their ``node``; ``least`` also counts each node's links."""
-    heavy = F.broadcast(least.where(F.col("links") > links // HEAVY_SHARE).drop("links"))
-    return (rows.join(heavy, node, "left_anti").join(least.drop("links"), node)
-            .unionByName(rows.join(heavy, node)))
 
-
-def _link_larger_neighbours(links: DataFrame, count: int) -> DataFrame:
+def _link_larger_neighbours(links: DataFrame, heavy: list[int]) -> DataFrame:
     both = links.union(links.select("low", "high").toDF("high", "low")).toDF("node", "other")
-    least = (both.groupBy("node").agg(F.min("other").alias("least"), F.count(F.lit(1)).alias("links"))
-             .withColumn("least", F.least("node", "least")))
-    return (_join_least(both.where(F.col("other") > F.col("node")), least, "node", count)
+    least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+    return (_join_least(both.where(F.col("other") > F.col("node")), least, "node", "other", heavy)
             .select(F.col("other").alias("high"), F.col("least").alias("low")))
 
 
-def _link_smaller_neighbours(links: DataFrame, count: int) -> DataFrame:
-    least = links.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("links"))
-    moved = (_join_least(links, least, "high", count).where(F.col("low") > F.col("least"))
+def _link_smaller_neighbours(links: DataFrame, heavy: list[int]) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = (_join_least(links, least, "high", "low", heavy).where(F.col("low") > F.col("least"))
              .select(F.col("low").alias("high"), F.col("least").alias("low")))
-    return moved.union(least.select("high", "least")).distinct()
+    return moved.union(least).distinct()
+
+
+def _state(links: DataFrame, count: int) -> tuple[int, int, list[int]]:
+    """The number of links, a hash of them all, and the nodes with a large part of about ``count`` links."""
+    # A link's hash counts at one of its ends only.
+    ends = links.select(F.col("high").alias("node"), F.xxhash64("high", "low").alias("hash")).union(links.select("low", F.lit(None)))
+    degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("links"), F.bit_xor("hash").alias("hash"))
+    large = F.col("links") > max(count // HEAVY_PART, HEAVY_LINKS)
+    found = degrees.agg(F.sum("links"), F.bit_xor("hash"), F.collect_list(F.when(large, F.col("node")))).first()
+    return (found[0] or 0) // 2, found[1], sorted(found[2])
 
 
 def components_of_links(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -54,14 +67,13 @@ def components_of_links(links: DataFrame, left: str, right: str) -> DataFrame:
     links = (links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull()).where("high > low").distinct()
              .checkpoint(eager=True))
-    seen, count = None, links.count()
-    while True:
-        # The links in between are as many as before, so the count also bounds their heavy nodes.
-        links = _link_smaller_neighbours(_link_larger_neighbours(links, count), count).checkpoint(eager=True)
-        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == seen:
+    count, seen, heavy = _state(links, links.count())
+    while count:
+        links = _link_smaller_neighbours(_link_larger_neighbours(links, heavy), heavy).checkpoint(eager=True)
+        before = count, seen
+        count, seen, heavy = _state(links, count)
+        if (count, seen) == before:
             break
-        seen, count = state, state[0]
     roots = links.select("low").distinct().select("low", "low")
     return links.select("high", "low").union(roots).toDF("node", "component")
 

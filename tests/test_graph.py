@@ -32,3 +32,9 @@ def test_long_chains_in_any_order_of_ids(spark, order):
 
 def test_no_links_at_all(spark):
     assert components_of_links(spark.createDataFrame([], "a bigint, b bigint"), "a", "b").count() == 0
+
+
+def test_node_with_a_large_share_of_all_links(spark):
+    links = [(5000, i) for i in range(1500)] + [(i, i + 1) for i in range(9000, 9200)]
+    got = {r["node"]: r["component"] for r in components_of_links(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b").collect()}
+    assert got == dict.fromkeys([*range(1500), 5000], 0) | dict.fromkeys(range(9000, 9201), 9000)
