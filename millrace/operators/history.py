@@ -16,13 +16,13 @@ Two ways of computing the same result are offered:
   one window pass per key. It relies on the fact that after a key appears in a snapshot its
   open version always carries that row's hash, so "changed" simply means "differs from the
   key's previous appearance". Each window partition holds one key's appearances, at most one
-  per snapshot (repeats and conflicts are settled before by a mergeable aggregate), so no
+  per snapshot (repeats and colliding rows are settled before by a mergeable aggregate), so no
   partition grows with the data.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,6 @@ class HistorySpec:
     carried: tuple[str, ...]          # further columns copied from the opening row
     source_time: str = "updated_at"   # parsed source time that opens and closes versions
     order_col: str = "extract_id"     # order in which snapshots are applied
-    on_conflict: str = "error"        # a key twice in one snapshot: "error", or "latest" to keep one row
 
     @property
     def row_columns(self) -> tuple[str, ...]:
@@ -70,46 +69,21 @@ PRODUCT_HISTORY = HistorySpec(
 )
 
 
-def _conflict_message(spec: HistorySpec) -> Column:
-    return F.lit(f"{spec.entity}: a {spec.key} is NULL or occurs twice in one snapshot with different values")
-
-
-def tolerant(spec: HistorySpec) -> HistorySpec:
-    """``spec`` resolving conflicting rows of a key within one snapshot instead of failing."""
-    return replace(spec, on_conflict="latest")
-
-
-def conflict_rank(spec: HistorySpec) -> list[Column]:
-    """Preference among conflicting rows of one key in one snapshot: latest source time, then the
-    greatest fingerprint, then the greatest carried values (NULL least)."""
-    others = [c for c in spec.carried if c not in (spec.source_time, spec.order_col)]
-    return [F.col(spec.source_time).desc_nulls_last(), F.col("scd_hash").desc()] + [F.col(c).desc_nulls_last() for c in others]
-
-
 def snapshot_rows(bronze: DataFrame, spec: HistorySpec) -> DataFrame:
-    """One row per key and snapshot in history layout, with ``scd_hash``.
+    """One row per key and snapshot in history layout, with ``scd_hash``; rows without a key are left out.
 
-    Exact repeats count once. A key held by several different rows of one snapshot fails the job
-    (``on_conflict="error"``) or keeps its preferred row (``"latest"``, see :func:`conflict_rank`).
-    Both are decided by one aggregate per ``(key, snapshot)`` whose partial (map-side) stage merges
-    a key's rows wherever they sit, so even a key repeated across a third of the input never
-    gathers in one task.
+    Of several rows for a key in one snapshot the one with the latest source time counts, then the
+    greatest fingerprint, then the greatest other carried and tracked values (NULL least). That is one
+    aggregate per ``(key, snapshot)`` whose partial (map-side) stage merges a key's rows wherever they
+    sit, so even a key repeated across a third of the input never gathers in one task. Picks of parts of
+    a snapshot can be picked from again and give the pick of the whole.
     """
-    if spec.on_conflict not in ("error", "latest"):
-        raise ValueError(f"unknown conflict policy {spec.on_conflict!r}")
     key, order = spec.key, spec.order_col
-    rows = with_hash(bronze.select(*spec.row_columns).distinct(), spec)
+    rows = with_hash(bronze.select(*spec.row_columns), spec).where(F.col(key).isNotNull())
     others = [c for c in spec.carried if c not in (spec.source_time, order)]
-    # Greatest first: source time, fingerprint, other carried values (NULL least), then the rest.
-    ranked = F.struct(*[F.col(c).alias(f"_rank{i}") for i, c in enumerate([spec.source_time, "scd_hash", *others])],
-                      *[F.col(c) for c in spec.row_columns if c not in (key, order)], F.col("scd_hash"))
-    picked = rows.groupBy(key, order).agg(F.max(ranked).alias("_row"), F.count(F.lit(1)).alias("_n"))
-    fingerprint = F.col("_row.scd_hash")
-    if spec.on_conflict == "error":
-        fingerprint = (F.when((F.col("_n") > 1) | F.col(key).isNull(), F.raise_error(_conflict_message(spec)))
-                       .otherwise(fingerprint))
-    return picked.select(*[F.col(c) if c in (key, order) else F.col(f"_row.{c}").alias(c) for c in spec.row_columns],
-                         fingerprint.alias("scd_hash"))
+    ranked = F.struct(*[F.col(c) for c in (spec.source_time, "scd_hash", *others, *spec.tracked)])
+    picked = rows.groupBy(key, order).agg(F.max(ranked).alias("_row"))
+    return picked.select(*[F.col(c) if c in (key, order) else F.col(f"_row.{c}").alias(c) for c in (*spec.row_columns, "scd_hash")])
 
 
 def with_hash(df: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -217,8 +191,7 @@ def change_types_by_snapshot(snapshots: DataFrame, spec: HistorySpec, snapshot_i
     def classify(k: Column) -> Column:
         cur = F.filter("apps", lambda a: a["k"] == k)
         prev = F.filter("apps", lambda a: a["k"] < k)
-        kind = (F.when(F.size(cur) > 1, F.raise_error(_conflict_message(spec)))
-                .when(F.size(cur) == 0, F.lit("absent"))
+        kind = (F.when(F.size(cur) == 0, F.lit("absent"))
                 .when(F.size(prev) == 0, F.lit("new"))
                 .when(F.element_at(prev, -1)["h"] == cur[0]["h"], F.lit("unchanged"))
                 .otherwise(F.lit("changed")))

@@ -199,7 +199,7 @@ def extract_drift(bronze: DataFrame, spec: hist.HistorySpec, extract_ids: list[i
     """Per extract after the first and tracked attribute: keys whose value changed since the
     previous extract, and keys that appeared in or vanished from it (NULLs compare equal)."""
     order = spec.order_col
-    rows = hist.snapshot_rows(bronze, hist.tolerant(spec)).select(spec.key, order, *spec.tracked)
+    rows = hist.snapshot_rows(bronze, spec).select(spec.key, order, *spec.tracked)
     ids = sorted(extract_ids)
     # Which extract follows which: one row per extract, a proven-small table.
     follows = bronze.sparkSession.createDataFrame(list(zip(ids[:-1], ids[1:])), f"_prev INT, {order} INT")

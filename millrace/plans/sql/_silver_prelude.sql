@@ -20,11 +20,13 @@ customer_fingerprints AS (
     SELECT *, sha256(concat_ws('||', first_name, last_name, email, loyalty_tier)) AS scd_hash FROM customer_rows
 ),
 -- A key held by several different rows of one extract keeps the latest by source time, then the
--- greatest fingerprint, then the greatest sign-up date.
+-- greatest fingerprint, then the greatest other values.
 customer_picked AS (
     SELECT * EXCLUDE (pick) FROM (
         SELECT *, row_number() OVER (PARTITION BY customer_id, extract_id
-                                     ORDER BY updated_at DESC NULLS LAST, scd_hash DESC, signup_date DESC NULLS LAST) AS pick
+                                     ORDER BY updated_at DESC NULLS LAST, scd_hash DESC, signup_date DESC NULLS LAST,
+                                              first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST,
+                                              loyalty_tier DESC NULLS LAST) AS pick
         FROM customer_fingerprints) WHERE pick = 1
 ),
 customer_hashed AS (
@@ -59,7 +61,8 @@ product_fingerprints AS (
 product_picked AS (
     SELECT * EXCLUDE (pick) FROM (
         SELECT *, row_number() OVER (PARTITION BY product_id, extract_id
-                                     ORDER BY updated_at DESC NULLS LAST, scd_hash DESC) AS pick
+                                     ORDER BY updated_at DESC NULLS LAST, scd_hash DESC, product_name DESC NULLS LAST,
+                                              category DESC NULLS LAST, unit_price DESC NULLS LAST) AS pick
         FROM product_fingerprints) WHERE pick = 1
 ),
 product_hashed AS (

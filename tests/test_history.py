@@ -109,18 +109,10 @@ def test_older_or_null_source_time_is_accepted(spark):
     assert h[(2, 1)]["valid_to"] is None and h[(2, 1)]["is_current"] is False
 
 
-def test_conflicting_duplicate_key_is_refused(spark):
-    rows = [(1, "a", "x", 0, 1), (1, "b", "x", 0, 1)]
-    with pytest.raises(Exception, match="occurs twice"):
-        one_shot(spark, rows).collect()
-    with pytest.raises(Exception, match="occurs twice"):
-        incremental(spark, rows).collect()
-
-
-def test_tolerant_policy_keeps_latest_row(spark):
-    rows = [(1, "a", "x", 0, 1), (1, "b", "x", 3, 1)]
-    out = hist.history_from_snapshots(frame(spark, rows), hist.tolerant(SPEC)).collect()
-    assert [(r["a"], r["updated_at"]) for r in out] == [("b", day(3))]
+def test_latest_of_a_keys_rows_in_one_snapshot_counts(spark):
+    rows = [(1, "a", "x", 0, 1), (1, "b", "x", 3, 1), (1, "c", "x", None, 1), (None, "d", "x", 9, 1)]
+    assert [(r["a"], r["updated_at"]) for r in one_shot(spark, rows).collect()] == [("b", day(3))]
+    assert as_rows(incremental(spark, rows)) == as_rows(one_shot(spark, rows))
 
 
 def test_history_job_commits_per_extract_is_idempotent_and_resumes(spark, tmp_path):
