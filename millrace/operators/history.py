@@ -158,8 +158,12 @@ def history_from_snapshots(snapshots: DataFrame, spec: HistorySpec) -> DataFrame
 
     ``snapshots`` holds bronze rows of all snapshots (with parsed dates).
     """
+    return history_from_rows(snapshot_rows(snapshots, spec), spec)
+
+
+def history_from_rows(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history after applying all ``rows`` of :func:`snapshot_rows`; open rows of an earlier history may be among them."""
     key, order = spec.key, spec.order_col
-    rows = snapshot_rows(snapshots, spec)
     w = Window.partitionBy(key).orderBy(order)
     keep = F.lag("scd_hash").over(w).isNull() | (F.lag("scd_hash").over(w) != F.col("scd_hash"))
     versions = rows.withColumn("_keep", keep).where(F.col("_keep")).drop("_keep")

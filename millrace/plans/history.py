@@ -4,9 +4,12 @@
 order. Closing the replaced versions and opening their successors are computed together from
 the open versions alone and written as one new version of the table (the newly closed rows plus
 the open rows, see :class:`millrace.sources.warehouse.HistoryTable`), so no committed state ever
-has a key without an open version and an extract costs the open rows, not the whole history. A run that stops anywhere (even after the data of a version is written but before its
-commit row) resumes from the last committed extract; an extract already committed is skipped, so
-re-applying it changes nothing.
+has a key without an open version and an extract costs the open rows, not the whole history. A run that
+stops anywhere (even after the data of a version is written but before its commit row) resumes from the
+last committed extract; an extract already committed is skipped, so re-applying it changes nothing.
+
+An extract can also be taken back or delivered again after later ones were applied. The history then goes
+back to the version before that extract and takes the later ones again, in one pass and one commit.
 """
 
 from __future__ import annotations
@@ -29,37 +32,56 @@ class HistoryJob:
         self.table = table
         self.spec = spec
 
+    def _ids(self, name: str) -> list[int]:
+        return self.table.state().get(name, [])
+
     def pending_extracts(self, snapshots: DataFrame) -> list[int]:
-        """Extract ids present in ``snapshots`` and not yet committed, in apply order."""
-        order = self.spec.order_col
+        """Extract ids present in ``snapshots`` that are neither applied nor withdrawn, in apply order."""
         # One value per extract: a handful of rows reach the driver.
-        ids = sorted(r[0] for r in snapshots.select(order).distinct().collect())
-        applied = self.table.applied_ids()
-        pending = [i for i in ids if i not in applied]
-        if pending and applied and min(pending) < max(applied):
-            raise ValueError(f"{self.spec.entity}: extract {min(pending)} arrived after {max(applied)} was applied")
-        return pending
-
-    def apply_extract(self, snapshots: DataFrame, extract_id: int, on_stage: StageHook | None = None) -> dict:
-        """Apply one extract and commit it; return what it did."""
-        spec = self.spec
-        snapshot = hist.snapshot_rows(snapshots.where(F.col(spec.order_col) == extract_id), spec)
-        # Only the open versions take part; closed ones are already stored for good.
-        previous_open = self.table.read_open()
-        version = (self.table.current_version() or 0) + 1
-        nxt = (hist.initial_load(snapshot, spec) if previous_open is None
-               else hist.apply_snapshot(previous_open, snapshot, spec))
-        rows = self.table.write_history_version(nxt, version)
+        ids = sorted(r[0] for r in snapshots.select(self.spec.order_col).distinct().collect())
+        return [i for i in ids if i not in self._ids("applied") and i not in self._ids("withdrawn")]
+
+    def apply_extract(self, snapshots: DataFrame, extract_id: int, on_stage: StageHook | None = None, batch: int | None = None) -> None:
+        """Apply one extract in its place among those applied and commit it.
+
+        An extract applied before is replaced. ``snapshots`` also holds all later extracts that are applied.
+        """
+        applied = sorted({*self._ids("applied"), extract_id})
+        self._rebuild(snapshots, applied, extract_id, [i for i in self._ids("withdrawn") if i != extract_id], on_stage, batch)
+
+    def withdraw(self, snapshots: DataFrame, extract_id: int) -> None:
+        """Take an applied extract back, as if it had never been delivered; later runs leave it out."""
+        if extract_id in self._ids("applied"):
+            self._rebuild(snapshots, [i for i in self._ids("applied") if i != extract_id], extract_id,
+                          [*self._ids("withdrawn"), extract_id])
+
+    def _rebuild(self, snapshots: DataFrame, applied: list[int], since: int, withdrawn: list[int],
+                 on_stage: StageHook | None = None, batch: int | None = None) -> None:
+        """Commit the history of the extracts ``applied``, of which those before ``since`` are unchanged."""
+        spec, table = self.spec, self.table
+        earlier = [i for i in applied if i < since]
+        # The latest version that holds exactly the earlier extracts.
+        base = max((c["version"] for c in table.commits() if c["state"].get("applied") == earlier), default=None)
+        if base is None:
+            earlier = []
+        taken = hist.snapshot_rows(snapshots.where(F.col(spec.order_col).isin(applied[len(earlier):])), spec)
+        opened = table.read_open(base) if base else None
+        if applied[len(earlier):] != [since]:
+            rows = hist.history_from_rows(taken if opened is None else taken.unionByName(opened.select(taken.columns)), spec)
+        else:
+            rows = hist.initial_load(taken, spec) if opened is None else hist.apply_snapshot(opened, taken, spec)
+        version = (table.current_version() or 0) + 1
+        written, closed = table.write_history_version(rows, version, base or 0)
         if on_stage:
-            on_stage("written", extract_id, version)
-        self.table.commit(version, extract_id, rows)
+            on_stage("written", since, version)
+        table.commit(version, since, written, {"applied": applied, "withdrawn": withdrawn, "closed": closed, "batch": batch})
         if on_stage:
-            on_stage("committed", extract_id, version)
-        return {"extract_id": extract_id, "version": version, "rows": rows}
+            on_stage("committed", since, version)
 
-    def run(self, snapshots: DataFrame, on_stage: StageHook | None = None) -> list[dict]:
+    def run(self, snapshots: DataFrame, on_stage: StageHook | None = None) -> None:
         """Apply every pending extract of ``snapshots`` (bronze rows of any number of extracts)."""
-        return [self.apply_extract(snapshots, e, on_stage) for e in self.pending_extracts(snapshots)]
+        for extract_id in self.pending_extracts(snapshots):
+            self.apply_extract(snapshots, extract_id, on_stage)
 
     def current(self) -> DataFrame | None:
         return self.table.read()

@@ -1,9 +1,8 @@
 """The medallion run: raw extracts to every bronze, silver and gold table, stage by stage.
 
 Each stage reads what the previous stage *stored*, never a recomputed plan, so lineage is cut at
-every layer and a failed stage stops the later ones (its exception propagates). Snapshot tables
-are overwritten, histories advance by committed versions, so rerunning the whole run yields the
-same tables. Row counts and quality figures are read from the stored files (footer counts and
+every layer and a failed stage stops the later ones (its exception propagates). Readers see the tables
+of a whole run together once it has finished, and a run that stopped leaves them the earlier ones. Row counts and quality figures are read from the stored files (footer counts and
 column-pruned aggregates), all tables of a stage in one job, rather than by recomputing the plans
 that produced them.
 """
@@ -34,17 +33,18 @@ class MedallionRun:
     """One run of the pipeline over the raw extracts in ``source_dir``, stored in ``warehouse``.
 
     The extracts are ``<table>.parquet`` or, with ``source_format="csv"``, folders ``<table>`` of
-    headered CSV files.
+    headered CSV files. With ``known_before`` a run takes only rows that had landed before that time.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse, run_ts: dt.datetime | None = None,
-                 source_format: str = "parquet"):
+                 source_format: str = "parquet", known_before: dt.datetime | None = None):
         if source_format not in ("parquet", "csv"):
             raise ValueError(f"source_format is parquet or csv, not {source_format!r}")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.source_format = source_format
         self.warehouse = warehouse
+        self.known_before = known_before
         self.run_ts = run_ts or run_timestamp()
         self.written: list[tuple[str, str, int]] = []
 
@@ -54,8 +54,13 @@ class MedallionRun:
     def raw(self, table: str) -> DataFrame:
         """One raw extract with its declared schema."""
         if self.source_format == "csv":
-            return read_csv(self.spark, f"{self.source_dir}/{table}", raw_schema(table))
-        return read_raw(self.spark, self.source_dir, table)
+            rows = read_csv(self.spark, f"{self.source_dir}/{table}", raw_schema(table))
+        else:
+            rows = read_raw(self.spark, self.source_dir, table)
+        arrived = next((c for c in ("landed_at", "extracted_at") if c in rows.columns), None)
+        if self.known_before is None or arrived is None:
+            return rows
+        return rows.where(F.col(arrived) < F.lit(self.known_before))
 
     # bronze
     def check_raw_schema(self, table: str) -> list[tuple]:
@@ -103,6 +108,7 @@ class MedallionRun:
         for table, bronze_name, spec in SILVER_HISTORIES:
             job = self.history_job(table, spec)
             job.run(self.warehouse.read("bronze", bronze_name), on_stage)
+            self.warehouse.show_history("silver", table)
             history = job.current()
             per_key = history.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_v"),
                                                    F.count_if(F.col("is_current")).alias("_o"))
@@ -189,12 +195,14 @@ class MedallionRun:
         return wh.read("audit", "dq_history").where(F.col("run_at") == F.lit(self.run_ts).cast("timestamp")).drop("run_at")
 
     def run_all(self) -> DataFrame:
-        """Bronze, histories, silver, gold, then the checks; one row per written table."""
+        """Bronze, histories, silver and gold, shown to readers and SQL at once, then the checks; one row per written table."""
         self.written = []
-        self.bronze()
-        self.silver_scd2()
-        self.silver_transform()
-        self.gold()
+        with self.warehouse.together():
+            self.bronze()
+            self.silver_scd2()
+            self.silver_transform()
+            self.gold()
+        self.publish()
         self.record_checks()
         return self._report(self.written, "layer STRING, table_name STRING, row_count BIGINT")
 

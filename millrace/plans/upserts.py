@@ -4,13 +4,11 @@ Status updates keep landing for an order. A merge takes the rows of a batch that
 before, keeps per order the greatest row by ``(landed_at, status)`` and adds the new rows to its
 ``versions``. Seen rows are remembered as fingerprints in a side table, one row each, committed with
 the target, so a re-delivered row changes nothing and merging all rows at once or in any split gives
-the same target. Each version of the side table holds only the fingerprints that its batch added.
+the same target. The side table lives in a few segments, whatever the number of batches.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +56,13 @@ def merge_batch(table: VersionedTable, batch_rows: DataFrame, batch_id: int) ->
     if batch_id in table.applied_ids():
         return
     unseen = with_row_key(batch_rows)
-    seen = [table.read(c["version"], SEEN) for c in table.commits()]
-    if seen:
-        unseen = unseen.join(reduce(DataFrame.unionByName, seen), "row_key", "left_anti")
+    seen = table.read_segments(SEEN)
+    if seen is not None:
+        unseen = unseen.join(seen, "row_key", "left_anti")
     version = (table.current_version() or 0) + 1
-    table.write_version(unseen.select("row_key"), version, SEEN)
+    state = table.write_segment(unseen.select("row_key"), version, SEEN)
     rows = table.write_version(merge(table.read(), unseen), version)
-    table.commit(version, batch_id, rows)
+    table.commit(version, batch_id, rows, state)
 
 
 def merge_latest_orders(warehouse: Warehouse, shop_orders: DataFrame, batches: list[DataFrame] | None = None) -> DataFrame:

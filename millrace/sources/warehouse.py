@@ -1,18 +1,25 @@
-"""Layered table storage: one Parquet folder per ``<layer>/<table>`` below a root path.
+"""Layered table storage: every table lives in numbered versions below ``<layer>/<table>``.
 
-Snapshot tables are replaced whole on every run (``overwrite``). Row counts and quality figures
-are taken from the committed files right after a write: a Parquet row count comes from the file
-footers and a figure reads only its own columns, so neither repeats the work that produced the
-table. History tables are kept as numbered versions with a small commit log, see
-:class:`VersionedTable`.
+A write goes to a new version and never touches what readers see. The version counts once the
+warehouse's log names it, and one log entry can name new versions of many tables at once
+(:meth:`Warehouse.together`), so readers find the old rows of all of them or the new ones, also when a
+run stops midway. A :class:`Warehouse` keeps the versions it first saw, so readers that began earlier
+finish on the old rows. Replaced versions stay until they are removed by whoever manages the storage.
+
+Tables that are merged into step by step carry a log of their own, see :class:`VersionedTable`,
+:class:`HistoryTable` and :class:`BucketedTable`. Row counts and quality figures are taken from the
+stored files: a Parquet row count comes from the file footers and a figure reads only its own columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,16 +39,6 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return _stored_rows(spark, path) - before
 
 
-def write_measured(df: DataFrame, path: str, metrics: dict | None = None, mode: str = "overwrite") -> dict:
-    """Overwrite ``path`` with ``df``; return ``rows`` and each named metric, computed over the stored rows."""
-    spark = df.sparkSession
-    df.write.mode(mode).parquet(path)
-    stored = spark.read.parquet(path)
-    exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(n) for n, e in (metrics or {}).items()]
-    figures = stored.agg(*exprs).first().asDict()
-    return {k: (int(v) if v is not None else 0) for k, v in figures.items()}
-
-
 def path_exists(spark: SparkSession, path: str) -> bool | None:
     """Whether ``path`` exists on its Hadoop file system; None when the session cannot tell."""
     try:
@@ -86,66 +83,147 @@ def _files(path: str) -> str:
     return "parquet.`" + path.replace("`", "``") + "`"
 
 
+def _quoted(path: str) -> str:
+    return path.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class Warehouse:
-    """Bronze, silver and gold tables stored below ``root``."""
+    """Bronze, silver and gold tables stored below ``root``. One writer at a time is assumed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: dict[tuple[str, str], int] | None = None
+        self._pending: dict[tuple[str, str], int] | None = None
+        self._named: set[tuple[str, str]] = set()
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
-        """Replace rows and schema of ``layer.table``; return the rows written."""
-        return write_counted(df, self.path(layer, table), "overwrite")
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_versions"
+
+    def versions(self) -> dict[tuple[str, str], int]:
+        """The current version of every table, as this object first saw it or has written it since."""
+        if self._seen is None:
+            log = read_if_exists(self.spark, self.log_path)
+            # One row per table reaches the Spark driver.
+            rows = [] if log is None else log.groupBy("layer", "table_name").agg(F.max_by("version", "entry").alias("version")).collect()
+            self._seen = {(r["layer"], r["table_name"]): r["version"] for r in rows}
+        return self._seen | (self._pending or {})
+
+    def _show(self, versions: dict[tuple[str, str], int]) -> None:
+        """Let readers see these versions, all at once."""
+        if self._pending is not None:
+            self._pending |= versions
+            return
+        self.versions()
+        log = read_if_exists(self.spark, self.log_path)
+        entry = 1 if log is None else log.agg(F.max("entry")).first()[0] + 1
+        rows = [(entry, layer, table, version) for (layer, table), version in versions.items()]
+        (self.spark.createDataFrame(rows, "entry BIGINT, layer STRING, table_name STRING, version INT")
+         .coalesce(1).write.mode("append").parquet(self.log_path))
+        self._seen |= versions
+        for layer, table in self._named & versions.keys():
+            self.publish(layer, table)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Show all tables written in this block at its end, or none if it fails. The block itself reads them at once."""
+        self.versions()
+        self._pending = {}
+        try:
+            yield
+            found, self._pending = self._pending, None
+            if found:
+                self._show(found)
+        finally:
+            self._pending = None
 
     def overwrite_unmeasured(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace rows and schema of ``layer.table`` without taking any figure."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        version = self.versions().get((layer, table), 0) + 1
+        df.write.mode("overwrite").parquet(f"{self.path(layer, table)}/v={version}")
+        self._show({(layer, table): version})
 
-    def overwrite_measured(self, df: DataFrame, layer: str, table: str, metrics: dict | None = None) -> dict:
-        """Replace ``layer.table`` and return the row count and ``metrics`` taken during the write."""
-        return write_measured(df, self.path(layer, table), metrics)
+    def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
+        """Replace rows and schema of ``layer.table``; return the rows written."""
+        self.overwrite_unmeasured(df, layer, table)
+        return self.read(layer, table).count()
 
     def append(self, df: DataFrame, layer: str, table: str) -> int:
         """Append rows of the same schema to ``layer.table`` (created when absent)."""
-        return write_counted(df, self.path(layer, table), "append")
+        known = self.versions().get((layer, table))
+        written = write_counted(df, f"{self.path(layer, table)}/v={known or 1}", "append")
+        if known is None:
+            self._show({(layer, table): 1})
+        return written
+
+    def show_history(self, layer: str, table: str) -> None:
+        """Let readers of ``layer.table`` see the latest committed version of a history."""
+        self._show({(layer, table): self.scd2_history(layer, table).current_version()})
 
     def exists(self, layer: str, table: str) -> bool:
-        return read_if_exists(self.spark, self.path(layer, table)) is not None
+        return (layer, table) in self.versions()
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        version = self.versions()[layer, table]
+        history = self.scd2_history(layer, table)
+        return history.read(version) if history.commits() else self.spark.read.parquet(f"{self.path(layer, table)}/v={version}")
 
     def publish(self, layer: str, table: str) -> None:
-        """Let SQL read a stored table as ``layer.table``.
-
-        The name is a view over the stored files, so it shows what later runs write there. A history's
-        view covers its committed versions and is published anew after each run.
-        """
+        """Let SQL read a stored table as ``layer.table``, from now on also what this object writes there later."""
+        version = self.versions()[layer, table]
         history = self.scd2_history(layer, table)
-        statement = history.as_sql() if history.commits() else f"SELECT * FROM {_files(self.path(layer, table))}"
-        location = f"{self.root}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
+        statement = history.as_sql(version) if history.commits() else f"SELECT * FROM {_files(f'{self.path(layer, table)}/v={version}')}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{_quoted(f'{self.root}/{layer}')}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {statement}")
+        self._named.add((layer, table))
 
-    def history(self, layer: str, table: str) -> "VersionedTable":
+    def rewrite_stored_rows(self, layer: str, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to the rows of every stored version, replaced and unfinished ones included.
+
+        ``change`` keeps the columns and the number of rows. All versions are rewritten by one job.
+        """
+        if path_exists(self.spark, self.path(layer, table)) is False:
+            return
+        stored = self.spark.read.parquet(self.path(layer, table))
+        places = [c for c in ("v", HistoryTable.FLAG if self.scd2_history(layer, table).commits() else "v") if c in stored.columns]
+        (change(stored).select(stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*dict.fromkeys(places)).parquet(self.path(layer, table)))
+
+    def history(self, layer: str, table: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(layer, table))
 
-    def scd2_history(self, layer: str, table: str) -> "HistoryTable":
+    def scd2_history(self, layer: str, table: str) -> HistoryTable:
         return HistoryTable(self.spark, self.path(layer, table))
 
 
+def add_segment(segments: list[list[int]], version: int) -> tuple[list[int], list[list[int]]]:
+    """Versions whose rows a new segment takes over, and the segments afterwards.
+
+    A segment is ``[version, loads]``, the number of loads whose rows it holds. A new one takes over every
+    last segment that holds no more loads than itself, so after ``n`` loads there are at most ``log2(n) + 1``
+    segments, and a row has been rewritten as many times.
+    """
+    kept, taken, loads = [list(s) for s in segments], [], 1
+    while kept and kept[-1][1] <= loads:
+        last = kept.pop()
+        taken.append(last[0])
+        loads += last[1]
+    return taken, [*kept, [version, loads]]
+
+
 class VersionedTable:
-    """A table whose every change is a new full version plus one commit-log row.
+    """A table whose every change is a new version plus one commit-log row.
 
     Version ``n`` lives in ``<path>/v=<n>/<part>`` (one or more parts, such as a history and its
     side tables, committed together); ``<path>/_commits`` lists committed versions with the id of
-    what each applied (an extract or a micro-batch). A version only counts once its commit row
-    exists, so a run that stops between writing data and logging the commit leaves no visible
-    change, and a restart simply writes that version again. The log holds one small row per
-    applied id, which is all that reaches the Spark driver.
+    what each applied (an extract or a micro-batch) and which older versions still hold rows. A version
+    only counts once its commit row exists, so a run that stops between writing data and logging the
+    commit leaves no visible change, and a restart simply writes that version again. The log holds one
+    small row per applied id, which is all that reaches the Spark driver.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -158,7 +236,7 @@ class VersionedTable:
         return f"{self.path}/_commits"
 
     def version_path(self, version: int, part: str = "data") -> str:
-        return f"{self.path}/v={version:06d}/{part}"
+        return f"{self.path}/v={version}/{part}"
 
     def commits(self, refresh: bool = False) -> list[dict]:
         """Committed versions in order; read from storage once, then kept up to date by :meth:`commit`.
@@ -167,7 +245,8 @@ class VersionedTable:
         """
         if self._log is None or refresh:
             log = read_if_exists(self.spark, self.commits_path)
-            self._log = [] if log is None else [r.asDict() for r in log.orderBy("version").collect()]
+            rows = [] if log is None else [r.asDict() for r in log.orderBy("version").collect()]
+            self._log = [row | {"state": json.loads(row["state"])} for row in rows]
         return list(self._log)
 
     def current_version(self) -> int | None:
@@ -177,10 +256,10 @@ class VersionedTable:
     def applied_ids(self) -> set[int]:
         return {c["applied_id"] for c in self.commits()}
 
-    def version_for(self, applied_id: int) -> int | None:
-        """The latest committed version that applied ``applied_id``."""
-        versions = [c["version"] for c in self.commits() if c["applied_id"] == applied_id]
-        return max(versions) if versions else None
+    def state(self, version: int | None = None) -> dict:
+        """What a version's commit noted besides its rows (of the latest version by default)."""
+        found = [c for c in self.commits() if version is None or c["version"] == version]
+        return found[-1]["state"] if found else {}
 
     def read(self, version: int | None = None, part: str = "data") -> DataFrame | None:
         """A committed part (latest version by default), or None before the first commit."""
@@ -193,64 +272,120 @@ class VersionedTable:
         """Write one part of ``version`` (not visible until committed); return the rows written."""
         return write_counted(df, self.version_path(version, part), "overwrite")
 
-    def commit(self, version: int, applied_id: int, rows: int) -> None:
+    def read_segments(self, part: str) -> DataFrame | None:
+        """All rows that the loads so far added to an accumulating ``part``, or None before the first."""
+        paths = [self.version_path(v, part) for v, _ in self.state().get(part, [])]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def write_segment(self, df: DataFrame, version: int, part: str) -> dict:
+        """Add rows to an accumulating ``part``; the result belongs into the commit's state."""
+        taken, segments = add_segment(self.state().get(part, []), version)
+        if taken:
+            df = df.unionByName(self.spark.read.parquet(*[self.version_path(v, part) for v in taken]))
+        df.write.mode("overwrite").parquet(self.version_path(version, part))
+        return {part: segments}
+
+    def commit(self, version: int, applied_id: int, rows: int, state: dict | None = None) -> None:
         entry = self.spark.createDataFrame(
-            [(version, applied_id, rows, dt.datetime.now(dt.timezone.utc))],
-            "version INT, applied_id BIGINT, rows BIGINT, committed_at TIMESTAMP",
+            [(version, applied_id, rows, json.dumps(state or {}), dt.datetime.now(dt.timezone.utc))],
+            "version INT, applied_id BIGINT, rows BIGINT, state STRING, committed_at TIMESTAMP",
         )
         entry.coalesce(1).write.mode("append").parquet(self.commits_path)
         if self._log is not None:
-            self._log.append({"version": version, "applied_id": applied_id, "rows": rows})
+            self._log.append({"version": version, "applied_id": applied_id, "rows": rows, "state": state or {}})
 
 
 class HistoryTable(VersionedTable):
-    """A type-2 history stored as immutable closed rows plus the open rows of the latest version.
+    """A type-2 history stored as segments of closed rows plus the open rows of each version.
 
-    A closed version never changes again, so each committed version ``n`` stores, in one write
-    partitioned by ``is_current``, only the versions it closed (``is_current=false``) and every
-    open version after it (``is_current=true``). The whole history at version ``n`` is the closed
-    rows of versions ``1..n`` together with the open rows of ``n``, so applying an extract costs
-    the open rows and the changes, not the whole history.
+    A closed row never changes again, so a version writes only the rows it closed
+    (``is_current=false``) and every open row after it (``is_current=true``). Closed rows of several
+    versions are merged into one segment now and then, so that a history of many extracts is still read
+    from a few folders. A commit's state names the segments that count and the extracts applied so far.
     """
 
     FLAG = "is_current"
 
     def _part_path(self, version: int, current: bool) -> str:
-        return f"{self.version_path(version, 'rows')}/{self.FLAG}={'true' if current else 'false'}"
-
-    def write_history_version(self, df: DataFrame, version: int) -> int:
-        """Write the rows a version changes or keeps open (not visible until committed)."""
-        path = self.version_path(version, "rows")
-        df.write.mode("overwrite").partitionBy(self.FLAG).parquet(path)
-        return _stored_rows(self.spark, path)
+        return f"{self.path}/v={version}/{self.FLAG}={'true' if current else 'false'}"
 
-    def _stored(self, versions: list[int], current: bool) -> list[str]:
-        return [p for p in (self._part_path(v, current) for v in versions) if path_exists(self.spark, p) is not False]
+    def _stored(self, version: int) -> list[tuple[str, bool]]:
+        """The folders that hold the history after ``version``, and whether their rows are open."""
+        parts = [(version, True), *[(v, False) for v, _ in self.state(version).get("closed", [])]]
+        found = [(self._part_path(v, current), current) for v, current in parts]
+        return [(path, current) for path, current in found if path_exists(self.spark, path) is not False]
 
-    def as_sql(self) -> str:
-        """A statement that reads the whole history after the latest version."""
-        versions = [c["version"] for c in self.commits()]
-        parts = [(p, "true") for p in self._stored(versions[-1:], True)] + [(p, "false") for p in self._stored(versions, False)]
-        return " UNION ALL ".join(f"SELECT *, {flag} AS {self.FLAG} FROM {_files(p)}" for p, flag in parts)
+    def write_history_version(self, df: DataFrame, version: int, base: int | None = None) -> tuple[int, list[list[int]]]:
+        """Write the rows that a version closes or keeps open on top of version ``base`` (the latest by default).
 
-    def _parts(self, versions: list[int], current: bool) -> DataFrame | None:
-        paths = self._stored(versions, current)
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths).withColumn(self.FLAG, F.lit(current))
+        Returns the rows written and the segments of closed rows for the commit.
+        """
+        base = self.current_version() if base is None else base
+        taken, segments = add_segment(self.state(base).get("closed", []) if base else [], version)
+        older = self._read([(self._part_path(v, False), False) for v in taken if path_exists(self.spark, self._part_path(v, False)) is not False])
+        if older is not None:
+            df = df.unionByName(older)
+        path = f"{self.path}/v={version}"
+        df.write.mode("overwrite").partitionBy(self.FLAG).parquet(path)
+        return _stored_rows(self.spark, path), segments
+
+    def as_sql(self, version: int | None = None) -> str:
+        """A statement that reads the whole history after ``version`` (the latest by default)."""
+        return " UNION ALL ".join(f"SELECT *, {str(current).lower()} AS {self.FLAG} FROM {_files(path)}"
+                                  for path, current in self._stored(version or self.current_version()))
+
+    def _read(self, parts: list[tuple[str, bool]]) -> DataFrame | None:
+        found = None
+        for current in (True, False):
+            paths = [path for path, flag in parts if flag == current]
+            if paths:
+                rows = self.spark.read.parquet(*paths).withColumn(self.FLAG, F.lit(current))
+                found = rows if found is None else found.unionByName(rows)
+        return found
 
     def read_open(self, version: int | None = None) -> DataFrame | None:
-        """The open versions after ``version`` (the latest by default)."""
+        """The open rows after ``version`` (the latest by default)."""
         version = self.current_version() if version is None else version
-        return None if version is None else self._parts([version], True)
+        return None if version is None else self._read([(p, c) for p, c in self._stored(version) if c])
 
     def read(self, version: int | None = None, part: str = "rows") -> DataFrame | None:
         """The whole history after ``version`` (the latest by default), or None before the first commit."""
         version = self.current_version() if version is None else version
-        if version is None:
-            return None
-        closed = self._parts([c["version"] for c in self.commits() if c["version"] <= version], False)
-        opened = self._parts([version], True)
-        if closed is None or opened is None:
-            return opened if closed is None else closed
-        return opened.unionByName(closed)
+        return None if version is None else self._read(self._stored(version))
+
+
+class BucketedTable(VersionedTable):
+    """A table merged into by key: a version holds only the buckets of keys that it touched.
+
+    A row's bucket is a hash of its key. A commit's state tells for every bucket which version holds it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        super().__init__(spark, path)
+        self.key, self.buckets = key, buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _read_buckets(self, places: dict[str, int]) -> DataFrame | None:
+        paths = [f"{self.path}/v={version}/bucket={bucket}" for bucket, version in places.items()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self, version: int | None = None, part: str = "rows") -> DataFrame | None:
+        return self._read_buckets(self.state(version).get("buckets", {}))
+
+    def replace(self, fresh: DataFrame, keys: DataFrame, applied_id: int) -> None:
+        """Put ``fresh`` in the place of all rows whose key is in ``keys`` (one column), and commit."""
+        version = (self.current_version() or 0) + 1
+        places = self.state().get("buckets", {})
+        # At most one value per bucket reaches the Spark driver.
+        touched = {str(r[0]) for r in keys.select(self.bucket()).distinct().collect()}
+        before = self._read_buckets({b: v for b, v in places.items() if b in touched})
+        rows = fresh if before is None else fresh.unionByName(before.join(keys, self.key, "left_anti"))
+        path = f"{self.path}/v={version}"
+        rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # Without any row left there is no file.
+        written = read_if_exists(self.spark, path)
+        counts = {} if written is None else {str(r["bucket"]): r["count"] for r in written.groupBy("bucket").count().collect()}
+        kept = {b: v for b, v in places.items() if b not in touched}
+        self.commit(version, applied_id, sum(counts.values()), {"buckets": kept | dict.fromkeys(counts, version)})

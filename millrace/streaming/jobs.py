@@ -21,7 +21,8 @@ from millrace.operators import history as hist, modeling, validate
 from millrace.operators.ingest import INGESTED_AT, SPEC_BY_NAME, bronze_table
 from millrace.sources.raw import RAW_SCHEMAS, raw_schema
 from millrace.session import checkpoint_root
-from millrace.sources.warehouse import HistoryTable, VersionedTable, read_if_exists
+from millrace.plans.history import HistoryJob
+from millrace.sources.warehouse import BucketedTable, HistoryTable, VersionedTable, read_if_exists
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -204,13 +205,13 @@ FACT_SOURCES = ("shop_orders", "order_lines", "payments", "order_returns")
 
 
 def upsert_fct_orders(streams: dict[str, DataFrame], customers_history: DataFrame, products_history: DataFrame,
-                      stores: DataFrame, table: VersionedTable, landed_root: str, checkpoint: str) -> None:
+                      stores: DataFrame, table: BucketedTable, landed_root: str, checkpoint: str) -> None:
     """Keep the order fact current: each micro-batch recomputes and replaces the orders it touches.
 
     The four transaction streams are merged into one tagged stream. A micro-batch appends its rows
     to ``landed_root/<table>/batch_id=<id>`` (overwritten on replay), finds the order ids it
-    touches, rebuilds exactly those orders' fact rows from all rows landed so far, and commits the
-    fact with them replaced.
+    touches, rebuilds exactly those orders' fact rows from all rows landed so far, and replaces them in
+    the fact, whose other buckets stay as they are.
     """
     spark = customers_history.sparkSession
     checkpoint_root(spark)
@@ -224,7 +225,9 @@ def upsert_fct_orders(streams: dict[str, DataFrame], customers_history: DataFram
     def landed_so_far(name: str) -> DataFrame:
         return _landed(spark, f"{landed_root}/{name}", name)
 
-    def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.applied_ids():
+            return
         batch = batch.persist()
         touched = None
         for name in FACT_SOURCES:
@@ -246,12 +249,9 @@ def upsert_fct_orders(streams: dict[str, DataFrame], customers_history: DataFram
         payments = validate.payments_validated(bronze_table(of_touched("payments"), SPEC_BY_NAME["payments"], None))
         returns = validate.returns_matched(bronze_table(of_touched("order_returns"), SPEC_BY_NAME["returns"], None),
                                            orders)
-        fresh = modeling.fct_orders(enriched, priced, payments, returns)
-        previous = table.read(part="fct")
-        fact = fresh if previous is None else previous.join(touched, "order_id", "left_anti").unionByName(fresh)
-        return {"fct": fact}
+        table.replace(modeling.fct_orders(enriched, priced, payments, returns), touched, batch_id)
 
-    run_available(merged.writeStream.foreachBatch(merge_per_batch(table, step)).option("checkpointLocation", checkpoint))
+    run_available(merged.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))
 
 
 def customers_history_stream(stream: DataFrame, table: HistoryTable, landed_root: str, checkpoint: str,
@@ -259,41 +259,23 @@ def customers_history_stream(stream: DataFrame, table: HistoryTable, landed_root
     """Merge customer extracts into the history as they arrive, one committed version per micro-batch
     and extract.
 
-    Each extract must be complete before the next begins; rows of one extract may still arrive over
-    several micro-batches. A key occurs once per extract, so applying an extract's rows in parts
-    gives the same history as applying them at once, and rows seen before change nothing. A
-    micro-batch stores its rows under ``landed_root/batch_id=<id>`` and notes every extract it has
-    applied, so one that stopped midway goes on where it was; other rows of an extract older than one
-    already applied are accepted only when they were all seen before, otherwise the job fails.
+    Rows of one extract may arrive over several micro-batches. Each micro-batch stores the row that counts
+    for every key of an extract, as far as it has arrived, under ``landed_root/batch_id=<id>``. A later
+    row that is preferred to it replaces the version that the first one opened, also when later extracts
+    are already applied. Commits name their micro-batch, so one that stopped midway goes on where it was.
     """
     spark = stream.sparkSession
-    bronze_spec = SPEC_BY_NAME["customers"]
-    raw_cols = raw_schema("customer_extracts").fieldNames()
+    job = HistoryJob(table, spec)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
-        landed_all = spark.read.parquet(landed_root)
+        rows = hist.snapshot_rows(bronze_table(batch, SPEC_BY_NAME["customers"], None), spec)
+        rows.write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
+        landed = spark.read.parquet(landed_root).where(F.col("batch_id") <= batch_id)
         # A handful of extract ids per micro-batch reach the driver.
-        ids = sorted(r[0] for r in batch.select(spec.order_col).distinct().collect())
+        ids = sorted(r[0] for r in landed.where(F.col("batch_id") == batch_id).select(spec.order_col).distinct().collect())
+        done = {c["applied_id"] for c in table.commits() if c["state"]["batch"] == batch_id}
         for extract_id in ids:
-            applied = table.applied_ids()
-            note = f"{landed_root}-applied/batch_id={batch_id}/extract={extract_id}"
-            if read_if_exists(spark, note) is not None:
-                continue
-            of_batch = batch.where(F.col(spec.order_col) == extract_id).select(*raw_cols)
-            if applied and extract_id < max(applied):
-                # Only a replay of rows already landed is accepted for an extract left behind.
-                earlier = (landed_all.where((F.col(spec.order_col) == extract_id) & (F.col("batch_id") < batch_id))
-                           .select(*raw_cols))
-                if of_batch.exceptAll(earlier).limit(1).count() > 0:
-                    raise ValueError(f"extract {extract_id} arrived after extract {max(applied)} was applied")
-                continue
-            snapshot = hist.snapshot_rows(bronze_table(of_batch, bronze_spec, None), spec)
-            base = table.read_open()
-            nxt = hist.initial_load(snapshot, spec) if base is None else hist.apply_snapshot(base, snapshot, spec)
-            version = (table.current_version() or 0) + 1
-            rows = table.write_history_version(nxt, version)
-            table.commit(version, extract_id, rows)
-            spark.range(1).write.mode("overwrite").parquet(note)
+            if extract_id not in done:
+                job.apply_extract(landed, extract_id, batch=batch_id)
 
     run_available(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))

@@ -14,7 +14,7 @@ from millrace.operators import history as hist
 from millrace.plans.retail import RetailModel
 from millrace.session import configure, scratch_folder
 from millrace.sources.raw import RawTables
-from millrace.sources.warehouse import HistoryTable, VersionedTable
+from millrace.sources.warehouse import BucketedTable, HistoryTable, VersionedTable
 from millrace.streaming import jobs
 from millrace.streaming.sources import landed
 
@@ -81,10 +81,10 @@ def stream_fct_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _scratch(spark, "stream-fct-orders")
     model = RetailModel(RawTables.load(configure(spark), source_dir))
     streams = {t: _stream(spark, source_dir, t) for t in jobs.FACT_SOURCES}
-    table = VersionedTable(spark, f"{root}/fct_orders")
+    table = BucketedTable(spark, f"{root}/fct_orders", "order_id")
     jobs.upsert_fct_orders(streams, model.customers_history, model.products_history, model.raw.stores, table,
                            f"{root}/landed", f"{root}/_checkpoint")
-    return table.read(part="fct")
+    return table.read()
 
 
 def stream_customers_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,5 +94,3 @@ def stream_customers_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     jobs.customers_history_stream(_stream(spark, source_dir, "customer_extracts"), table, f"{root}/landed",
                                   f"{root}/_checkpoint")
     return table.read()
-
-

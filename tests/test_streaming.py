@@ -18,7 +18,7 @@ from frames import assert_same_rows, spark_rows
 from millrace.operators import history as hist
 from millrace.plans.retail import RetailModel
 from millrace.sources.raw import RawTables
-from millrace.sources.warehouse import HistoryTable, VersionedTable
+from millrace.sources.warehouse import BucketedTable, HistoryTable, VersionedTable
 from millrace.streaming import jobs
 from millrace.streaming.sources import landed
 
@@ -42,7 +42,8 @@ def land(source: str, folder: Path, table: str, upto: int, order: str = "landed_
 def land_out_of_order(source: str, folder: Path, table: str):
     """An empty file first, then the newer half of the rows, then the older half with some repeats."""
     data = pq.read_table(f"{source}/{table}.parquet")
-    data = data.take(pc.sort_indices(data, [("landed_at", "ascending")]))
+    arrival = "landed_at" if "landed_at" in data.column_names else "extracted_at"
+    data = data.take(pc.sort_indices(data, [(arrival, "ascending")]))
     half = data.num_rows // 2
     folder.mkdir(parents=True)
     for i, part in enumerate([data.slice(0, 0), data.slice(half), data.slice(0, half + 20)]):
@@ -120,7 +121,7 @@ def test_invalid_line_counts_match_batch(spark, tmp_path, model, order):
 
 def test_fct_orders_upsert_matches_batch_fact(spark, tmp_path, model):
     land_dir = tmp_path / "land"
-    table = VersionedTable(spark, str(tmp_path / "fct"))
+    table = BucketedTable(spark, str(tmp_path / "fct"), "order_id")
 
     def run():
         streams = {t: stream(spark, land_dir, t) for t in jobs.FACT_SOURCES}
@@ -128,16 +129,17 @@ def test_fct_orders_upsert_matches_batch_fact(spark, tmp_path, model):
                                str(tmp_path / "landed"), str(tmp_path / "ck"))
 
     run_in_phases(data_dir("sf0.001"), land_dir, list(jobs.FACT_SOURCES), run)
-    assert_same_rows(spark_rows(table.read(part="fct")), spark_rows(model.fct_orders), "fct upsert")
+    assert_same_rows(spark_rows(table.read()), spark_rows(model.fct_orders), "fct upsert")
 
 
-def test_customer_history_stream_matches_batch_history(spark, tmp_path, model):
+@pytest.mark.parametrize("order", ["extract_id", "any"])
+def test_customer_history_stream_matches_batch_history(spark, tmp_path, model, order):
     land_dir = tmp_path / "land"
     table = HistoryTable(spark, str(tmp_path / "hist"))
     run_in_phases(data_dir("sf0.001"), land_dir, ["customer_extracts"],
                   lambda: jobs.customers_history_stream(stream(spark, land_dir, "customer_extracts"), table,
                                                         str(tmp_path / "landed"), str(tmp_path / "ck")),
-                  order="extract_id")
+                  order)
     want = hist.history_from_snapshots(model.bronze("customers"), hist.CUSTOMER_HISTORY)
     assert_same_rows(spark_rows(table.read()), spark_rows(want), "history stream")
 
@@ -148,10 +150,10 @@ def test_customer_history_stream_restarts_between_extracts(spark, tmp_path, mode
     pq.write_table(pq.read_table(f"{data_dir('sf0.001')}/customer_extracts.parquet"), tmp_path / "land/customer_extracts-0.parquet")
 
     class Stopping(HistoryTable):
-        def commit(self, version, applied, rows):
+        def commit(self, version, applied, rows, state):
             if version == 3:
                 raise RuntimeError("stopped")
-            super().commit(version, applied, rows)
+            super().commit(version, applied, rows, state)
 
     def run(table):
         jobs.customers_history_stream(stream(spark, tmp_path / "land", "customer_extracts"), table,
