@@ -7,14 +7,18 @@ the stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import history as hist
+from millrace.plans.erasure import erase_customers, erased_customers
 from millrace.plans.history import HistoryJob
 from millrace.plans.retail import RetailModel
 from millrace.plans.runs import MedallionRun
 from millrace.session import configure, scratch_folder
-from millrace.sources.warehouse import Warehouse
+from millrace.sources.warehouse import Warehouse, figures_of
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -184,10 +188,68 @@ def table_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole flow, publish its tables to SQL, and list their columns, types and rows."""
     run = _run(spark, source_dir)
     run.run_all()
-    run.publish()
     return run.catalog()
 
 
+def atomic_medallion_refresh(spark: SparkSession, source_dir: str, first_until: dt.datetime = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+                             ) -> DataFrame:
+    """Rows per table that a reader finds after a first run, after a stopped refresh and after the finished one.
+
+    The first run knows what had landed before ``first_until``. The refresh on all rows stops once its
+    histories are written, and starts again.
+    """
+    warehouse = new_warehouse(spark)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(stage: str) -> None:
+        if stage == "silver_scd2":
+            raise Stopped()
+
+    def found() -> dict[str, int]:
+        reader = Warehouse(spark, warehouse.root)
+        return {name: found["rows"] for name, found in
+                figures_of([(f"{layer}.{table}", reader.read(layer, table), {}) for layer, table, _ in first.written]).items()}
+
+    first = MedallionRun(spark, source_dir, warehouse, known_before=first_until)
+    first.run_all()
+    moments = [found()]
+    try:
+        MedallionRun(spark, source_dir, warehouse).run_all(stop)
+    except Stopped:
+        moments.append(found())
+    MedallionRun(spark, source_dir, warehouse).run_all()
+    moments.append(found())
+    rows = [(layer, table, *[moment[f"{layer}.{table}"] for moment in moments]) for layer, table, _ in first.written]
+    return spark.createDataFrame(rows, "layer STRING, table_name STRING, first_rows BIGINT, stopped_rows BIGINT, final_rows BIGINT")
+
+
+def customer_erasure(spark: SparkSession, source_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """The customer history after erasing ``customers`` (by default those missing in the latest extract) from all tables."""
+    run = _run(spark, source_dir)
+    run.run_all()
+    if customers is None:
+        extracts = run.warehouse.read("bronze", "customers").select("customer_id", "extract_id")
+        latest = extracts.where(F.col("extract_id") == extracts.agg(F.max("extract_id")).first()[0])
+        customers = extracts.join(latest, "customer_id", "left_anti")
+    erase_customers(run.warehouse, customers)
+    history = run.warehouse.read("silver", "customers_scd2").select(*hist.CUSTOMER_HISTORY.columns)
+    erased = erased_customers(run.warehouse).withColumn("erased", F.lit(True))
+    return history.join(erased, "customer_id", "left").select(history.columns + [F.coalesce("erased", F.lit(False)).alias("erased")])
+
+
+def customer_extract_withdrawal(spark: SparkSession, source_dir: str, extract_id: int | None = None) -> DataFrame:
+    """The customer history after taking back one extract (by default the last but one)."""
+    bronze = model(spark, source_dir).bronze("customers")
+    job = HistoryJob(new_warehouse(spark).scd2_history("silver", "customers_scd2"), hist.CUSTOMER_HISTORY)
+    job.run(bronze)
+    applied = job.table.state().get("applied", [])
+    if len(applied) > 1:
+        job.withdraw(bronze, applied[-2] if extract_id is None else extract_id)
+    return job.current()
+
+
 def scd2_restart_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer history resumed after a run stopped between writing and committing a version.
 

@@ -10,12 +10,14 @@ that produced them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import checks, history as hist, modeling, validate
 from millrace.operators.ingest import BRONZE_SPECS, bronze_table, run_timestamp
+from millrace.plans.erasure import erased_customers, without_personal_data
 from millrace.plans.history import HistoryJob
 from millrace.sources.delimited import csv_header, read_csv
 from millrace.sources.raw import RAW_TABLES, raw_schema, read_raw, read_raw_as_is
@@ -84,10 +86,14 @@ class MedallionRun:
         """
         for spec in BRONZE_SPECS:
             self.check_raw_schema(spec.source)
+        erased = erased_customers(self.warehouse)
         counted = []
         for spec in BRONZE_SPECS:
             raw = self.raw(spec.source)
-            self.warehouse.overwrite_unmeasured(bronze_table(raw, spec, self.run_ts), "bronze", spec.bronze_name)
+            landed = bronze_table(raw, spec, self.run_ts)
+            if spec.bronze_name == "customers" and erased is not None:
+                landed = without_personal_data(landed, erased)
+            self.warehouse.overwrite_unmeasured(landed, "bronze", spec.bronze_name)
             counted.append((f"source:{spec.bronze_name}", raw, {}))
             counted.append((f"stored:{spec.bronze_name}", self.warehouse.read("bronze", spec.bronze_name), {}))
         figures = figures_of(counted)
@@ -194,14 +200,14 @@ class MedallionRun:
         wh.append(figures.withColumn("run_at", F.lit(self.run_ts).cast("timestamp")), "audit", "dq_history")
         return wh.read("audit", "dq_history").where(F.col("run_at") == F.lit(self.run_ts).cast("timestamp")).drop("run_at")
 
-    def run_all(self) -> DataFrame:
+    def run_all(self, on_stage: Callable[[str], None] | None = None) -> DataFrame:
         """Bronze, histories, silver and gold, shown to readers and SQL at once, then the checks; one row per written table."""
         self.written = []
         with self.warehouse.together():
-            self.bronze()
-            self.silver_scd2()
-            self.silver_transform()
-            self.gold()
+            for stage in (self.bronze, self.silver_scd2, self.silver_transform, self.gold):
+                stage()
+                if on_stage:
+                    on_stage(stage.__name__)
         self.publish()
         self.record_checks()
         return self._report(self.written, "layer STRING, table_name STRING, row_count BIGINT")

@@ -143,23 +143,64 @@ def replace_days(table: VersionedTable, recount: DataFrame, day: str) -> dict[st
     return {"counts": recount if before is None else before.join(recount.select(day), day, "left_anti").unionByName(recount)}
 
 
+def emit_days(table: VersionedTable, version: int, landed: int | None, late_after_hours: int) -> dict:
+    """Add to the emitted days of ``version`` those that are new or changed; returns the state to commit.
+
+    With ``landed``, the latest landing time so far in microseconds, only days that it closes are new: no
+    row that lands later can still count for them. Without it the input has ended and open days count too.
+    """
+    counts = table.spark.read.parquet(table.version_path(version, "counts"))
+    earlier = table.read_segments("emitted")
+    if earlier is None:
+        counts = counts.withColumn("before", F.lit(None).cast("struct<orders: bigint, rows: bigint>"))
+    else:
+        last = earlier.groupBy("order_day").agg(F.max_by(F.struct("orders", "rows"), "version").alias("before"))
+        counts = counts.join(last, "order_day", "left")
+    if landed is not None:
+        closes_at = F.unix_micros(F.date_add("order_day", 1).cast("timestamp") + F.make_dt_interval(hours=F.lit(late_after_hours)))
+        counts = counts.where((closes_at < landed) | F.col("before").isNotNull())
+    fresh = counts.where(~F.col("before").eqNullSafe(F.struct("orders", "rows"))).select(
+        "order_day", "orders", "rows", F.lit(version).alias("version"),
+        F.when(F.col("before").isNotNull(), "corrected").otherwise("open" if landed is None else "closed").alias("reason"))
+    return table.write_segment(fresh, version, "emitted")
+
+
+def emitted_days(table: VersionedTable) -> DataFrame:
+    """The latest emitted counts of every day."""
+    last = table.read_segments("emitted").groupBy("order_day").agg(F.max_by(F.struct("orders", "rows"), "version").alias("last"))
+    return last.select("order_day", "last.*")
+
+
 def daily_order_counts(stream: DataFrame, table: VersionedTable, checkpoint: str, late_after_hours: int = 48) -> None:
     """Distinct orders and distinct rows per order day, ignoring rows that land too late.
 
     A row is too late when it lands more than ``late_after_hours`` after its own order, which does
-    not depend on what else has landed; so files may arrive in any order.
+    not depend on what else has landed; so files may arrive in any order. A day is emitted once the
+    stream has reached a landing time at which it can't grow any more, or when the input ends. Should rows
+    delivered later change it, it is emitted again. :func:`emitted_days` reads the result.
     """
     cols = stream.columns
 
-    def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.applied_ids():
+            return
         order_ts = parse_mixed_timestamp("order_date")
         in_time = F.col("landed_at") <= order_ts + F.make_dt_interval(hours=F.lit(late_after_hours))
         rows = batch.where(in_time).select(F.to_date(order_ts).alias("order_day"), "order_id", fingerprint(cols).alias("row_key"))
         seen = store_first_seen(rows, "order_day", f"{table.path}/seen", batch_id)
-        return replace_days(table, seen.groupBy("order_day").agg(
+        parts = replace_days(table, seen.groupBy("order_day").agg(
             F.count_distinct("order_id").cast("bigint").alias("orders"), F.count(F.lit(1)).cast("bigint").alias("rows")), "order_day")
+        version = (table.current_version() or 0) + 1
+        days = table.write_version(parts["counts"], version, "counts")
+        landed = max(batch.agg(F.max(F.unix_micros("landed_at"))).first()[0] or 0, table.state().get("landed", 0))
+        table.commit(version, batch_id, days, emit_days(table, version, landed, late_after_hours) | {"landed": landed})
 
-    run_available(stream.writeStream.foreachBatch(merge_per_batch(table, step)).option("checkpointLocation", checkpoint))
+    run_available(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))
+    counts = table.read(part="counts")
+    if counts is not None:
+        version = table.current_version() + 1
+        days = table.write_version(counts, version, "counts")
+        table.commit(version, None, days, emit_days(table, version, None, late_after_hours) | {"landed": table.state()["landed"]})
 
 
 def invalid_line_counts(stream: DataFrame, current_products: DataFrame, table: VersionedTable, checkpoint: str) -> None:

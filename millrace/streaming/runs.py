@@ -63,7 +63,7 @@ def stream_daily_order_counts(spark: SparkSession, source_dir: str) -> DataFrame
     root = _scratch(spark, "stream-daily-orders")
     table = VersionedTable(spark, f"{root}/daily_order_counts")
     jobs.daily_order_counts(_stream(spark, source_dir, "shop_orders"), table, f"{root}/_checkpoint")
-    return table.read(part="counts")
+    return jobs.emitted_days(table)
 
 
 def stream_invalid_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,6 @@ def run(spark, raw):
         write_csv(raw.get(table), f"{folder}/{table}")
     run = MedallionRun(spark, folder, Warehouse(spark, scratch_folder(spark, "warehouse")), source_format="csv")
     run.run_all()
-    run.publish()
     return run
 
 

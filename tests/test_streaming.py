@@ -5,10 +5,12 @@ another; each job first sees the first parts only, is started again after the re
 third start without new files must change nothing. The final tables must equal the batch results.
 """
 
+import datetime as dt
 import os
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -102,6 +104,40 @@ def test_daily_order_counts_match_batch(spark, tmp_path, model, order):
     assert_same_rows(spark_rows(table.read(part="counts")), spark_rows(want), "daily counts")
 
 
+def test_days_are_emitted_when_closed_at_the_end_and_when_corrected(spark, tmp_path):
+    # Made-up orders: (order_id, order_date, landed_at) per landed file.
+    files = [[(1, "2025-03-01", "2025-03-01 10:00:00"), (2, "2025-03-02", "2025-03-02 10:00:00")],
+             [(3, "2025-03-05", "2025-03-05 10:00:00")],
+             [(4, "2025-03-01", "2025-03-01 11:00:00"), (5, "2025-03-01", "2025-03-09 11:00:00"), (3, "2025-03-05", "2025-03-05 10:00:00")]]
+    table = VersionedTable(spark, str(tmp_path / "state"))
+    (tmp_path / "land").mkdir()
+    schema = pq.read_schema(f"{data_dir('sf0.001')}/shop_orders.parquet")
+    found = []
+    for number, rows in enumerate(files):
+        data = [dict(order_id=i, customer_id=1, store_id=1, order_date=day, status="completed", channel="online",
+                     landed_at=dt.datetime.fromisoformat(at + "+00:00")) for i, day, at in rows]
+        pq.write_table(pa.Table.from_pylist(data, schema), tmp_path / f"land/shop_orders-{number}.parquet")
+        before = table.current_version() or 0
+        jobs.daily_order_counts(stream(spark, tmp_path / "land", "shop_orders"), table, str(tmp_path / "ck"))
+        fresh = table.read_segments("emitted").where(f"version > {before}").collect()
+        found.append(sorted((r["order_day"].day, r["orders"], r["reason"]) for r in fresh))
+    # The first file closes nothing; the second closes no day not emitted before; the third corrects the first day.
+    assert found == [[(1, 1, "open"), (2, 1, "open")], [(5, 1, "open")], [(1, 2, "corrected")]]
+    assert {(r["order_day"].day, r["orders"]) for r in jobs.emitted_days(table).collect()} == {(1, 2), (2, 1), (5, 1)}
+
+
+def test_days_close_while_the_stream_goes_on(spark, tmp_path, model):
+    table = VersionedTable(spark, str(tmp_path / "state"))
+    land(data_dir("sf0.001"), tmp_path / "land", "shop_orders", PARTS)
+    one_at_a_time = landed(spark, str(tmp_path / "land"), "shop_orders", max_files_per_trigger=1)
+    jobs.daily_order_counts(one_at_a_time, table, str(tmp_path / "ck"))
+    reasons = table.read_segments("emitted").groupBy("reason").count().collect()
+    counts = {r["reason"]: r["count"] for r in reasons}
+    # The last rows land long after the last order, so hardly any day is left open.
+    assert counts["closed"] > 200 and counts.get("open", 0) <= 5
+    assert_same_rows(spark_rows(jobs.emitted_days(table)), spark_rows(table.read(part="counts")), "emitted days")
+
+
 @pytest.mark.parametrize("order", ["landed_at", "any"])
 def test_invalid_line_counts_match_batch(spark, tmp_path, model, order):
     from pyspark.sql import functions as F
