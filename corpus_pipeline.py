@@ -19,8 +19,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in."""
+    """Documents in one of the languages that the labelled ones are in; all if none has a label."""
     dictionaries = language.build_dictionaries(language.sample_texts(docs))
+    if not dictionaries:
+        return docs
     return language.predict_languages(docs, dictionaries).where("accepted").select(docs.columns)
 
 

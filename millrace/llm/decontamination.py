@@ -56,7 +56,7 @@ def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     lower = _LOWER[data]
     # Accented Latin capitals are C3 80 to C3 9E in UTF-8, their small forms lie 32 higher.
     lower[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)] += 32
-    return lower, inside, *spans(inside, offsets)
+    return lower, inside, *spans(data, inside, offsets)
 
 
 def _unit_hashes() -> np.ndarray:

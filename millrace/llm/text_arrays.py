@@ -3,7 +3,8 @@
 A task receives Arrow batches of texts. The helpers here cut a batch into slices of about a
 megabyte, see each slice as one byte array and hash every word in a few vectorised passes, so the
 memory a task needs does not grow with the number of texts. A word is a run of bytes above the
-ASCII blanks; callers lower-case texts beforehand where case must not matter.
+ASCII blanks; callers lower-case texts beforehand where case must not matter. In scripts that write no
+blanks between words every character is a word.
 """
 
 from __future__ import annotations
@@ -64,10 +65,25 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word (one more at the end)."""
-    return spans(data > 32, offsets)
+    return spans(data, data > 32, offsets)
 
 
-def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def standing_alone(data: np.ndarray) -> np.ndarray:
+    """Where the characters of scripts without blanks begin, all of three bytes in UTF-8.
+
+    These are Chinese and Japanese (U+3000 to U+9FFF), Thai and Lao (U+0E00 to U+0EFF), Burmese (U+1000 to
+    U+109F) and Khmer (U+1780 to U+17FF).
+    """
+    alone = (data >= 0xE3) & (data <= 0xE9)
+    other = np.flatnonzero((data[:-1] == 0xE0) | (data[:-1] == 0xE1))
+    if len(other):
+        lead, second = data[other], data[other + 1]
+        alone[other] = np.where(lead == 0xE0, (second >= 0xB8) & (second <= 0xBB),
+                                (second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    return alone
+
+
+def spans(data: np.ndarray, inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``word_spans`` where ``inside`` tells which bytes belong to words."""
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -77,6 +93,14 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     starts[firsts] = inside[firsts]
     lasts = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     ends[lasts] = inside[lasts]
+    alone = np.flatnonzero(standing_alone(data))
+    if len(alone):
+        cuts = np.concatenate((alone, alone + 3))
+        cuts = cuts[cuts < len(data)]
+        cuts = cuts[inside[cuts]]
+        starts[cuts] = True
+        before = cuts[cuts > 0] - 1
+        ends[before[inside[before]]] = True
     begin = np.flatnonzero(starts)
     return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, offsets)
 

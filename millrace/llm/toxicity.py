@@ -9,7 +9,9 @@ however long the text around it is.
 Labels are given per text, so training looks for the passages that explain them: the first passes use
 every passage of a text, later ones only its currently most toxic one.
 
-NULL and blank texts score the share of toxic texts among all labelled training rows.
+NULL and blank texts score the share of toxic texts among all labelled training rows, and so does every
+text if all these have the same label; without any the score is 0. In scripts without blanks a passage is
+a few characters.
 """
 
 from __future__ import annotations
@@ -50,6 +52,8 @@ def subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     chars = np.where(blank, np.uint32(32), chars)
     starts = np.zeros(len(chars), bool)
     starts[1:] = ~blank[1:] & blank[:-1]
+    # Chinese, Japanese, Thai, Lao, Burmese and Khmer write no blanks.
+    starts |= (chars >= 0xE00) & (chars < 0xA000) & ((chars >= 0x3000) | (chars < 0xF00) | (chars >= 0x1000) & (chars < 0x10A0) | (chars >= 0x1780) & (chars < 0x1800))
     words = np.cumsum(starts)
     before = words[offsets[:-1]]
     counts = np.append(words[offsets[1:-1]], words[-1] if len(words) else 0) - before
@@ -173,7 +177,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXT
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel:
     """A model fitted to a bounded sample of the labelled documents."""
     texts, truth, share = training_sample(docs, labels, key=key, text=text)
-    model = ToxicityModel().fit(texts, truth)
+    model = ToxicityModel()
+    if len(set(truth.tolist())) == 2:
+        model.fit(texts, truth)
+    else:
+        odds = np.clip(share, 1e-9, 1 - 1e-9)
+        model.vectors[:], model.bias[1] = 0, np.log(odds / (1 - odds))
     model.base_rate = share
     return model
 
