@@ -1,23 +1,26 @@
 """Main text of web pages through wrappers inferred per template.
 
-Pages of one host come from a few templates. Pages whose layout elements stand at the same paths share a
-template, and all of them together make its wrapper: for each path of elements, how much text stands
-there and whether it is the same on every page. Text that differs is a slot, an element that some pages
-lack is optional, one that follows its like is repeated. The element that holds the article is chosen in
-the wrapper, not in a single page, so a page with a short article and a long menu is read as its
-neighbours are. Every page is then read through the slots inside that element; text that most pages of
-the template repeat word for word belongs to the template and is left out.
-
-The wrapper's figures are sums, minima and maxima over all pages, so a host of any size needs no task of
-its own. Text is returned block by block: character references decoded, white space within a block as one
-blank, one line per block. NULL, empty and text-free pages give an empty text.
+Pages of one host whose layout elements stand at the same paths share a template. Their token streams are
+aligned one after another into its wrapper, a regular expression without alternatives: where streams
+differ, an element that some pages lack becomes optional, a run that comes round again becomes a repeated
+group, and text that differs becomes a slot. Wrappers are aligned with each other in the same way, so a
+template's pages are spread over many tasks, whose wrappers meet in two steps.
+
+The element that holds the article is chosen in the wrapper, not in a single page, so a page with a short
+article and a long menu is read as its neighbours are. Text that all pages of a template share helps to
+tell surroundings from the article there. Inside the article all text is kept, however many pages repeat it.
+
+Text is returned block by block: character references decoded, white space within a block as one
+blank, one line per block. NULL, empty and text-free pages give an empty text. NULL and repeated page ids
+are kept, each row with its own text, and further columns are ignored.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
@@ -30,8 +33,10 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from millrace.llm.text_arrays import portions
 
 BROADCAST_TEMPLATES = 20_000
-# Text is taken for the template's own if at least so many different pages repeat it.
+# Text is taken for the template's own if at least so many pages have it and none has another there.
 TEMPLATE_PAGES = 3
+# The wrappers of a template's pages meet in so many groups first.
+MERGE_GROUPS = 64
 # The share of the variable text from which on an element counts as holding nearly all of it.
 SIMILAR = 0.9
 # An aside by name is main text if it holds more than so many times the text outside all asides.
@@ -54,20 +59,27 @@ blockquote figure figcaption picture video audio object canvas map address detai
 ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog fieldset".split())
 NEVER_MAIN = frozenset("nav header footer aside button menu".split())
 ASIDE_WORDS = re.compile(
-    r"(?:^|[-_ ])(?:nav|navigation|navbar|menu|header|masthead|footer|sidebar|aside|ads?|advert\w*|banner|promo\w*|sponsor\w*"
+    r"(?:^|[-_ ])(?:nav|navigation|navbar|menu|footer|sidebar|aside|ads?|advert\w*|banner|promo\w*|sponsor\w*"
     r"|cookies?|consent|notices?|alert|newsletter|subscribe|subscription|share|sharing|social|related|recommended|comments?"
     r"|respond|reply|replies|disqus|breadcrumbs?|pagination|pager|login|signup|popup|modal|overlay|widget|copyright"
     r"|contentinfo|complementary|search)(?:$|[-_ ])", re.I)
+HEADER_WORDS = re.compile(r"(?:^|[-_ ])(?:header|masthead)(?:$|[-_ ])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLE_WORDS = re.compile(r"(?:^|[-_ ])(?:article|post|entry|story)(?:$|[-_ ])", re.I)
 MAIN_WORDS = re.compile(r"(?:^|[-_ ])(?:article|content|post|entry|story|main|body|text)(?:$|[-_ ])", re.I)
 
 
 @lru_cache(maxsize=20_000)
 def label_of(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label (tag and names without digits), and whether its names say it is not main text."""
+    """An element's label, and whether its tag or names say that it is not main text.
+
+    The label is the tag and the names without digits; elements of running text need no names.
+    """
     names = " ".join("".join(m) for m in ATTRIBUTES.findall(attributes)) if attributes else ""
     names = " ".join(sorted({re.sub(r"\d+", "", n) for n in names.lower().split()}))
-    aside = tag in ASIDE_TAGS or tag not in ("html", "body") and bool(names and ASIDE_WORDS.search(names))
-    return f"{tag}.{names}" if names else tag, aside
+    named = ASIDE_WORDS.search(names) or tag not in HEADINGS and HEADER_WORDS.search(names)
+    aside = tag in ASIDE_TAGS or tag not in ("html", "body") and bool(named)
+    return f"{tag}.{names}" if names and (aside or tag not in TEXT_TAGS) else tag, aside
 
 
 def events(html: str) -> Iterator[tuple[str, str | bool, bool]]:
@@ -103,29 +115,61 @@ def events(html: str) -> Iterator[tuple[str, str | bool, bool]]:
         yield "close", "", False
 
 
+TEXT = "#text"
+
+
 @dataclass
 class Element:
-    """What pages have at one path of labels. ``low`` and ``high`` are the least and greatest text there."""
+    """What pages have at one path of labels.
+
+    ``parts`` is the sequence of its children: labels that follow each other, and whether they come round
+    again. ``text`` is None where pages differ.
+    """
 
     parent: int
     label: str
     depth: int
     aside: bool
     layout: bool
-    low: str | None = None
-    high: str | None = None
+    heading: bool = False
+    text: str | None = ""
     chars: int = 0
     pages: int = 1
-    repeated: bool = False
-    place: int = 0
+    parts: list[tuple[list[str], bool]] = field(default_factory=list)
+
+    def align(self, labels: list[str]) -> None:
+        """Fit one more sequence of children into the parts.
+
+        A label that no part has is put in where it stands. One that an earlier part has starts another
+        round, so all parts since then are one repeated group.
+        """
+        if [label for part, _ in self.parts for label in part] == labels:
+            return
+        where = {label: part for part in self.parts for label in part[0]}
+        after = 0
+        for label in labels:
+            part = where.get(label)
+            if part is None:
+                where[label] = part = ([label], False)
+                self.parts.insert(after, part)
+                after += 1
+                continue
+            if after and part is self.parts[after - 1] and part[1]:
+                continue
+            at = next(i for i, p in enumerate(self.parts) if p is part)
+            if at < after:
+                group = ([one for p, _ in self.parts[at:after] for one in p], True)
+                self.parts[at:after] = [group]
+                where.update(dict.fromkeys(group[0], group))
+            after = at + 1
 
     def add(self, other: Element) -> None:
         """Take in what other pages have at the same path."""
-        self.low, self.high = min(self.low or "", other.low or ""), max(self.high or "", other.high or "")
+        self.align([label for part, repeated in other.parts for label in part * (1 + repeated)])
+        self.text = self.text if self.text == other.text else None
+        self.heading |= other.heading
         self.chars += other.chars
         self.pages += other.pages
-        self.repeated |= other.repeated
-        self.place = max(self.place, other.place)
 
 
 @lru_cache(maxsize=100_000)
@@ -138,10 +182,11 @@ ROOT = path_id(0, "page")
 
 
 def read_page(html: str) -> tuple[list[tuple[int, str]], dict[int, Element]]:
-    """A page's text blocks, each with the path it stands at, and the elements at all paths."""
+    """A page's text blocks, each with the path it stands at, and its own wrapper: the elements at all paths."""
     elements = {ROOT: Element(0, "page", 0, False, True)}
-    stack: list[tuple[int, set[int]]] = [(ROOT, set())]
+    stack: list[tuple[int, list[str]]] = [(ROOT, [])]
     blocks: list[tuple[int, str]] = []
+    texts: dict[int, list[str]] = {}
     line: list[str] = []
     for kind, value, aside in [*events(html), ("close", "", False)]:
         if kind == "text":
@@ -152,23 +197,28 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], dict[int, Element]]:
         line = []
         if text:
             blocks.append((at, text))
-            element = elements[at]
-            # Long texts are compared by their beginning and a digest.
-            short = text if len(text) <= 80 else text[:40] + blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
-            element.low = short if element.low is None else min(element.low, short)
-            element.high = short if element.high is None else max(element.high, short)
-            element.chars += len(text)
+            texts.setdefault(at, []).append(text)
+            children.append(TEXT)
         if kind == "close":
+            elements[at].align(children)
             stack.pop()
             continue
+        children.append(value)
         path = path_id(at, value)
         if path not in elements:
             above = elements[at]
             layout = above.layout and value.partition(".")[0] not in TEXT_TAGS | NEVER_MAIN
-            elements[path] = Element(at, value, above.depth + 1, aside, layout, place=len(children))
-        elements[path].repeated |= path in children
-        children.add(path)
-        stack.append((path, set()))
+            elements[path] = Element(at, value, above.depth + 1, aside, layout)
+        stack.append((path, []))
+        if value.partition(".")[0] in HEADINGS:
+            for path, _ in stack:
+                elements[path].heading = True
+    for path, found in texts.items():
+        whole = "\n".join(found)
+        elements[path].chars = len(whole)
+        # Long texts are compared by their beginning and a digest.
+        elements[path].text = whole if len(whole) <= 80 else (
+            whole[:40] + blake2b(whole.encode("utf-8", "replace"), digest_size=8).hexdigest())
     return blocks, elements
 
 
@@ -179,17 +229,19 @@ def skeleton_of(elements: dict[int, Element]) -> int:
 
 
 class Wrapper:
-    """The elements of a template's pages by path."""
+    """The aligned pages of a template: its elements by path."""
 
     def __init__(self, elements: dict[int, Element]):
         self.elements = elements
         self.order = sorted(elements, key=lambda path: elements[path].depth)
-        pages = elements[ROOT].pages
-        self.fixed = {path for path, e in elements.items() if e.chars and e.low == e.high
-                      and e.pages >= max(TEMPLATE_PAGES, pages / 2)}
-        if all(path in self.fixed for path, e in elements.items() if e.chars):
+        self.fixed: set[int] = set()
+        self.hidden = {path for path, e in elements.items() if e.aside}
+        everything = self.sizes(self.hidden)[ROOT]
+        self.fixed = {path for path, e in elements.items() if e.chars and e.text is not None and e.pages >= TEMPLATE_PAGES}
+        # Pages that mostly share their text, as copies do, tell nothing about surroundings.
+        if 2 * self.sizes(self.hidden)[ROOT] < everything:
             self.fixed = set()
-        self.hidden = self.asides()
+        self.hidden = self.asides() - self.titles()
 
     def sizes(self, hidden: set[int]) -> dict[int, int]:
         """Characters of variable text in and below each element, without what is in ``hidden`` elements below it."""
@@ -214,6 +266,15 @@ class Wrapper:
             hidden.remove(path)
         return hidden
 
+    def titles(self) -> set[int]:
+        """Headers with a heading inside an article: they hold its title."""
+        inside: set[int] = set()
+        for path in self.order:
+            parent = self.elements[path].parent
+            if parent in inside or parent and is_article(self.elements[parent].label):
+                inside.add(path)
+        return {path for path in inside if self.elements[path].heading and is_header(self.elements[path].label)}
+
     def visible(self, top: int) -> set[int]:
         """``top`` and what is below it outside asides."""
         found = {top}
@@ -237,21 +298,37 @@ class Wrapper:
 
     def slots(self) -> list[int]:
         """The paths whose text is the pages' main text."""
-        return [path for path in self.visible(self.main()) if self.elements[path].chars and path not in self.fixed]
+        return [path for path in self.visible(self.main()) if self.elements[path].chars]
 
     def expression(self) -> str:
         """The wrapper as a regular expression over tags and text slots."""
-        below: dict[int, list[int]] = {}
-        for path in sorted(self.order, key=lambda p: self.elements[p].place):
-            below.setdefault(self.elements[path].parent, []).append(path)
 
-        def write(path: int) -> str:
+        def write(path: int, label: str, repeated: bool) -> str:
             e = self.elements[path]
-            inner = ("#text" if e.low != e.high else (e.low or "")[:40]) + "".join(map(write, below.get(path, [])))
-            optional = path != ROOT and e.pages < self.elements[e.parent].pages
-            return f"(<{e.label}>{inner}</>)" + ("*" if optional and e.repeated else "?" if optional else "+" if e.repeated else "")
+            if label == TEXT:
+                text = TEXT if e.text is None else e.text[:40]
+                return f"({text})+" if repeated else text
+            child = path_id(path, label)
+            optional = self.elements[child].pages < e.pages
+            return f"(<{label}>{inner(child)}</>)" + ("*" if optional and repeated else "?" if optional else "+" if repeated else "")
 
-        return write(ROOT)
+        def inner(path: int) -> str:
+            return "".join(write(path, part[0], repeated) if len(part) == 1 else
+                           "(" + "".join(write(path, label, False) for label in part) + ")+"
+                           for part, repeated in self.elements[path].parts)
+
+        return f"(<page>{inner(ROOT)}</>)"
+
+
+def is_article(label: str) -> bool:
+    tag, _, names = label.partition(".")
+    return tag in ("article", "main") or bool(ARTICLE_WORDS.search(names)) and not is_header(label)
+
+
+def is_header(label: str) -> bool:
+    """Whether an element is an aside for being a header alone."""
+    tag, _, names = label.partition(".")
+    return (tag == "header" or tag not in ASIDE_TAGS and bool(HEADER_WORDS.search(names))) and not ASIDE_WORDS.search(names)
 
 
 def name_rank(label: str) -> int:
@@ -260,18 +337,32 @@ def name_rank(label: str) -> int:
     return 3 if tag == "article" else 2 if tag == "main" or names == "main" else 1 if MAIN_WORDS.search(names) else 0
 
 
+def align(wrapper: dict[int, Element], other: dict[int, Element]) -> None:
+    """Take the pages of ``other`` into ``wrapper``."""
+    for path, element in other.items():
+        if path in wrapper:
+            wrapper[path].add(element)
+        else:
+            wrapper[path] = element
+
+
 def infer_wrapper(pages: list[str]) -> Wrapper:
     """The wrapper of a few pages of one template."""
     merged: dict[int, Element] = {}
-    for page in dict.fromkeys(pages):
-        for path, element in read_page(page)[1].items():
-            if path in merged:
-                merged[path].add(element)
-            else:
-                merged[path] = element
+    for page in pages:
+        align(merged, read_page(page)[1])
     return Wrapper(merged)
 
 
+def pack(elements: dict[int, Element]) -> str:
+    return json.dumps([[path, *vars(e).values()] for path, e in elements.items()])
+
+
+def unpack(packed: str) -> dict[int, Element]:
+    return {path: Element(*values[:-1], [(part, repeated) for part, repeated in values[-1]])
+            for path, *values in json.loads(packed)}
+
+
 def main_element(wrapper: Wrapper) -> list[str]:
     """The path of labels to the element that holds the article."""
     labels, path = [], wrapper.main()
@@ -294,40 +385,52 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
-ELEMENT = "path bigint, parent bigint, label string, depth int, aside boolean, layout boolean, low string, high string, chars bigint"
-
-
 def infer_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(host, skeleton, slots): the paths of main text for every template, from all of its pages."""
+    wrapper = "host string, skeleton bigint, part int, wrapper string"
+    names = ["host", "skeleton", "part", "wrapper"]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 1):
-            rows = []
+            found: dict[tuple[str, int], dict[int, Element]] = {}
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 elements = read_page(page)[1]
-                digest = int.from_bytes(blake2b(page.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-                rows += [(host, skeleton_of(elements), digest, path, e.parent, e.label, e.depth, e.aside, e.layout, e.low or "",
-                          e.high or "", e.chars) for path, e in elements.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    text, big = pa.string(), pa.int64()
-    types = [text, big, big, big, big, text, pa.int32(), pa.bool_(), pa.bool_(), text, text, big]
-    names = ["host", "skeleton", "page", *(c.split()[0] for c in ELEMENT.split(", "))]
-    seen = (pages.where(F.length(html) > 0).select(F.coalesce(host_of(url), F.lit("")).alias("host"), html)
-            .mapInArrow(measure, f"host string, skeleton bigint, page bigint, {ELEMENT}"))
-    same = ["parent", "label", "depth", "aside", "layout"]
-    elements = seen.groupBy("host", "skeleton", "path").agg(
-        *(F.first(c).alias(c) for c in same), F.min("low").alias("low"), F.max("high").alias("high"),
-        F.sum("chars").alias("chars"), F.approx_count_distinct("page").alias("pages"))
-    fields = ["path", *same, "low", "high", "chars", "pages"]
-    wrappers = elements.groupBy("host", "skeleton").agg(F.collect_list(F.struct(*fields)).alias("elements"))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                align(found.setdefault((host, skeleton_of(elements)), {}), elements)
+            hosts, skeletons = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(skeletons, pa.int64()), pa.array([None] * len(found), pa.int32()),
+                 pa.array(map(pack, found.values()), pa.string())], names)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, dict[int, Element]]]:
+        """Each template's wrapper; rows of one template follow each other, so only one is held."""
+        current, elements = None, {}
         for batch in batches:
-            slots = [Wrapper({e.pop("path"): Element(**e) for e in found.as_py()}).slots() for found in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(slots, pa.list_(pa.int64()))], ["host", "skeleton", "slots"])
+            for *template, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if current is not None and template != current:
+                    yield current, elements
+                    elements = {}
+                current = template
+                align(elements, unpack(packed))
+        if current is not None:
+            yield current, elements
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (host, skeleton, part), elements in merged(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([host]), pa.array([skeleton], pa.int64()), pa.array([part], pa.int32()),
+                                              pa.array([pack(elements)])], names)
 
-    return wrappers.mapInArrow(choose, "host string, skeleton bigint, slots array<bigint>")
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (host, skeleton, _), elements in merged(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([host]), pa.array([skeleton], pa.int64()),
+                                              pa.array([Wrapper(elements).slots()], pa.list_(pa.int64()))],
+                                             ["host", "skeleton", "slots"])
+
+    keys = ["host", "skeleton", "part"]
+    parts = (pages.where(F.length(html) > 0).select(F.coalesce(host_of(url), F.lit("")).alias("host"), html)
+             .mapInArrow(read, wrapper).withColumn("part", F.spark_partition_id() % MERGE_GROUPS))
+    wrappers = parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, wrapper).withColumn("part", F.lit(0))
+    return (wrappers.repartition("host", "skeleton").sortWithinPartitions("host", "skeleton")
+            .mapInArrow(choose, "host string, skeleton bigint, slots array<bigint>"))
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import os
+import re
 import zlib
+from html import unescape
 from pathlib import Path
 
 import numpy as np
@@ -109,10 +111,45 @@ def test_each_template_of_a_host_has_its_own_wrapper(spark):
     pages += [f"<body><section class=long><p>{f'report {i} ' * 20}</p></section><div class=content>box</div></body>" for i in range(4)]
     frame = spark.createDataFrame([(i, "http://a.example/x", p) for i, p in enumerate(pages)], "page_id int, url string, html string")
     texts = {r["page_id"]: r["text"] for r in extract_pages(frame).collect()}
-    assert [texts[i] for i in range(40)] == [f"story {i}\nRead on" for i in range(40)]
+    assert [texts[i] for i in range(40)] == [f"story {i}\nRead on\nPrinted by us" for i in range(40)]
     assert all(f"report {i}" in texts[40 + i] for i in range(4))
 
 
+def test_article_text_that_siblings_repeat_is_kept(spark):
+    # Made-up pages: a heading that all have, the same press release on all, and titles in headers of the article.
+    release = "the same long press release " * 9
+    kinds = {
+        "summary": "<article><h2>Summary</h2><p>story {i}</p></article>",
+        "release": "<div class=content><p>" + release + "</p></div><div class=box>{i}</div>",
+        "header": "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>story {i}</p></article>",
+        "named": "<article><div class=article-header><h1>Title</h1></div><div class=share>x</div><p>story {i}</p></article>",
+    }
+    pages = [(f"http://{kind}.example/{i}", f"<body>{html.format(i=i)}</body>") for kind, html in kinds.items() for i in range(6)]
+    texts = {r["url"]: r["text"] for r in extract_pages(spark.createDataFrame(
+        [(None, *page) for page in pages], "page_id bigint, url string, html string")).collect()}
+    for i in range(6):
+        assert texts[f"http://summary.example/{i}"] == f"Summary\nstory {i}"
+        assert texts[f"http://release.example/{i}"].startswith(release.strip())
+        assert texts[f"http://header.example/{i}"] == texts[f"http://named.example/{i}"] == f"Title\nstory {i}"
+
+
+def test_token_streams_align_to_optional_and_repeated_groups():
+    pages = ["<dl><dt>a<dd>1</dl>", "<dl><dt>b<dd>2<dt>c<dd>3</dl><hr><pre>x</pre>"]
+    expected = "(<page>(<dl>((<dt>#text</>)(<dd>#text</>))+</>)(<pre>x</>)?</>)"
+    assert infer_wrapper(pages).expression() == infer_wrapper(pages[::-1]).expression() == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_texts_equal_their_articles(spark, scale):
+    pages = {r["page_id"]: r["html"] or "" for r in spark.read.parquet(f"{folder(scale)}/pages.parquet").collect()}
+    rows = queries.page_texts(spark, folder(scale)).collect()
+    assert len(rows) == len(pages)
+    for row in rows:
+        article = re.search(r"<article>(.*?)</article>", pages[row["page_id"]], re.S)
+        if article:
+            assert "".join(row["text"].split()) == "".join(unescape(re.sub(r"<[^>]*>", "", article[1])).split())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_languages_of_held_out_documents(spark, scale):
     truth = {r["doc_id"]: r for r in spark.read.parquet(f"{folder(scale)}/documents.parquet").collect()}
