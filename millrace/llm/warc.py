@@ -12,6 +12,10 @@ only that block and the record's own bytes.
 Files are opened through the file system that the folder's URI names, on every executor. A task writes
 files of its own names and they count only once the table that lists them is committed, so repeated
 or lost tasks leave no trace in the result. NULL payloads are empty, NULL URLs have an empty key.
+
+A record is known by its page's key and its payload's digest, so pages that share a key keep payloads of
+their own, and a lookup returns every capture of a URL and key. Pages with a NULL key come after all
+others: they refer to a copy that has a key, and are stored in full where none has.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import hashlib
 import json
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -37,6 +41,8 @@ from millrace.session import scratch_folder
 ARCHIVE_BYTES = 256 << 20
 BLOCK_ENTRIES = 1024
 OPEN_ARCHIVES = 32
+# Stands for a NULL key and sorts after all keys.
+NO_KEY = (1 << 63) - 1
 CAPTURES = StructType([StructField("sort_key", StringType()), StructField("page", LongType()),
                        StructField("archive", StringType()), StructField("start", LongType()), StructField("size", LongType())])
 
@@ -58,17 +64,22 @@ def sha1_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def record_id(page: int, digest: str) -> str:
+    return f"<urn:page:{page}:{digest}>"
+
+
 def record(page: int, url: str | None, payload: bytes, refers_to: int | None, when: str) -> bytes:
     """One WARC record: a response, or a revisit that names the record with the same payload."""
+    digest = sha1_digest(payload)
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page}>",
-              "WARC-Date": when, "WARC-Payload-Digest": f"sha1:{sha1_digest(payload)}"}
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": record_id(page, digest),
+              "WARC-Date": when, "WARC-Payload-Digest": f"sha1:{digest}"}
     if url:
         fields["WARC-Target-URI"] = url.replace("\r", "%0D").replace("\n", "%0A")
     if refers_to is not None:
-        fields["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
+        fields["WARC-Refers-To"] = record_id(refers_to, digest)
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     fields |= {"Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
@@ -86,11 +97,13 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 def with_first_copy(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
     """(page, url, html, refers_to): for a repeated payload the smallest key that has it, else NULL."""
     payload = F.coalesce(html, F.lit(""))
-    digests = pages.select(F.col(key).alias("page"), F.sha2(payload.cast("binary"), 256).alias("digest"))
+    page, digest = F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("page"), F.sha2(payload.cast("binary"), 256).alias("digest")
+    digests = pages.select(page, digest)
     firsts = digests.groupBy("digest").agg(F.min("page").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    repeats = digests.join(firsts, "digest").where(F.col("page") != F.col("refers_to")).select("page", "refers_to")
-    rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), payload.alias("html"))
-    return rows.join(repeats, "page", "left").select("page", "url", "html", "refers_to")
+    repeats = (digests.join(firsts, "digest").where(F.col("page") != F.col("refers_to"))
+               .select("page", "digest", "refers_to").distinct())
+    rows = pages.select(page, digest, F.col(url).alias("url"), payload.alias("html"))
+    return rows.join(repeats, ["page", "digest"], "left").select("page", "url", "html", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -173,25 +186,34 @@ class Archive:
         self.part, self.directory, self.block_at, self.block = None, [], None, []
         self.open: dict[str, pa.NativeFile] = {}
 
-    def find(self, sort_key: str, page: int) -> list | None:
-        """The index entry of a capture, by binary search among parts, blocks and entries."""
-        at = bisect_right(self.parts, (sort_key, page, "~")) - 1
-        if at < 0:
-            return None
-        part = self.parts[at][2]
+    def find(self, sort_key: str, page: int) -> Iterator[list]:
+        """The index entries of a URL and key, by binary search among parts, blocks and entries."""
+        wanted = [sort_key, page]
+        for at in range(max(bisect_left(self.parts, (sort_key, page)) - 1, 0), len(self.parts)):
+            if list(self.parts[at][:2]) > wanted:
+                return
+            self.open_part(self.parts[at][2])
+            for block in range(max(bisect_left(self.directory, wanted) - 1, 0), len(self.directory)):
+                if self.directory[block][:2] > wanted:
+                    return
+                entries = self.open_block(block)
+                for entry in entries[bisect_left(entries, wanted):]:
+                    if entry[:2] != wanted:
+                        return
+                    yield entry
+
+    def open_part(self, part: str) -> None:
         if part != self.part:
             with self.files.open_input_file(f"{self.root}/index/{part}.directory") as file:
                 self.part, self.directory, self.block_at = part, json.loads(file.read()), None
-        at = bisect_right(self.directory, [sort_key, page, float("inf")]) - 1
-        if at < 0:
-            return None
+
+    def open_block(self, at: int) -> list[list]:
         if at != self.block_at:
             _, _, start, size = self.directory[at]
-            with self.files.open_input_file(f"{self.root}/index/{part}.blocks") as file:
+            with self.files.open_input_file(f"{self.root}/index/{self.part}.blocks") as file:
                 file.seek(start)
                 self.block_at, self.block = at, json.loads(zlib.decompress(file.read(size)))
-        at = bisect_right(self.block, [sort_key, page, "~"]) - 1
-        return self.block[at] if at >= 0 and self.block[at][:2] == [sort_key, page] else None
+        return self.block
 
     def read(self, entry: list) -> tuple[dict[str, str], dict[str, str], bytes]:
         """One record, by a range read of its archive."""
@@ -209,33 +231,34 @@ def read_captures(wanted: DataFrame, folder: str, parts: list[tuple[str, int, st
                   url: str = "url") -> DataFrame:
     """Look up captures by URL and key, and read them back: payload size, digest, record type and reference.
 
-    Requests are sorted like the index, so a task walks through neighbouring blocks. Pages that the
-    index does not hold are left out. A response's digest is taken from the payload as read.
+    Requests are sorted like the index, so a task walks through neighbouring blocks. One row is returned per
+    capture, also where pages share URL and key; pages that the index does not hold are left out. A response's digest is taken from the payload as read.
     """
     schema = StructType([StructField(key, LongType()), StructField("payload_bytes", LongType()),
                          StructField("payload_digest", StringType()), StructField("record_type", StringType()),
                          StructField("refers_to", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive = Archive(folder, parts)
+        archive, last = Archive(folder, parts), None
         for batch in batches:
             rows = []
-            for sort_key, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                entry = archive.find(sort_key, page)
-                if entry is None:
+            for request in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if request == last:
                     continue
-                fields, http, payload = archive.read(entry)
-                if fields["WARC-Type"] == "response":
-                    rows.append((page, len(payload), sha1_digest(payload), "response", None))
-                else:
-                    original = int(fields["WARC-Refers-To"].strip("<>").rpartition(":")[2])
-                    rows.append((page, int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                 "revisit", original))
+                last = request
+                page = None if request[1] == NO_KEY else request[1]
+                for entry in archive.find(*request):
+                    fields, http, payload = archive.read(entry)
+                    if fields["WARC-Type"] == "response":
+                        rows.append((page, len(payload), sha1_digest(payload), "response", None))
+                    else:
+                        rows.append((page, int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                                     "revisit", int(fields["WARC-Refers-To"].split(":")[2])))
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds)], schema.names)
 
     count = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    requests = wanted.select(url_key(url).alias("sort_key"), F.col(key).cast("bigint").alias("page"))
+    requests = wanted.select(url_key(url).alias("sort_key"), F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("page"))
     return (requests.repartitionByRange(count, "sort_key", "page").sortWithinPartitions("sort_key", "page")
             .mapInArrow(run, schema))
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import queries, warc
 from millrace.llm.extraction import extract, extract_pages, infer_wrapper, main_element
 from millrace.llm.language import UNDETERMINED, LanguageModel, build_dictionaries
 from millrace.llm.sharding import first_map, measure, rebalance, shard_by_bytes, slot_totals
@@ -63,9 +63,30 @@ def test_archives_return_every_page(spark):
     assert archive_pages(frame.limit(0)).count() == 0
 
 
+def test_archives_keep_payloads_of_repeated_and_missing_keys(spark):
+    # Made-up pages: two payloads under one key and URL, an equal row, NULL keys with and without a copy that has one.
+    pages = [(1, "http://a.example/", "A"), (2, "http://a.example/", "A"), (2, "http://a.example/", "BBBB"), (3, None, "BBBB"),
+             (2, "http://a.example/", "BBBB"), (None, "http://a.example/", "A"), (None, None, "only"), (None, None, "only")]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    found = sorted((tuple(r)[:2] + tuple(r)[3:] for r in archive_pages(frame).collect()), key=str)
+    assert found == sorted([(1, 1, "response", None), (2, 1, "revisit", 1), (2, 4, "response", None), (2, 4, "response", None),
+                            (3, 4, "revisit", 2), (None, 1, "revisit", 1), (None, 4, "response", None),
+                            (None, 4, "response", None)], key=str)
+
+
+def test_lookups_cross_blocks_and_parts(tmp_path, spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_ENTRIES", 2)
+    captures = spark.createDataFrame([(f"k{i // 5}", i // 5, "x", i, 1) for i in range(40)], warc.CAPTURES).coalesce(1)
+    archive = warc.Archive(str(tmp_path), warc.write_index(captures, str(tmp_path)))
+    for i in range(8):
+        assert sorted(e[3] for e in archive.find(f"k{i}", i)) == [*range(5 * i, 5 * i + 5)]
+        assert not [*archive.find(f"k{i}", i + 1)]
+    assert not [*archive.find("a", 0)] and not [*archive.find("z", 0)]
+
+
 def test_records_keep_payloads_with_blank_lines():
     fields, http, payload = parse_record(record(7, "http://a.example/", b"a\r\n\r\nb", None, "2025-01-01T00:00:00Z"))
-    assert payload == b"a\r\n\r\nb" and http["Content-Length"] == "6" and fields["WARC-Record-ID"] == "<urn:page:7>"
+    assert payload == b"a\r\n\r\nb" and http["Content-Length"] == "6" and fields["WARC-Record-ID"].startswith("<urn:page:7:")
 
 
 def test_page_texts_without_surroundings():
