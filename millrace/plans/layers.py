@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import history as hist
+from millrace.operators.returned_items import return_items
 from millrace.plans.erasure import erase_customers, erased_customers
 from millrace.plans.history import HistoryJob
 from millrace.plans.retail import RetailModel
 from millrace.plans.runs import MedallionRun
 from millrace.session import configure, scratch_folder
+from millrace.sources.raw import read_return_lines
 from millrace.sources.warehouse import Warehouse, figures_of
 
 
@@ -135,6 +137,13 @@ def returns_matched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # gold
+def fct_return_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line-grain returns fact: each returned item with the line sold and its part of the refund."""
+    m = model(spark, source_dir)
+    items = return_items(read_return_lines(spark, source_dir), m.returns_matched, m.order_items_validated)
+    return _store(spark, items, "gold", "fct_return_items")
+
+
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line-grain fact: the priced valid lines."""
     return _store(spark, model(spark, source_dir).fct_order_items, "gold", "fct_order_items")

@@ -43,6 +43,9 @@ RAW_SCHEMAS: dict[str, str] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# The items of each return, delivered beside the seven tables and read only by the jobs on returned items.
+RETURN_LINES = "return_line_id BIGINT, return_id BIGINT, order_item_id BIGINT, quantity INT, landed_at TIMESTAMP"
+
 
 def raw_schema(table: str) -> StructType:
     return StructType.fromDDL(RAW_SCHEMAS[table])
@@ -53,6 +56,10 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(raw_schema(table)).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
+def read_return_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.schema(RETURN_LINES).parquet(f"{source_dir.rstrip('/')}/return_lines.parquet")
+
+
 def read_raw_as_is(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read a raw table with the schema stored in the file, for schema checks."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")

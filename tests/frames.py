@@ -17,7 +17,7 @@ def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     # The reference SQL must not depend on DuckDB's session zone; DUCKDB_TIMEZONE checks that.
     zone = os.environ.get("DUCKDB_TIMEZONE", "UTC")
     con.execute(f"SET TimeZone = '{zone}'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "return_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 

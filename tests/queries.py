@@ -1,9 +1,9 @@
 """Look up a job of the library by its query name."""
 
-from millrace.plans import analytics, customers, defects, exports, layers, models, monitoring, quality, steps
+from millrace.plans import analytics, customers, defects, exports, layers, models, monitoring, quality, recommendations, refunds, steps
 from millrace.streaming import runs as streaming_runs
 
-MODULES = (layers, quality, analytics, defects, exports, models, steps, customers, monitoring, streaming_runs)
+MODULES = (layers, quality, analytics, defects, exports, models, steps, customers, monitoring, recommendations, refunds, streaming_runs)
 
 
 def job(name: str):
