@@ -16,11 +16,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import analytics, customers, defects, exports, layers, models, monitoring, quality, steps
+from millrace.plans import (analytics, change_feed, customers, defects, exports, layers, models, monitoring, quality, recommendations,
+                            refunds, star_schema, steps, table_tests)
 from millrace.session import configure
 from millrace.streaming import runs as streaming
 
-MODULES = (layers, quality, analytics, models, defects, exports, steps, customers, monitoring, streaming)
+MODULES = (layers, quality, analytics, models, defects, exports, steps, customers, monitoring, recommendations, refunds, change_feed,
+           star_schema, table_tests, streaming)
 
 
 def jobs() -> dict:

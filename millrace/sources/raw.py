@@ -7,9 +7,11 @@ skips schema inference (an extra pass over every file) and makes a drifted file
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Declared layout of each raw table, in file column order.
@@ -88,6 +90,14 @@ class RawTables:
 
         return cls(**{t: read_csv(spark, f"{csv_root.rstrip('/')}/{t}", raw_schema(t)) for t in RAW_TABLES})
 
+    def known_at(self, time: dt.datetime) -> "RawTables":
+        """The rows that had arrived by ``time``; tables without an arrival time are whole."""
+        def arrived(rows: DataFrame) -> DataFrame:
+            column = next((c for c in ("landed_at", "extracted_at") if c in rows.columns), None)
+            return rows if column is None else rows.where(F.col(column) <= F.lit(time))
+
+        return RawTables(**{t: arrived(rows) for t, rows in self.items()})
+
     def get(self, table: str) -> DataFrame:
         return getattr(self, table)
 

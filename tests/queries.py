@@ -1,9 +1,11 @@
 """Look up a job of the library by its query name."""
 
-from millrace.plans import analytics, customers, defects, exports, layers, models, monitoring, quality, recommendations, refunds, steps
+from millrace.plans import (analytics, change_feed, customers, defects, exports, layers, models, monitoring, quality, recommendations,
+                            refunds, star_schema, steps, table_tests)
 from millrace.streaming import runs as streaming_runs
 
-MODULES = (layers, quality, analytics, defects, exports, models, steps, customers, monitoring, recommendations, refunds, streaming_runs)
+MODULES = (layers, quality, analytics, defects, exports, models, steps, customers, monitoring, recommendations, refunds, change_feed, star_schema,
+           table_tests, streaming_runs)
 
 
 def job(name: str):
