@@ -42,10 +42,11 @@ class HistorySpec:
     carried: tuple[str, ...]          # further columns copied from the opening row
     source_time: str = "updated_at"   # parsed source time that opens and closes versions
     order_col: str = "extract_id"     # order in which snapshots are applied
+    added: tuple[tuple[str, str], ...] = ()   # name and type of carried columns that not every snapshot has
 
     @property
     def row_columns(self) -> tuple[str, ...]:
-        return (self.key, *self.tracked, *self.carried)
+        return (self.key, *self.tracked, *self.carried, *[name for name, _ in self.added])
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -69,6 +70,11 @@ PRODUCT_HISTORY = HistorySpec(
 )
 
 
+def with_added_columns(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """``rows`` with NULL in each added column that they lack."""
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in spec.added if name not in rows.columns})
+
+
 def snapshot_rows(bronze: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per key and snapshot in history layout, with ``scd_hash``; rows without a key are left out.
 
@@ -79,9 +85,9 @@ def snapshot_rows(bronze: DataFrame, spec: HistorySpec) -> DataFrame:
     a snapshot can be picked from again and give the pick of the whole.
     """
     key, order = spec.key, spec.order_col
-    rows = with_hash(bronze.select(*spec.row_columns), spec).where(F.col(key).isNotNull())
+    rows = with_hash(with_added_columns(bronze, spec).select(*spec.row_columns), spec).where(F.col(key).isNotNull())
     others = [c for c in spec.carried if c not in (spec.source_time, order)]
-    ranked = F.struct(*[F.col(c) for c in (spec.source_time, "scd_hash", *others, *spec.tracked)])
+    ranked = F.struct(*[F.col(c) for c in (spec.source_time, "scd_hash", *others, *spec.tracked, *[name for name, _ in spec.added])])
     picked = rows.groupBy(key, order).agg(F.max(ranked).alias("_row"))
     return picked.select(*[F.col(c) if c in (key, order) else F.col(f"_row.{c}").alias(c) for c in (*spec.row_columns, "scd_hash")])
 

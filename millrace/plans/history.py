@@ -10,16 +10,23 @@ last committed extract; an extract already committed is skipped, so re-applying
 
 An extract can also be taken back or delivered again after later ones were applied. The history then goes
 back to the version before that extract and takes the later ones again, in one pass and one commit.
+
+A source may add columns and reorder the others. The history carries a new column from the first extract that
+has it, see :meth:`HistoryJob.take_up`. Versions that are stored already, and those opened by extracts without
+the column, have NULL there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import history as hist
+from millrace.operators.ingest import IngestSpec, bronze_table
+from millrace.sources.raw import raw_schema
 from millrace.sources.warehouse import HistoryTable
 
 StageHook = Callable[[str, int, int], None]
@@ -30,11 +37,16 @@ class HistoryJob:
 
     def __init__(self, table: HistoryTable, spec: hist.HistorySpec):
         self.table = table
-        self.spec = spec
+        self.spec = replace(spec, added=tuple(table.state().get("added", {}).items()) or spec.added)
 
     def _ids(self, name: str) -> list[int]:
         return self.table.state().get(name, [])
 
+    def take_up(self, columns: dict[str, str]) -> None:
+        """Carry further ``columns`` (name to type) from the next extract on. They are not tracked."""
+        fresh = {name: kind for name, kind in columns.items() if name not in self.spec.columns}
+        self.spec = replace(self.spec, added=(*self.spec.added, *fresh.items()))
+
     def pending_extracts(self, snapshots: DataFrame) -> list[int]:
         """Extract ids present in ``snapshots`` that are neither applied nor withdrawn, in apply order."""
         # One value per extract: a handful of rows reach the driver.
@@ -60,12 +72,13 @@ class HistoryJob:
         """Commit the history of the extracts ``applied``, of which those before ``since`` are unchanged."""
         spec, table = self.spec, self.table
         earlier = [i for i in applied if i < since]
-        # The latest version that holds exactly the earlier extracts.
-        base = max((c["version"] for c in table.commits() if c["state"].get("applied") == earlier), default=None)
+        # The latest version that holds exactly the earlier extracts and is still stored.
+        oldest = table.state().get("oldest", 1)
+        base = max((c["version"] for c in table.commits() if c["state"].get("applied") == earlier and c["version"] >= oldest), default=None)
         if base is None:
             earlier = []
         taken = hist.snapshot_rows(snapshots.where(F.col(spec.order_col).isin(applied[len(earlier):])), spec)
-        opened = table.read_open(base) if base else None
+        opened = hist.with_added_columns(table.read_open(base), spec) if base else None
         if applied[len(earlier):] != [since]:
             rows = hist.history_from_rows(taken if opened is None else taken.unionByName(opened.select(taken.columns)), spec)
         else:
@@ -74,7 +87,8 @@ class HistoryJob:
         written, closed = table.write_history_version(rows, version, base or 0)
         if on_stage:
             on_stage("written", since, version)
-        table.commit(version, since, written, {"applied": applied, "withdrawn": withdrawn, "closed": closed, "batch": batch})
+        table.commit(version, since, written, {"applied": applied, "withdrawn": withdrawn, "closed": closed, "batch": batch,
+                                               "added": dict(spec.added), "oldest": oldest})
         if on_stage:
             on_stage("committed", since, version)
 
@@ -85,3 +99,11 @@ class HistoryJob:
 
     def current(self) -> DataFrame | None:
         return self.table.read()
+
+
+def apply_deliveries(job: HistoryJob, deliveries: Iterable[DataFrame], ingest: IngestSpec) -> None:
+    """Apply raw extracts one after the other, each with its columns in any order and perhaps with new ones."""
+    declared = raw_schema(ingest.source).names
+    for raw in deliveries:
+        job.take_up({f.name: f.dataType.simpleString() for f in raw.schema.fields if f.name not in declared})
+        job.run(bronze_table(raw, ingest, None))

@@ -4,7 +4,8 @@ A write goes to a new version and never touches what readers see. The version co
 warehouse's log names it, and one log entry can name new versions of many tables at once
 (:meth:`Warehouse.together`), so readers find the old rows of all of them or the new ones, also when a
 run stops midway. A :class:`Warehouse` keeps the versions it first saw, so readers that began earlier
-finish on the old rows. Replaced versions stay until they are removed by whoever manages the storage.
+finish on the old rows. Small files that frequent loads leave behind are merged by :meth:`Warehouse.compact`.
+Replaced versions stay until :meth:`Warehouse.remove_replaced` or whoever manages the storage removes them.
 
 Tables that are merged into step by step carry a log of their own, see :class:`VersionedTable`,
 :class:`HistoryTable` and :class:`BucketedTable`. Row counts and quality figures are taken from the
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -78,6 +80,28 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Compacted tables have files of about this size.
+FILE_BYTES = 64 * 1024 * 1024
+
+
+def stored_files(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
+    """Number and bytes of the Parquet files in ``paths`` that hold rows."""
+    files = spark.read.parquet(*paths).select("_metadata.file_path", "_metadata.file_size").distinct()
+    count, size = files.agg(F.count(F.lit(1)), F.sum("file_size")).first()
+    return count, size or 0
+
+
+def in_few_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows in ``paths``, to be written to as few files of ``FILE_BYTES`` as they need. Nothing is shuffled."""
+    count, size = stored_files(spark, paths)
+    return spark.read.option("mergeSchema", "true").parquet(*paths).coalesce(max(1, min(count, 1 + size // FILE_BYTES)))
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def _files(path: str) -> str:
     """The Parquet files in ``path`` as a table in SQL."""
     return "parquet.`" + path.replace("`", "``") + "`"
@@ -96,6 +120,8 @@ class Warehouse:
         self._seen: dict[tuple[str, str], int] | None = None
         self._pending: dict[tuple[str, str], int] | None = None
         self._named: set[tuple[str, str]] = set()
+        # Version folders that did not exist before this object wrote them.
+        self._made: set[str] = set()
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -144,7 +170,10 @@ class Warehouse:
     def overwrite_unmeasured(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace rows and schema of ``layer.table`` without taking any figure."""
         version = self.versions().get((layer, table), 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path(layer, table)}/v={version}")
+        path = f"{self.path(layer, table)}/v={version}"
+        if path_exists(self.spark, path) is False:
+            self._made.add(path)
+        df.write.mode("overwrite").parquet(path)
         self._show({(layer, table): version})
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
@@ -181,6 +210,74 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {statement}")
         self._named.add((layer, table))
 
+    def data_paths(self, layer: str, table: str) -> list[str]:
+        """The folders that hold the current rows of ``layer.table``."""
+        version = self.versions()[layer, table]
+        history = self.scd2_history(layer, table)
+        return history.data_paths(version) if history.commits() else [f"{self.path(layer, table)}/v={version}"]
+
+    def compact(self, layer: str, table: str) -> None:
+        """Merge the files of ``layer.table`` into few large ones, as a new version with the same rows."""
+        history = self.scd2_history(layer, table)
+        if history.commits():
+            history.compact()
+            self.show_history(layer, table)
+        else:
+            self.overwrite_unmeasured(in_few_files(self.spark, self.data_paths(layer, table)), layer, table)
+
+    @property
+    def readers_path(self) -> str:
+        return f"{self.root}/_readers"
+
+    @contextmanager
+    def reading(self) -> Iterator[Warehouse]:
+        """The tables as they are now. Their files stay until the block ends, whatever is replaced meanwhile."""
+        reader = uuid.uuid4().hex
+
+        def note(entry: int, ended: bool) -> None:
+            row = [(reader, entry, ended, dt.datetime.now(dt.timezone.utc))]
+            (self.spark.createDataFrame(row, "reader STRING, entry BIGINT, ended BOOLEAN, noted_at TIMESTAMP")
+             .coalesce(1).write.mode("append").parquet(self.readers_path))
+
+        log = read_if_exists(self.spark, self.log_path)
+        entry = 0 if log is None else log.agg(F.max("entry")).first()[0]
+        # Versions are looked up after this note, so whoever removes files before seeing it spares them.
+        note(entry, False)
+        found = Warehouse(self.spark, self.root)
+        found.versions()
+        try:
+            yield found
+        finally:
+            note(entry, True)
+
+    def remove_replaced(self, abandoned_after: dt.timedelta = dt.timedelta(days=7)) -> int:
+        """Remove the versions that this object wrote and replaced, unless a reader may need them; return their number.
+
+        Readers are those in a :meth:`reading` block; one that has not ended for ``abandoned_after`` no longer counts.
+        Older versions of a history count as replaced once it is compacted.
+        """
+        log, readers = read_if_exists(self.spark, self.log_path), read_if_exists(self.spark, self.readers_path)
+        if log is None or self._pending is not None:
+            return 0
+        first = None
+        if readers is not None:
+            since = dt.datetime.now(dt.timezone.utc) - abandoned_after
+            running = readers.groupBy("reader").agg(F.min("entry").alias("entry"), F.bool_or("ended").alias("ended"), F.min("noted_at").alias("began"))
+            first = running.where(~F.col("ended") & (F.col("began") > F.lit(since))).agg(F.min("entry")).first()[0]
+        removed = 0
+        for row in log.groupBy("layer", "table_name").agg(F.max("entry").alias("entry"), F.max_by("version", "entry").alias("version")).collect():
+            if first is not None and first < row["entry"]:
+                continue
+            layer, table = row["layer"], row["table_name"]
+            history = self.scd2_history(layer, table)
+            oldest = history.state().get("oldest", 1) if history.commits() else row["version"]
+            for path in [f"{self.path(layer, table)}/v={v}" for v in range(1, oldest)]:
+                if path in self._made:
+                    _remove_folder(self.spark, path)
+                    self._made.remove(path)
+                    removed += 1
+        return removed
+
     def rewrite_stored_rows(self, layer: str, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply ``change`` to the rows of every stored version, replaced and unfinished ones included.
 
@@ -188,7 +285,7 @@ class Warehouse:
         """
         if path_exists(self.spark, self.path(layer, table)) is False:
             return
-        stored = self.spark.read.parquet(self.path(layer, table))
+        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, table))
         places = [c for c in ("v", HistoryTable.FLAG if self.scd2_history(layer, table).commits() else "v") if c in stored.columns]
         (change(stored).select(stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*dict.fromkeys(places)).parquet(self.path(layer, table)))
@@ -197,7 +294,7 @@ class Warehouse:
         return VersionedTable(self.spark, self.path(layer, table))
 
     def scd2_history(self, layer: str, table: str) -> HistoryTable:
-        return HistoryTable(self.spark, self.path(layer, table))
+        return HistoryTable(self.spark, self.path(layer, table), self._made)
 
 
 def add_segment(segments: list[list[int]], version: int) -> tuple[list[int], list[list[int]]]:
@@ -306,6 +403,10 @@ class HistoryTable(VersionedTable):
 
     FLAG = "is_current"
 
+    def __init__(self, spark: SparkSession, path: str, made: set[str] | None = None):
+        super().__init__(spark, path)
+        self._made = set() if made is None else made
+
     def _part_path(self, version: int, current: bool) -> str:
         return f"{self.path}/v={version}/{self.FLAG}={'true' if current else 'false'}"
 
@@ -324,23 +425,53 @@ class HistoryTable(VersionedTable):
         taken, segments = add_segment(self.state(base).get("closed", []) if base else [], version)
         older = self._read([(self._part_path(v, False), False) for v in taken if path_exists(self.spark, self._part_path(v, False)) is not False])
         if older is not None:
-            df = df.unionByName(older)
+            df = df.unionByName(older, allowMissingColumns=True)
         path = f"{self.path}/v={version}"
+        if path_exists(self.spark, path) is False:
+            self._made.add(path)
         df.write.mode("overwrite").partitionBy(self.FLAG).parquet(path)
         return _stored_rows(self.spark, path), segments
 
     def as_sql(self, version: int | None = None) -> str:
         """A statement that reads the whole history after ``version`` (the latest by default)."""
-        return " UNION ALL ".join(f"SELECT *, {str(current).lower()} AS {self.FLAG} FROM {_files(path)}"
+        def columns(path: str) -> str:
+            if not self.state().get("added"):
+                return "*"
+            stored = self.spark.read.parquet(path).columns
+            return ", ".join(f"`{c}`" if c in stored else f"NULL AS `{c}`" for c in self.read(version).columns if c != self.FLAG)
+
+        return " UNION ALL ".join(f"SELECT {columns(path)}, {str(current).lower()} AS {self.FLAG} FROM {_files(path)}"
                                   for path, current in self._stored(version or self.current_version()))
 
+    def data_paths(self, version: int | None = None) -> list[str]:
+        """The folders that hold the history after ``version`` (the latest by default)."""
+        return [path for path, _ in self._stored(version or self.current_version())]
+
+    def compact(self) -> None:
+        """Commit the same history as one new version in few files.
+
+        Earlier versions are no longer needed from then on: taking back an older extract builds the history anew.
+        """
+        last = self.commits()[-1]
+        version, rows = last["version"] + 1, 0
+        if path_exists(self.spark, f"{self.path}/v={version}") is False:
+            self._made.add(f"{self.path}/v={version}")
+        for current in (True, False):
+            paths = [path for path, flag in self._stored(last["version"]) if flag == current]
+            if paths:
+                rows += write_counted(in_few_files(self.spark, paths), self._part_path(version, current))
+        loads = sum(n for _, n in last["state"].get("closed", []))
+        self.commit(version, last["applied_id"], rows, last["state"] | {"closed": [[version, loads]] if loads else [], "oldest": version})
+
     def _read(self, parts: list[tuple[str, bool]]) -> DataFrame | None:
+        # Versions written before the source added a column lack it.
+        merge = str(bool(self.state().get("added"))).lower()
         found = None
         for current in (True, False):
             paths = [path for path, flag in parts if flag == current]
             if paths:
-                rows = self.spark.read.parquet(*paths).withColumn(self.FLAG, F.lit(current))
-                found = rows if found is None else found.unionByName(rows)
+                rows = self.spark.read.option("mergeSchema", merge).parquet(*paths).withColumn(self.FLAG, F.lit(current))
+                found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
         return found
 
     def read_open(self, version: int | None = None) -> DataFrame | None:
