@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from frames import assert_same_rows, spark_rows
@@ -21,7 +22,7 @@ from millrace.operators import history as hist
 from millrace.plans.retail import RetailModel
 from millrace.sources.raw import RawTables
 from millrace.sources.warehouse import BucketedTable, HistoryTable, VersionedTable
-from millrace.streaming import jobs
+from millrace.streaming import jobs, runs
 from millrace.streaming.sources import landed
 
 PARTS = 4
@@ -90,8 +91,6 @@ def test_order_dedup(spark, tmp_path, model, order):
 
 @pytest.mark.parametrize("order", ["landed_at", "any"])
 def test_daily_order_counts_match_batch(spark, tmp_path, model, order):
-    from pyspark.sql import functions as F
-
     land_dir = tmp_path / "land"
     table = VersionedTable(spark, str(tmp_path / "state"))
     run_in_phases(data_dir("sf0.001"), land_dir, ["shop_orders"],
@@ -140,8 +139,6 @@ def test_days_close_while_the_stream_goes_on(spark, tmp_path, model):
 
 @pytest.mark.parametrize("order", ["landed_at", "any"])
 def test_invalid_line_counts_match_batch(spark, tmp_path, model, order):
-    from pyspark.sql import functions as F
-
     land_dir = tmp_path / "land"
     table = VersionedTable(spark, str(tmp_path / "state"))
     current = hist.current_rows(model.products_history)
@@ -204,8 +201,6 @@ def test_customer_history_stream_restarts_between_extracts(spark, tmp_path, mode
 
 
 def test_late_payment_split_routes_every_row_once(spark, tmp_path, model):
-    from pyspark.sql import functions as F
-
     land_dir = tmp_path / "land"
     bronze, quarantine = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
     run_in_phases(data_dir("sf0.001"), land_dir, ["payments"],
@@ -215,3 +210,20 @@ def test_late_payment_split_routes_every_row_once(spark, tmp_path, model):
     assert b.count() + q.count() == model.raw.payments.count()
     late = F.col("landed_at") > F.col("payment_date") + F.expr("INTERVAL 48 HOURS")
     assert q.where(~late).count() == 0 and b.where(late).count() == 0
+
+
+def days(column):
+    return F.to_date(column).alias("day")
+
+
+@pytest.mark.parametrize("query, rows", [
+    ("stream_bronze_order_items", lambda m: m.raw.order_lines),
+])
+def test_tables_stored_as_folders_of_part_files(spark, tmp_path, model, query, rows):
+    for path in Path(data_dir("sf0.001")).glob("*.parquet"):
+        data = pq.read_table(path)
+        half = data.num_rows // 2
+        (tmp_path / path.name).mkdir()
+        for i, part in enumerate([data.slice(0, half), data.slice(half)]):
+            pq.write_table(part, tmp_path / path.name / f"part-{i}.parquet")
+    assert getattr(runs, query)(spark, str(tmp_path)).count() == rows(model).count() > 0
