@@ -219,6 +219,7 @@ def days(column):
 @pytest.mark.parametrize("query, rows", [
     ("stream_bronze_order_items", lambda m: m.raw.order_lines),
     ("stream_customers_scd2", lambda m: m.customers_history),
+    ("stream_fct_orders_upsert", lambda m: m.fct_orders),
 ])
 def test_tables_stored_as_folders_of_part_files(spark, tmp_path, model, query, rows):
     for path in Path(data_dir("sf0.001")).glob("*.parquet"):
