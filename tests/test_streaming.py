@@ -220,6 +220,8 @@ def days(column):
     ("stream_bronze_order_items", lambda m: m.raw.order_lines),
     ("stream_customers_scd2", lambda m: m.customers_history),
     ("stream_fct_orders_upsert", lambda m: m.fct_orders),
+    ("stream_daily_order_counts", lambda m: m.bronze("orders").select(days("order_date"), "landed_at", "order_date").where(
+        "landed_at <= order_date + INTERVAL 48 HOURS").select("day").distinct()),
 ])
 def test_tables_stored_as_folders_of_part_files(spark, tmp_path, model, query, rows):
     for path in Path(data_dir("sf0.001")).glob("*.parquet"):
