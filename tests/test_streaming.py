@@ -224,6 +224,7 @@ def days(column):
         "landed_at <= order_date + INTERVAL 48 HOURS").select("day").distinct()),
     ("stream_invalid_line_counts", lambda m: m.raw.order_lines.select(days("landed_at")).distinct()),
     ("stream_late_payment_split", lambda m: m.raw.payments),
+    ("stream_order_dedup", lambda m: m.raw.shop_orders.distinct()),
 ])
 def test_tables_stored_as_folders_of_part_files(spark, tmp_path, model, query, rows):
     for path in Path(data_dir("sf0.001")).glob("*.parquet"):
