@@ -3,11 +3,14 @@
 Every distinct set of word shingles gets one MinHash signature per tree. A tree is the sorted list
 of its signatures, so texts that share a long prefix stand side by side. Each text meets its
 neighbours in every tree, from full signatures down to the prefix length at which the forest
-reaches the target recall for pairs at the threshold; each meeting is then checked on the texts'
-whole shingle sets. Neighbours number two per tree at most, so a group of any size costs work in
-proportion to its members and never all its pairs, and sorting splits it over many tasks. In a large
-group of edits of one text, two neighbours can both be close to the original but not to each other;
-so a text that failed a meeting is also compared with the best linked text of the other's class.
+reaches the target recall for pairs at the threshold. Neighbours number two per tree at most, and
+sorting splits a group of any size over many tasks.
+
+Two texts that are similar need not be neighbours: in a large group of edits of one text, others stand
+between them. So neighbours that are only loosely alike already form a group, and within a group every
+text is compared with every other on their whole shingle sets. Groups are small parts of a table; a large
+one is cut into chunks, and each task compares two of them. What leaves a task is a row per text, never
+a row per pair.
 
 Texts with equal shingle sets are one class from the start and are compared only once. Texts linked
 directly or through others form a class. NULL texts and texts without words are alone. A row is known by
@@ -32,6 +35,10 @@ from millrace.session import scratch_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+# Two edits of one text, each at the threshold to it, are still at 0.6 to each other.
+LOOSE = 0.5
+# Texts and bytes of text of which a task takes two chunks at a time, and shingles counted at once.
+CHUNK_TEXTS, CHUNK_BYTES, COLUMNS = 1000, 1 << 23, 4096
 RECALL = 0.99999
 TREES = 24
 DEPTH = 6
@@ -170,28 +177,64 @@ def verify(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) ->
     return both.repartition(parts, "a", "b").sortWithinPartitions("a", "b", "doc").mapInArrow(run, "a bigint, b bigint")
 
 
-def second_meetings(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """For each pair that is in no link or class together: each text with the other class's best linked text."""
-    classes = components_of_links(links, "a", "b").withColumnRenamed("node", "doc")
-    degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").count()
-    hubs = (classes.join(degree, "doc").groupBy("component")
-            .agg(F.max_by("doc", F.struct("count", "doc")).alias("hub")))
-    placed = classes.join(hubs, "component")
-    for side in ("a", "b"):
-        pairs = pairs.join(placed.select(F.col("doc").alias(side), F.col("component").alias(f"class_{side}"),
-                                         F.col("hub").alias(f"hub_{side}")), side, "left")
-    apart = pairs.where(~F.col("class_a").eqNullSafe(F.col("class_b")))
-    crossed = apart.select("a", "hub_b").union(apart.select("b", "hub_a")).union(apart.select("hub_a", "hub_b")).toDF("a", "b")
-    return (crossed.where("a is not null and b is not null and a != b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two of ``sets`` have in common."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = count > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(common.sum()), COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        part = np.zeros((len(sets), min(COLUMNS, int(common.sum()) - start)), np.float32)
+        part[row[first:last], column[first:last] - start] = 1
+        shared += part @ part.T
+    return shared
+
+
+def compare_groups(groups: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Per text and task (doc, root, near): compares every two texts of a group.
+
+    ``groups`` holds (doc, component, copies) and ``texts`` (doc, text). ``near`` counts the copies of all
+    similar texts that the task saw; ``root`` is one of those that similar texts link to ``doc``, the same for all of them.
+    """
+    sizes = groups.join(texts, "doc").groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / CHUNK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / CHUNK_BYTES)).cast("int").alias("chunks"))
+    chunk = F.pmod(F.xxhash64("doc"), F.col("chunks")).cast("int")
+    # The texts come last, so that those of a large group are never in one task.
+    dealt = (groups.join(sizes, "component").join(texts, "doc").withColumn("chunk", chunk)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+             .select("component", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "chunk", "doc",
+                     "copies", "text"))
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(table["text"].combine_chunks(), words))
+        size = np.array([len(s) for s in sets], np.float32)
+        shared = shared_shingles(sets)
+        similar = shared >= threshold * (size[:, None] + size - shared)
+        chunk = table["chunk"].to_numpy()
+        if table["one"][0] != table["two"][0]:
+            similar &= chunk[:, None] != chunk
+        np.fill_diagonal(similar, False)
+        root, before = np.arange(len(sets)), None
+        while before is None or (root != before).any():
+            before = root
+            root = np.minimum(root, np.where(similar, root, len(sets)).min(axis=1))
+            root = root[root]
+        doc = table["doc"].to_numpy()
+        return pa.table({"doc": doc, "root": doc[root], "near": similar @ table["copies"].to_numpy()})
+
+    return dealt.groupBy("component", "one", "two").applyInArrow(run, "doc bigint, root bigint, near bigint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                     threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """Per document: class_id (the smallest key of its class), copies and links.
 
-    ``copies`` counts the documents with the same shingle set, itself included. ``links`` counts its
-    other copies and the documents it was directly found similar to; those links span each class.
+    ``copies`` counts the documents with the same shingle set, itself included. ``links`` counts all
+    other documents that are similar to it, its copies included.
     """
     folder = scratch_folder(docs.sparkSession, "near-duplicates")
     rows = with_row_hashes(docs.select(key, text))
@@ -211,20 +254,20 @@ def classify(rows: DataFrame, folder: str, key: str, text: str, words: int = SHI
     classes = spark.read.parquet(f"{folder}/classes")
     meetings(classes, prefix_length(threshold, recall), folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    # Texts of the few documents that meet another one are stored once for both rounds of checks.
+    # Texts of the few documents that meet another one are stored once for both comparisons.
     met = classes.select("doc", F.col("first.row").alias(ROW)).join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc")
-    join_few(rows.select(ROW, F.lower(text).alias("text")), met, ROW).select("doc", "text").write.parquet(f"{folder}/texts")
+    # Equal rows share their hashes; one of them is enough.
+    (join_few(rows.select(ROW, F.lower(text).alias("text")), met, ROW).dropDuplicates([ROW]).select("doc", "text")
+     .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
-    verify(pairs, texts, words, threshold).write.parquet(f"{folder}/links/round=1")
-    first = spark.read.parquet(f"{folder}/links/round=1")
-    again = second_meetings(pairs, first).join(pairs, ["a", "b"], "left_anti")
-    verify(again, texts, words, threshold).write.parquet(f"{folder}/links/round=2")
-    links = spark.read.parquet(f"{folder}/links").select("a", "b")
-
-    both = links.union(links.select("b", "a")).toDF("doc", "other")
-    degree = (both.join(classes.select(F.col("doc").alias("other"), "copies"), "other")
-              .groupBy("doc").agg(F.sum("copies").alias("near")))
-    component = components_of_links(links, "a", "b").withColumnRenamed("node", "doc")
+    verify(pairs, texts, words, min(LOOSE, threshold)).write.parquet(f"{folder}/loose")
+    groups = components_of_links(spark.read.parquet(f"{folder}/loose"), "a", "b").withColumnRenamed("node", "doc")
+    (compare_groups(groups.join(classes.select("doc", "copies"), "doc"), texts, words, threshold)
+     .where("near > 0").write.parquet(f"{folder}/links"))
+    links = spark.read.parquet(f"{folder}/links")
+
+    degree = links.groupBy("doc").agg(F.sum("near").alias("near"))
+    component = components_of_links(links, "doc", "root").withColumnRenamed("node", "doc")
     known = classes.select("content", "doc", "first", "copies").join(degree, "doc", "left").join(component, "doc", "left")
     firsts = known.where("component is not null").groupBy("component").agg(F.min("first").alias("first_of_all"))
     # Only classes of several documents need the join by content; the others stand for themselves.

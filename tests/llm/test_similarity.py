@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm import fingerprints
+from millrace.llm import fingerprints, jaccard_join
 from millrace.llm.decontamination import find_leaks, remove_leaks
 from millrace.llm.jaccard_join import keep_one_of_each, near_duplicates, prefix_length
 
@@ -58,6 +58,18 @@ def test_every_similar_pair_is_in_one_class(spark, texts):
     assert kept == {r["class_id"] for r in rows.values()}
 
 
+@pytest.mark.parametrize("chunk", [1000])
+def test_every_link_in_a_large_group_of_edits_is_counted(spark, monkeypatch, chunk):
+    monkeypatch.setattr(jaccard_join, "CHUNK_TEXTS", chunk)
+    draw = random.Random(12)
+    base = text_of(draw, 150)
+    texts = [edited(draw, base, 0.015) for _ in range(300)] + [text_of(draw, 150) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["links"] for r in near_duplicates(docs).collect()}
+    sets = [shingles(t) for t in texts]
+    assert found == {i: sum(j != i and jaccard(a, b) >= 0.8 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+
+
 def test_repeated_and_missing_keys(spark):
     draw = random.Random(6)
     one, other, third = (text_of(draw, 80) for _ in range(3))
