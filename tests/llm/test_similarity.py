@@ -58,7 +58,7 @@ def test_every_similar_pair_is_in_one_class(spark, texts):
     assert kept == {r["class_id"] for r in rows.values()}
 
 
-@pytest.mark.parametrize("chunk", [1000])
+@pytest.mark.parametrize("chunk", [1000, 40])
 def test_every_link_in_a_large_group_of_edits_is_counted(spark, monkeypatch, chunk):
     monkeypatch.setattr(jaccard_join, "CHUNK_TEXTS", chunk)
     draw = random.Random(12)
