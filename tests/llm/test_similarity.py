@@ -70,6 +70,15 @@ def test_every_link_in_a_large_group_of_edits_is_counted(spark, monkeypatch, chu
     assert found == {i: sum(j != i and jaccard(a, b) >= 0.8 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
 
 
+def test_one_text_is_kept_of_many_edits_that_only_resemble_the_original(spark):
+    draw = random.Random(9)
+    base = text_of(draw, 150)
+    texts = [edited(draw, base, 0.02) for _ in range(600)] + [base]
+    assert all(jaccard(shingles(base), shingles(t)) >= 0.8 for t in texts)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in keep_one_of_each(docs).collect()] == [0]
+
+
 def test_repeated_and_missing_keys(spark):
     draw = random.Random(6)
     one, other, third = (text_of(draw, 80) for _ in range(3))
