@@ -59,7 +59,8 @@ def store_first_seen(rows: DataFrame, day: str, folder: str, batch_id: int) -> D
     if known is not None:
         earlier = known.where((F.col("batch_id") < batch_id) & of_days).select("row_key")
         fresh = fresh.join(earlier, "row_key", "left_anti")
-    fresh.write.mode("overwrite").partitionBy(day).parquet(f"{folder}/batch_id={batch_id}")
+    # Rows of a day come together first, or every task would write a file for each day. Large days are split.
+    fresh.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(f"{folder}/batch_id={batch_id}")
     known = read_if_exists(spark, folder)
     if known is None:
         return fresh.limit(0)

@@ -234,3 +234,13 @@ def test_tables_stored_as_folders_of_part_files(spark, tmp_path, model, query, r
         for i, part in enumerate([data.slice(0, half), data.slice(half)]):
             pq.write_table(part, tmp_path / path.name / f"part-{i}.parquet")
     assert getattr(runs, query)(spark, str(tmp_path)).count() == rows(model).count() > 0
+
+
+def test_first_seen_rows_of_a_day_are_in_one_file(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("date_add(date'2025-01-01', cast(id % 20 AS int)) AS day", "cast(id AS string) AS row_key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert jobs.store_first_seen(rows, "day", str(tmp_path), 0).count() == 2000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 20
