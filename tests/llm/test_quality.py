@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from millrace.llm import queries
+from millrace.llm import quality, queries
 from millrace.llm.quality import QualityModel, features_of, learn_and_score
 from pyspark.sql import functions as F
 
@@ -40,6 +40,16 @@ def test_missing_labels_and_columns_of_the_same_name(spark):
     assert [r["score"] for r in learn_and_score(docs, only_good, F.lit(True)).collect()] == [1.0] * 3
 
 
+def test_every_labelled_text_counts(spark, monkeypatch):
+    # Made-up texts. One bad text in fifty is in capitals, the others are long rows of digits.
+    monkeypatch.setattr(quality, "GROUP_TEXTS", 300)
+    docs = spark.range(2000).selectExpr("id AS doc_id", """CASE WHEN id % 100 = 0 THEN 'LOUD WORDS ONLY HERE'
+        WHEN id % 2 = 0 THEN repeat(concat(id, ' '), 2000) ELSE concat('A calm sentence about the number ', id, '.') END AS text""")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS quality")
+    scored = learn_and_score(docs, labels, F.lit(True))
+    assert scored.where("predicted != doc_id % 2").count() == 0
+
+
 def test_pairs_teach_the_order():
     rows = np.random.default_rng(1).normal(size=(400, 3))
     labels = (rows[:, 0] > 0.8).astype(int)
