@@ -74,3 +74,8 @@ def test_fact_reads_only_needed_columns(spark, model):
 def test_bronze_ingest_is_map_only(spark, model):
     text = plan_text(model.bronze("customers"))
     assert "Exchange" not in text
+
+
+def test_shuffled_data_is_read_in_small_parts(spark):
+    # Wider tasks join and sort so many rows that their memory grows with the input.
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
