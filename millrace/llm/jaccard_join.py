@@ -12,6 +12,9 @@ text is compared with every other on their whole shingle sets. Groups are small
 one is cut into chunks, and each task compares two of them. What leaves a task is a row per text, never
 a row per pair.
 
+The forest only makes groups; it may leave two similar texts in different ones. An exact search by rare shingles
+finds every such pair, see :mod:`millrace.llm.rare_shingles`.
+
 Texts with equal shingle sets are one class from the start and are compared only once. Texts linked
 directly or through others form a class. NULL texts and texts without words are alone. A row is known by
 two hashes of its values, so keys may repeat or be NULL and the texts are never stored again as a whole.
@@ -29,7 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from millrace.llm.members import join_few, rows_with, rows_without
-from millrace.llm.text_arrays import mix, shingle_hashes, slices, text_bytes, word_hashes, word_spans
+from millrace.llm.rare_shingles import pairs_across_groups
+from millrace.llm.text_arrays import mix, set_digest, shingle_sets
 from millrace.operators.graph import components_of_links
 from millrace.session import scratch_folder
 
@@ -54,17 +58,6 @@ def prefix_length(threshold: float, recall: float, trees: int = TREES, depth: in
     return 1
 
 
-def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
-    """The ascending distinct shingle hashes of each text."""
-    data, offsets = text_bytes(texts)
-    for first, last in slices(offsets):
-        part, inner = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-        begin, end, first_word = word_spans(part, inner)
-        hashes, runs = shingle_hashes(word_hashes(part, begin, end), first_word, words)
-        for a, b in zip(runs, runs[1:]):
-            yield np.unique(hashes[a:b])
-
-
 def signature(shingles: np.ndarray) -> bytes:
     """The MinHash values of a shingle set, ``DEPTH`` big-endian 32-bit integers for each tree."""
     least = np.full(len(_SEEDS), np.iinfo(np.uint64).max, np.uint64)
@@ -92,7 +85,7 @@ def sign(rows: DataFrame, key: str, text: str, words: int) -> DataFrame:
                     content.append(None)
                     forest.append(None)
                     continue
-                digest = np.array([len(shingles), shingles.sum(), np.bitwise_xor.reduce(mix(shingles))], np.uint64).tobytes()
+                digest = set_digest(shingles)
                 if digest not in known:
                     known[digest] = signature(shingles)
                 content.append(digest)
@@ -229,12 +222,36 @@ def compare_groups(groups: DataFrame, texts: DataFrame, words: int, threshold: f
     return dealt.groupBy("component", "one", "two").applyInArrow(run, "doc bigint, root bigint, near bigint")
 
 
+def store_texts(rows: DataFrame, classes: DataFrame, pairs: DataFrame, text: str, path: str) -> DataFrame:
+    """(doc, text) of every class in ``pairs``, in lower case, stored at ``path``."""
+    met = classes.select("doc", F.col("first.row").alias(ROW)).join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc")
+    # Equal rows share their hashes; one of them is enough.
+    (join_few(rows.select(ROW, F.lower(text).alias("text")), met, ROW).dropDuplicates([ROW]).select("doc", "text")
+     .write.parquet(path))
+    return rows.sparkSession.read.parquet(path)
+
+
+def links_across_groups(rows: DataFrame, classes: DataFrame, groups: DataFrame, folder: str, text: str, words: int,
+                        threshold: float) -> DataFrame:
+    """Rows as of :func:`compare_groups` for all similar texts that are in different groups."""
+    spark = rows.sparkSession
+    members = classes.join(groups, "doc", "left").select("content", "doc", F.coalesce("component", "doc").alias("group"))
+    pairs_across_groups(rows.select(F.lower(text).alias("text")), members, folder, words, threshold).write.parquet(f"{folder}/unlike_groups")
+    pairs = spark.read.parquet(f"{folder}/unlike_groups")
+    texts = store_texts(rows, classes, pairs, text, f"{folder}/texts_across")
+    verify(pairs, texts, words, threshold).write.parquet(f"{folder}/links_across")
+    links = spark.read.parquet(f"{folder}/links_across")
+    both = links.union(links.select("b", "a")).toDF("doc", "root")
+    return both.join(classes.select(F.col("doc").alias("root"), F.col("copies").alias("near")), "root").select("doc", "root", "near")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                     threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """Per document: class_id (the smallest key of its class), copies and links.
 
     ``copies`` counts the documents with the same shingle set, itself included. ``links`` counts all
-    other documents that are similar to it, its copies included.
+    other documents that are similar to it, its copies included. No link is missed at any ``recall``, the share of
+    similar pairs that stand side by side in the forest: a lower one leaves more to the exact search.
     """
     folder = scratch_folder(docs.sparkSession, "near-duplicates")
     rows = with_row_hashes(docs.select(key, text))
@@ -255,16 +272,12 @@ def classify(rows: DataFrame, folder: str, key: str, text: str, words: int = SHI
     meetings(classes, prefix_length(threshold, recall), folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     # Texts of the few documents that meet another one are stored once for both comparisons.
-    met = classes.select("doc", F.col("first.row").alias(ROW)).join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc")
-    # Equal rows share their hashes; one of them is enough.
-    (join_few(rows.select(ROW, F.lower(text).alias("text")), met, ROW).dropDuplicates([ROW]).select("doc", "text")
-     .write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
+    texts = store_texts(rows, classes, pairs, text, f"{folder}/texts")
     verify(pairs, texts, words, min(LOOSE, threshold)).write.parquet(f"{folder}/loose")
     groups = components_of_links(spark.read.parquet(f"{folder}/loose"), "a", "b").withColumnRenamed("node", "doc")
     (compare_groups(groups.join(classes.select("doc", "copies"), "doc"), texts, words, threshold)
      .where("near > 0").write.parquet(f"{folder}/links"))
-    links = spark.read.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links").union(links_across_groups(rows, classes, groups, folder, text, words, threshold))
 
     degree = links.groupBy("doc").agg(F.sum("near").alias("near"))
     component = components_of_links(links, "doc", "root").withColumnRenamed("node", "doc")

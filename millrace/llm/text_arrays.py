@@ -137,3 +137,24 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
         word = np.where(there < last, words[np.minimum(there, len(words) - 1)] if len(words) else 0, np.uint64(0))
         total = total * _STEP + word.astype(np.uint64)
     return mix(total), begin
+
+
+def shingle_runs(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``shingle_hashes`` of all texts, a slice at a time."""
+    data, offsets = text_bytes(texts)
+    for first, last in slices(offsets):
+        part, inner = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        begin, end, first_word = word_spans(part, inner)
+        yield shingle_hashes(word_hashes(part, begin, end), first_word, words)
+
+
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The ascending distinct shingle hashes of each text."""
+    for hashes, runs in shingle_runs(texts, words):
+        for a, b in zip(runs, runs[1:]):
+            yield np.unique(hashes[a:b])
+
+
+def set_digest(shingles: np.ndarray) -> bytes:
+    """A digest that only equal shingle sets share."""
+    return np.array([len(shingles), shingles.sum(), np.bitwise_xor.reduce(mix(shingles))], np.uint64).tobytes()

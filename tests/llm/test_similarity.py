@@ -70,6 +70,18 @@ def test_every_link_in_a_large_group_of_edits_is_counted(spark, monkeypatch, chu
     assert found == {i: sum(j != i and jaccard(a, b) >= 0.8 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
 
 
+def test_no_link_is_lost_where_the_forest_finds_few(spark):
+    draw = random.Random(31)
+    texts = [text_of(draw, draw.randint(5, 150)) for _ in range(150)]
+    texts += [edited(draw, t, 0.05) for t in texts for _ in range(2)]
+    # Every text ends in the same common words.
+    texts = [t + " and that was the whole of it" for t in texts]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["links"] for r in near_duplicates(docs, threshold=0.5, recall=0.0).collect()}
+    sets = [shingles(t) for t in texts]
+    assert found == {i: sum(j != i and jaccard(a, b) >= 0.5 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+
+
 def test_one_text_is_kept_of_many_edits_that_only_resemble_the_original(spark):
     draw = random.Random(9)
     base = text_of(draw, 150)
