@@ -10,6 +10,8 @@ import pytest
 from millrace.llm import fingerprints, jaccard_join
 from millrace.llm.decontamination import find_leaks, remove_leaks
 from millrace.llm.jaccard_join import keep_one_of_each, near_duplicates, prefix_length
+from millrace.llm.rare_shingles import pairs_across_groups
+from millrace.llm.text_arrays import set_digest, shingle_sets
 
 WORDS = [a + b for a in "bcdfghklmnprst" for b in ("an", "el", "ir", "os", "um", "ay")]
 
@@ -82,6 +84,19 @@ def test_no_link_is_lost_where_the_forest_finds_few(spark):
     assert found == {i: sum(j != i and jaccard(a, b) >= 0.5 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
 
 
+def test_texts_that_quote_each_other_are_no_candidates(spark, tmp_path):
+    draw = random.Random(12)
+    passages = {(i, j): text_of(draw, 30) for i in range(20) for j in range(i)}
+    texts = [" ".join(passages[max(i, j), min(i, j)] for j in range(20) if j != i) for i in range(20)]
+    texts.append(edited(draw, texts[0], 0.01))
+    rows = [(set_digest(s), i, i) for i, s in enumerate(shingle_sets(pa.array(texts), 5))]
+    members = spark.createDataFrame(rows, "content binary, doc bigint, group bigint")
+    found = pairs_across_groups(spark.createDataFrame([(t,) for t in texts], "text string"), members, str(tmp_path), 5, 0.8)
+    assert [tuple(r) for r in found.collect()] == [(0, 20)]
+    # Nearly all of the 210 pairs have some rare shingle in common.
+    assert spark.read.parquet(f"{tmp_path}/across").count() < 10
+
+
 def test_one_text_is_kept_of_many_edits_that_only_resemble_the_original(spark):
     draw = random.Random(9)
     base = text_of(draw, 150)
