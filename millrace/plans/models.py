@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import normalized_or
 from millrace.operators import history as hist, modeling
 from millrace.plans.layers import model
+from millrace.plans.recommendations import stored
 
 DAY_MICROS = 86_400_000_000.0
 
@@ -105,7 +106,8 @@ def _classifier(numeric: list[str], categorical: list[str]) -> Pipeline:
 
 
 def _score(df: DataFrame, key: str, numeric: list[str], categorical: list[str]) -> DataFrame:
-    split = df.withColumn("is_test", held_out(key))
+    # Every stage of the classifier reads its input anew, so the features are computed once and stored.
+    split = stored(df.withColumn("is_test", held_out(key)), "features")
     fitted = _classifier(numeric, categorical).fit(split.where(~F.col("is_test")))
     scored = fitted.transform(split)
     return scored.select(key, "label", vector_to_array("probability")[1].alias("score"),

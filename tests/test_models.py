@@ -45,6 +45,19 @@ def test_return_risk_model_scores_every_order(spark, src):
     assert abs(stats[0] - stats[1]) < 0.05        # calibrated on average over held-out orders
 
 
+def test_features_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        computed.add(1)
+        return value
+
+    rows = [(i, float(i % 3 == 0), float(i % 7), "ab"[i % 2]) for i in range(200)]
+    features = spark.createDataFrame(rows, "id bigint, label double, size double, kind string").withColumn("size", F.udf(count, "double")("size"))
+    assert models._score(features, "id", ["size"], ["kind"]).agg(F.count("score")).first()[0] == 200
+    assert computed.value == 200
+
+
 def test_segments_explain_variance(spark, src):
     seg = models.customer_segments(spark, src, k=5)
     rows = seg.collect()
